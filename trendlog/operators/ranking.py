@@ -1,10 +1,13 @@
-"""Ordering operators: global ranks, top-k and threshold filters.
+"""Ordering operators: row numbers, top-k and threshold filters.
 
-``global_rank`` numbers every row of a large result without a window over a
-single partition: the rows are range-partitioned on the sort key (each range
-is one task, and ranges are numbered in sort order), each task numbers its own
-rows, and a table with one row per range supplies the offsets. That table has
-exactly as many rows as there are partitions, so broadcasting it is safe.
+``row_numbers`` numbers rows within groups (or over the whole table) without
+a window that puts a whole group into one task. Rows are range-partitioned
+on (group, order), so a group that holds a third of the table spreads over
+many consecutive ranges, and each task numbers only its own rows. Because
+ranges are contiguous in sort order, only the first group of a range can
+continue from earlier ranges; a table with one row per range carries that
+offset. It has at most as many rows as there are partitions, which is what
+makes broadcasting it safe.
 """
 
 from __future__ import annotations
@@ -18,9 +21,9 @@ from trendlog.session import cut_lineage
 def top_k(df: DataFrame, order: list[Column], k: int, rank_col: str = "rank") -> DataFrame:
     """The first ``k`` rows in ``order``, with ``rank`` 1..k.
 
-    Planned as a per-partition top-k followed by a merge of at most
-    ``k`` rows per partition (TakeOrderedAndProject); the window that numbers
-    the result only ever sees ``k`` rows.
+    Planned as a per-partition top-k followed by a merge of at most ``k``
+    rows per partition (TakeOrderedAndProject); the window that numbers the
+    result only ever sees ``k`` rows.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
@@ -28,29 +31,60 @@ def top_k(df: DataFrame, order: list[Column], k: int, rank_col: str = "rank") ->
     return head.withColumn(rank_col, F.row_number().over(Window.orderBy(*order)).cast("int"))
 
 
-def global_rank(df: DataFrame, order: list[Column], rank_col: str = "rank", partitions: int | None = None) -> DataFrame:
-    """Number all rows 1..n in ``order`` (a total order), distributed.
+def row_numbers(
+    df: DataFrame,
+    group: list[str],
+    order: list[Column],
+    out: str = "row_no",
+    partitions: int | None = None,
+) -> DataFrame:
+    """Add ``out`` = 1, 2, ... within each ``group`` in ``order``, distributed.
 
-    ``order`` must break every tie, or ranks among tied rows are arbitrary.
+    ``order`` must break every tie within a group. With an empty ``group``
+    the numbers run over the whole table.
     """
     spark = df.sparkSession
     if partitions is None:
         partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(partitions, *order).withColumn("_range", F.spark_partition_id())
-    # The range boundaries come from sampling; keep one materialisation so
-    # that the per-range counts and the local numbers describe the same rows.
+    keys = [F.col(g) for g in group] or [F.lit(0)]
+    gkey = F.struct(*keys) if group else F.lit(0)
+    ranged = (
+        df.withColumn("_g", gkey)
+        .repartitionByRange(partitions, F.col("_g"), *order)
+        .withColumn("_range", F.spark_partition_id())
+    )
+    # Range boundaries come from sampling; one materialisation keeps the
+    # per-range counts and the local numbers consistent with each other.
     ranged = cut_lineage(ranged)
-    local = ranged.withColumn("_local", F.row_number().over(Window.partitionBy("_range").orderBy(*order)))
-    sizes = ranged.groupBy("_range").agg(F.count(F.lit(1)).alias("_size"))
-    offsets = sizes.select(
-        "_range",
-        (F.sum("_size").over(Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1))).alias("_offset"),
-    ).fillna(0, subset=["_offset"])
-    return (
-        local.join(F.broadcast(offsets), "_range")
-        .withColumn(rank_col, (F.col("_offset") + F.col("_local")).cast("long"))
-        .drop("_range", "_local", "_offset")
+    local = ranged.withColumn("_local", F.row_number().over(Window.partitionBy("_range", "_g").orderBy(*order)))
+
+    pairs = ranged.groupBy("_range", "_g").agg(F.count(F.lit(1)).alias("_n"))
+    bounds = pairs.groupBy("_range").agg(
+        F.min("_g").alias("_first"),
+        F.max(F.struct(F.col("_g"), F.col("_n"))).alias("_last"),
+    )
+    by_range = Window.orderBy("_range")
+    running = Window.partitionBy("_last._g").orderBy("_range").rowsBetween(Window.unboundedPreceding, 0)
+    offsets = (
+        bounds.withColumn("_run", F.sum("_last._n").over(running))
+        .withColumn("_prev_last", F.lag("_last._g").over(by_range))
+        .withColumn("_prev_run", F.lag("_run").over(by_range))
+        .select(
+            "_range",
+            "_first",
+            F.when(F.col("_prev_last") == F.col("_first"), F.col("_prev_run")).otherwise(F.lit(0)).alias("_offset"),
+        )
     )
+    numbered = local.join(F.broadcast(offsets), "_range").withColumn(
+        out,
+        (F.col("_local") + F.when(F.col("_g") == F.col("_first"), F.col("_offset")).otherwise(F.lit(0))).cast("long"),
+    )
+    return numbered.drop("_g", "_range", "_local", "_first", "_offset")
+
+
+def global_rank(df: DataFrame, order: list[Column], rank_col: str = "rank") -> DataFrame:
+    """Number all rows 1..n in ``order`` (a total order), distributed."""
+    return row_numbers(df, [], order, rank_col)
 
 
 def above_threshold(df: DataFrame, threshold: int = 10, count_col: str = "count") -> DataFrame:
