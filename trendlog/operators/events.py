@@ -104,7 +104,7 @@ def enrich_node_context(
     check; a registry beyond the limit is joined by shuffle instead.
     """
     props = J.props_or_empty(F.col(props_col))
-    node_v = F.element_at(props, F.lit("node"))
+    node_v = F.try_element_at(props, F.lit("node"))
     node_name = F.when(J.json_kind(node_v) == F.lit("string"), F.try_variant_get(node_v, "$", "string"))
     registry = nodes.select(
         F.col("node").alias("_node"), F.lit(True).alias("_hit"), *[F.col(f).alias(f"_{f}") for f in fields]
