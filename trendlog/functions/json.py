@@ -15,20 +15,14 @@ step runs as an Arrow-batched pandas UDF with a small recursive printer.
 from __future__ import annotations
 
 import json
-import sys
 
 import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
 PROPS_TYPE = "map<string,variant>"
 
-# The UDFs below travel to Python workers by value, so executors need no
-# copy of this package on their path.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
