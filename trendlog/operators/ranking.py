@@ -31,6 +31,14 @@ def top_k(df: DataFrame, order: list[Column], k: int, rank_col: str = "rank") ->
     return head.withColumn(rank_col, F.row_number().over(Window.orderBy(*order)).cast("int"))
 
 
+def _by_range(df: DataFrame, order: list[Column], partitions: int | None) -> DataFrame:
+    # Without an explicit count, adaptive execution may merge neighbouring
+    # ranges of a small input; merged ranges stay contiguous and in order.
+    if partitions is None:
+        return df.repartitionByRange(*order)
+    return df.repartitionByRange(partitions, *order)
+
+
 def row_numbers(
     df: DataFrame,
     group: list[str],
@@ -43,14 +51,9 @@ def row_numbers(
     ``order`` must break every tie within a group. With an empty ``group``
     the numbers run over the whole table.
     """
-    spark = df.sparkSession
-    if partitions is None:
-        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    keys = [F.col(g) for g in group] or [F.lit(0)]
-    gkey = F.struct(*keys) if group else F.lit(0)
+    gkey = F.struct(*[F.col(g) for g in group]) if group else F.lit(0)
     ranged = (
-        df.withColumn("_g", gkey)
-        .repartitionByRange(partitions, F.col("_g"), *order)
+        _by_range(df.withColumn("_g", gkey), [F.col("_g"), *order], partitions)
         .withColumn("_range", F.spark_partition_id())
     )
     # Range boundaries come from sampling; one materialisation keeps the
@@ -82,6 +85,51 @@ def row_numbers(
     return numbered.drop("_g", "_range", "_local", "_first", "_offset")
 
 
+def fill_forward(
+    df: DataFrame,
+    group: list[str],
+    order: list[Column],
+    value: Column,
+    out: str,
+    partitions: int | None = None,
+) -> DataFrame:
+    """Add ``out``: the latest non-null ``value`` at or before each row of its group.
+
+    Distributed like ``row_numbers``: each range task carries values forward
+    within its own rows, and a one-row-per-range table brings in the value a
+    group carried out of the ranges before it.
+    """
+    gkey = F.struct(*[F.col(g) for g in group]) if group else F.lit(0)
+    staged = df.withColumn("_g", gkey).withColumn("_v", value).withColumn("_o", F.struct(*order))
+    ranged = _by_range(staged, [F.col("_g"), *order], partitions).withColumn("_range", F.spark_partition_id())
+    ranged = cut_lineage(ranged)
+    upto = Window.partitionBy("_range", "_g").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    local = ranged.withColumn("_local", F.last("_v", ignorenulls=True).over(upto))
+
+    bounds = ranged.groupBy("_range").agg(F.min("_g").alias("_first"), F.max("_g").alias("_last_g"))
+    last_values = (
+        ranged.where(F.col("_v").isNotNull())
+        .groupBy("_range", "_g")
+        .agg(F.max_by("_v", "_o").alias("_last_v"))
+    )
+    ends = bounds.join(
+        last_values.withColumnRenamed("_g", "_last_g"), ["_range", "_last_g"], "left"
+    )
+    by_range = Window.orderBy("_range")
+    running = Window.partitionBy("_last_g").orderBy("_range").rowsBetween(Window.unboundedPreceding, 0)
+    carry = (
+        ends.withColumn("_run", F.last("_last_v", ignorenulls=True).over(running))
+        .withColumn("_prev_last", F.lag("_last_g").over(by_range))
+        .withColumn("_prev_run", F.lag("_run").over(by_range))
+        .select("_range", "_first",
+                F.when(F.col("_prev_last") == F.col("_first"), F.col("_prev_run")).alias("_carry"))
+    )
+    filled = local.join(F.broadcast(carry), "_range").withColumn(
+        out, F.coalesce(F.col("_local"), F.when(F.col("_g") == F.col("_first"), F.col("_carry")))
+    )
+    return filled.drop("_g", "_v", "_o", "_range", "_local", "_first", "_carry")
+
+
 def global_rank(df: DataFrame, order: list[Column], rank_col: str = "rank") -> DataFrame:
     """Number all rows 1..n in ``order`` (a total order), distributed."""
     return row_numbers(df, [], order, rank_col)
