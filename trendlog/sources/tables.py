@@ -143,12 +143,32 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read stored table ``name`` as a file stream with its declared schema.
+def is_directory(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` names a folder on its file system."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(p) and fs.getFileStatus(p).isDirectory()
+
+
+def stream_reader(spark: SparkSession, schema: T.StructType, data_dir: str, name: str,
+                  max_files_per_trigger: int | None = None):
+    """A file-stream reader of table ``name`` and the path to load.
 
-    New files landing in the table's folder become new micro-batches.
+    A table stored as a folder streams that folder: new files landing in it
+    become new micro-batches. A table stored as a single file streams the
+    data folder restricted to that file's name.
     """
-    reader = spark.readStream.schema(SCHEMAS[name])
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(table_path(data_dir, name))
+    path = table_path(data_dir, name)
+    if is_directory(spark, path):
+        return reader, path
+    return reader.option("pathGlobFilter", f"{name}.parquet"), data_dir.rstrip("/")
+
+
+def stream_table(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Read stored table ``name`` as a file stream with its declared schema."""
+    reader, path = stream_reader(spark, SCHEMAS[name], data_dir, name, max_files_per_trigger)
+    return reader.parquet(path)
