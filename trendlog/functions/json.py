@@ -19,6 +19,7 @@ import json
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
 PROPS_TYPE = "map<string,variant>"
@@ -153,7 +154,7 @@ def canonical_json_text(text: str | None) -> str | None:
     return "".join(out)
 
 
-@pandas_udf("string")
+@pandas_udf(T.StringType())
 def canonical_json(texts: pd.Series) -> pd.Series:
     """Arrow-batched ``canonical_json_text`` over a column of JSON text."""
     return texts.map(canonical_json_text, na_action="ignore")
@@ -190,7 +191,7 @@ def limit_json_depth(max_depth: int = 10):
     if max_depth < 1:
         raise ValueError("max_depth must be at least 1")
 
-    @pandas_udf("string")
+    @pandas_udf(T.StringType())
     def capped(texts: pd.Series) -> pd.Series:
         return texts.map(lambda t: limit_json_depth_text(t, max_depth), na_action="ignore")
 
