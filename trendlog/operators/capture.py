@@ -62,7 +62,8 @@ def value_json(c: Column, dtype: T.DataType, mode: str = "default") -> Column:
             for i, f in enumerate(dtype.fields):
                 parts += [F.lit(("," if i else "") + '"'), F.lit(f.name), F.lit('":')]
                 parts.append(value_json(c[f.name], f.dataType, "destructure"))
-            out = F.concat(F.lit("{"), *parts, F.lit("}")) if parts else F.lit("{}")
+            body = F.concat(F.lit("{"), *parts, F.lit("}")) if parts else F.lit("{}")
+            out = F.when(c.isNotNull(), body)
         else:
             out = json_string(F.to_json(c, {"ignoreNullFields": "false"}))
     elif isinstance(dtype, T.ArrayType):
@@ -77,7 +78,7 @@ def value_json(c: Column, dtype: T.DataType, mode: str = "default") -> Column:
     elif isinstance(dtype, T.BinaryType):
         out = json_string(base64_text(c))
     elif isinstance(dtype, T.BooleanType):
-        out = F.when(c, F.lit("true")).otherwise(F.lit("false"))
+        out = F.when(c, F.lit("true")).when(~c, F.lit("false"))
     elif isinstance(dtype, T.DateType):
         out = json_string(F.date_format(c, "yyyy-MM-dd"))
     elif isinstance(dtype, T.TimestampType):
