@@ -19,7 +19,7 @@ from trendlog.operators.ranking import top_k
 from trendlog.session import new_work_dir
 from trendlog.sinks import http
 from trendlog.sinks.log_files import archive_listing
-from trendlog.sources.tables import read_table, stream_table
+from trendlog.sources.tables import read_table, stream_table, table_path
 from trendlog.streaming import logs, trending, upsert, windows
 from trendlog.streaming.runner import batch_folder, observed, run_to_end, start
 
@@ -217,3 +217,21 @@ WHERE rank <= 10"""
 TEMPLATE_LEADERBOARD_SQL = """SELECT message_template, count, CAST(row_number() OVER (ORDER BY count DESC, message_template) AS INTEGER) AS rank
 FROM (SELECT message_template, CAST(count(*) AS BIGINT) AS count FROM log_events GROUP BY 1 HAVING count(*) > 10)
 ORDER BY count DESC, message_template LIMIT 10"""
+
+
+def stream_live_level_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events kept by the level in force, as a stream re-reading the change table per batch."""
+    root = new_work_dir(spark, "stream-live-level")
+    handler = logs.LiveLevelFilter(table_path(data_dir, "level_changes"), f"{root}/kept")
+    run_to_end(start(_events(spark, data_dir).writeStream.foreachBatch(handler), f"{root}/checkpoint",
+                     available_now=True))
+    return spark.read.parquet(f"{root}/kept").select("event_id", "ts", "level", "min_level")
+
+
+def dedupe_log_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events with re-deliveries dropped across micro-batches, stored by the file sink."""
+    root = new_work_dir(spark, "stream-dedupe")
+    unique = logs.dedupe_stream(_events(spark, data_dir))
+    writer = unique.writeStream.format("parquet").option("path", f"{root}/events")
+    run_to_end(start(writer, f"{root}/checkpoint", available_now=True))
+    return spark.read.parquet(f"{root}/events")
