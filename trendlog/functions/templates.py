@@ -120,27 +120,33 @@ def bind_steps(toks: str, args: str, out: str, args_text: str | None = None):
     ], ["_holes", "_positional", "_bound"]
 
 
-def render_value(v: Column, fmt: Column) -> Column:
+def _scalar_text(x: Column, j: Column, fmt: Column) -> Column:
+    # ``j`` is the compact JSON of ``x``; its first character gives the kind.
+    first = F.substring(j, 1, 1)
+    s = F.try_variant_get(x, "$", "string")
+    quoted = F.concat(F.lit('"'), F.replace(s, F.lit('"'), F.lit('\\"')), F.lit('"'))
+    return (
+        F.when(j.isNull() | (j == F.lit("null")), F.lit("null"))
+        .when(first == F.lit('"'), F.when(F.coalesce(fmt, F.lit("")) == F.lit("l"), s).otherwise(quoted))
+        .otherwise(j)
+    )
+
+
+def render_value(v: Column, fmt: Column, j: Column | None = None) -> Column:
     """Text of a property value inside a message.
 
     Null prints as ``null``; strings are double-quoted with ``"`` escaped,
     bare under format ``l``; numbers and booleans print plainly (the format
     is ignored). Sequences print as ``[a, b]`` and objects with a
     ``_typeTag`` as ``Tag { k: v }``, other objects as ``[("k": v)]``, one
-    level deep; deeper values print as compact JSON.
+    level deep; deeper values print as compact JSON. ``j``, the value's
+    compact JSON, may be passed in when already computed.
     """
-    kind = json_kind(v)
+    j = F.to_json(v) if j is None else j
+    first = F.substring(j, 1, 1)
 
     def scalar(x: Column, f: Column) -> Column:
-        k = json_kind(x)
-        s = F.try_variant_get(x, "$", "string")
-        quoted = F.concat(F.lit('"'), F.replace(s, F.lit('"'), F.lit('\\"')), F.lit('"'))
-        return (
-            F.when(k == F.lit("null"), F.lit("null"))
-            .when(k == F.lit("string"), F.when(F.coalesce(f, F.lit("")) == F.lit("l"), s).otherwise(quoted))
-            .when(k.isin("number", "boolean"), F.to_json(x))
-            .otherwise(F.to_json(x))
-        )
+        return _scalar_text(x, F.to_json(x), f)
 
     arr = F.try_variant_get(v, "$", "array<variant>")
     seq = F.concat(F.lit("["), F.array_join(F.transform(arr, lambda x: scalar(x, fmt)), ", "), F.lit("]"))
@@ -164,9 +170,9 @@ def render_value(v: Column, fmt: Column) -> Column:
         F.lit("]"),
     )
     return (
-        F.when(kind == F.lit("array"), seq)
-        .when(kind == F.lit("object"), F.when(tag.isNotNull(), structure).otherwise(dictionary))
-        .otherwise(scalar(v, fmt))
+        F.when(first == F.lit("["), seq)
+        .when(first == F.lit("{"), F.when(tag.isNotNull(), structure).otherwise(dictionary))
+        .otherwise(_scalar_text(v, j, fmt))
     )
 
 
@@ -185,18 +191,30 @@ def pad(text: Column, width: Column) -> Column:
 def render(toks: Column, props: Column) -> Column:
     """The message of a template's tokens filled from a properties map.
 
-    Absent properties leave the hole's raw text, unpadded. Pass column
-    references: both are read once per token.
+    Absent properties leave the hole's raw text, unpadded. Each hole's value
+    is looked up and serialised once, in an inner pass over the tokens; the
+    outer pass only formats.
     """
+    looked_up = F.transform(
+        toks,
+        lambda t: F.struct(
+            t.alias("t"),
+            F.when(t["is_hole"], F.try_element_at(props, t["name"])).alias("v"),
+            F.coalesce(t["is_hole"] & F.map_contains_key(props, F.coalesce(t["name"], F.lit(""))),
+                       F.lit(False)).alias("present"),
+        ),
+    )
+    with_json = F.transform(looked_up, lambda x: F.struct(x["t"].alias("t"), x["v"].alias("v"),
+                                                          x["present"].alias("present"),
+                                                          F.to_json(x["v"]).alias("j")))
 
-    def piece(t: Column) -> Column:
-        v = F.try_element_at(props, t["name"])
-        present = F.map_contains_key(props, t["name"])
-        filled = pad(render_value(v, t["format"]), t["width"])
+    def piece(x: Column) -> Column:
+        t = x["t"]
+        filled = pad(render_value(x["v"], t["format"], x["j"]), t["width"])
         text = F.when(t["text"] == F.lit("}}"), F.lit("}")).otherwise(t["text"])
-        return F.when(t["is_hole"] & F.coalesce(present, F.lit(False)), filled).otherwise(text)
+        return F.when(x["present"], filled).otherwise(text)
 
-    return F.array_join(F.transform(toks, piece), "")
+    return F.array_join(F.transform(with_json, piece), "")
 
 
 __all__ = [

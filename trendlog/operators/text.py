@@ -73,15 +73,16 @@ def leaderboard(counts: DataFrame, key: str = "hashtag", threshold: int = 10, k:
     return top_k(counts.where(F.col("count") > F.lit(threshold)), by_count(key), k)
 
 
-def distinct_estimate(tokens: DataFrame, token_col: str = "token", rsd: float = 0.005) -> DataFrame:
-    """Exact token count and a HyperLogLog++ estimate of distinct tokens.
-
-    ``rsd`` is the sketch's relative standard deviation; 0.005 keeps the
-    estimate within 2% of the exact count with overwhelming probability while
-    the sketch stays a few tens of kilobytes per task, independent of data.
-    The sketch merges per task, so row order does not change the estimate.
+def distinct_estimate(tokens: DataFrame, token_col: str = "token", lg_k: int = 16) -> DataFrame:
+    """Exact token count and a HyperLogLog estimate of distinct tokens.
+
+    The sketch has ``2 ** lg_k`` registers (64 KiB at most for ``lg_k = 16``),
+    whatever the data size, and its relative standard error is about
+    ``1.04 / sqrt(2 ** lg_k)`` = 0.4%, so a 2% error is five standard errors
+    away. Sketches merge per task, so row order does not change the estimate;
+    stored sketches (``hll_sketch_agg``) can also be unioned across runs.
     """
     return tokens.agg(
         F.count(F.lit(1)).alias("n_tokens"),
-        F.approx_count_distinct(F.col(token_col), rsd=rsd).cast("long").alias("n_distinct_est"),
+        F.hll_sketch_estimate(F.hll_sketch_agg(F.col(token_col), lg_k)).cast("long").alias("n_distinct_est"),
     )

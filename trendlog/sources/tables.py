@@ -138,9 +138,28 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+# Reference tables of a few dozen rows; every other table is spread over the
+# cluster when its files give fewer splits than there are cores.
+SMALL_TABLES = {"level_changes", "cluster_nodes"}
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan with fewer splits than the session's cores over all of them.
+
+    A file with one row group is read by one task, which leaves the per-row
+    work (tokenizing, parsing, rendering) to a single core. Large inputs have
+    many splits already and pass through unchanged.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.isStreaming or df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read stored table ``name`` from ``data_dir`` with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    df = spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    return df if name in SMALL_TABLES else spread(df)
 
 
 def is_directory(spark: SparkSession, path: str) -> bool:
