@@ -196,3 +196,28 @@ def limit_json_depth(max_depth: int = 10):
         return texts.map(lambda t: limit_json_depth_text(t, max_depth), na_action="ignore")
 
     return capped
+
+
+# Property text whose variant form would print differently from the exact
+# export: numbers ending in a zero decimal, exponents, negative zero, very
+# long digit runs, \u escapes, and characters from U+E000 up (variant keys
+# sort by UTF-16 units, which differs from code-point order only there).
+NEEDS_EXACT_TEXT = r"\\u|[0-9]\.[0-9]*0(?![0-9])|[0-9][eE]|-0(?![.0-9])|[0-9]{30}|[\x{E000}-\x{10FFFF}]"
+
+
+def export_json(text: Column | str) -> Column:
+    """Exact export text of a JSON object column: keys sorted at every depth,
+    compact, numbers as written, only quote, backslash and control characters
+    escaped.
+
+    Most objects print exactly so from Spark's own variant type, which sorts
+    object keys; only rows matching ``NEEDS_EXACT_TEXT`` go through the
+    Python printer (the UDF receives null for every other row).
+    """
+    t = _col(text)
+    exact = t.rlike(NEEDS_EXACT_TEXT)
+    parsed = F.try_parse_json(t)
+    slow = canonical_json(F.when(exact | parsed.isNull(), t))
+    return F.when(t.isNull(), F.lit(None).cast("string")).when(exact | parsed.isNull(), slow).otherwise(
+        F.to_json(parsed)
+    )

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trendlog.functions import templates as TM
-from trendlog.functions.json import canonical_json, json_kind, json_string, props_or_empty
+from trendlog.functions.json import export_json, json_kind, json_string, props_or_empty
 from trendlog.functions.levels import level_label
 from trendlog.functions.times import utc_text
 from trendlog.operators.templates import render_messages
@@ -41,7 +41,7 @@ def event_json(
     ts: Column, level: Column, template: Column, exception: Column, props_text: Column, message: Column | None = None
 ) -> Column:
     """One compact JSON object per event in the log server's key order."""
-    props = canonical_json(props_text)
+    props = export_json(props_text)
     parts = [
         F.lit('{"Timestamp":"'),
         timestamp_json_text(ts),

@@ -78,9 +78,13 @@ def log_server_delivery(spark: SparkSession, data_dir: str, transport=http.accep
 
     Rejected events are written, with their size, to a quarantine table.
     """
-    _flagged, kept, rejected = ops.split_oversize(_events(spark, data_dir), BODY_LIMIT)
+    flagged, _kept, _rejected = ops.split_oversize(_events(spark, data_dir), BODY_LIMIT)
     root = new_work_dir(spark, "log-server")
-    rejected.select("event_id", "ts", "level", "json_bytes").write.parquet(f"{root}/rejected")
+    # Each event's JSON is made once and stored; both outputs read it back.
+    flagged.select("event_id", "ts", "level", "json", "json_bytes", "kept").write.parquet(f"{root}/flagged")
+    stored = spark.read.parquet(f"{root}/flagged")
+    stored.where(~F.col("kept")).select("event_id", "ts", "level", "json_bytes").write.parquet(f"{root}/rejected")
+    kept = stored.where(F.col("kept"))
     bodies = _store_bodies(ops.batch_bodies(ops.assign_batches(kept)), f"{root}/bodies")
     http.deliver_and_record(bodies, url, f"{root}/receipts", transport, api_key)
     return bodies.select("bucket_start", "batch_no", "n_events", "first_event_id", "last_event_id")
