@@ -54,9 +54,12 @@ def server_sink(root: str, url: str, transport):
     """Sink posting events to the log server in bounded batches."""
 
     def write(df: DataFrame, _name: str) -> None:
-        _flagged, kept, rejected = delivery_ops.split_oversize(df)
-        rejected.select("event_id", "json_bytes").write.mode("append").parquet(f"{root}/rejected")
-        bodies = delivery_ops.batch_bodies(delivery_ops.assign_batches(kept))
+        flagged, _kept, _rejected = delivery_ops.split_oversize(df)
+        # The JSON of each event is made once; rejects and batches read it back.
+        flagged.select("event_id", "ts", "json", "json_bytes", "kept").write.parquet(f"{root}/flagged")
+        stored_json = df.sparkSession.read.parquet(f"{root}/flagged")
+        stored_json.where(~F.col("kept")).select("event_id", "json_bytes").write.parquet(f"{root}/rejected")
+        bodies = delivery_ops.batch_bodies(delivery_ops.assign_batches(stored_json.where(F.col("kept"))))
         bodies.write.parquet(f"{root}/bodies")
         stored = df.sparkSession.read.parquet(f"{root}/bodies")
         http.deliver_and_record(stored, url, f"{root}/receipts", transport)

@@ -9,6 +9,8 @@ through the command-line entry points in ``trendlog.cli``.
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -111,21 +113,32 @@ def approx_trending_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
     return top_k(estimates.where(F.col("count") > F.lit(10)), by_count("hashtag"), 10)
 
 
+def _final_watermark(query) -> datetime.datetime:
+    progress = query.lastProgress or {}
+    mark = (progress.get("eventTime") or {}).get("watermark")
+    if not mark:
+        return datetime.datetime(1970, 1, 1, tzinfo=datetime.timezone.utc)
+    return datetime.datetime.fromisoformat(mark.replace("Z", "+00:00"))
+
+
 def _windowed(spark: SparkSession, data_dir: str, slide: str | None) -> DataFrame:
     root = new_work_dir(spark, "windows")
     query = run_to_end(windows.start_windowed(_feed(spark, data_dir), f"{root}/closed", f"{root}/checkpoint",
                                               "1 hour", slide, "2 hours", 10, available_now=True))
     late = observed(query, windows.LATE_METRICS)
     print(f"windowed trending: {int(late.get('late', 0))} late posts excluded of {int(late.get('seen', 0))}")
-    closed = spark.read.parquet(f"{root}/closed").drop("batch_id") if _exists(spark, f"{root}/closed") else None
-    # At the end of a finite input the last windows are still open; they are
-    # closed here from the same rows, so the result covers every window.
-    posts = read_table(spark, data_dir, "feed_posts")
-    tail = windows.rank_windows(windows.window_counts(windows.on_time(posts), "1 hour", slide, "2 hours"))
-    if closed is not None:
-        done = closed.select("window_start").distinct()
-        tail = tail.join(done, "window_start", "left_anti")
-        return closed.unionByName(tail)
+    # At the end of a finite input, the windows ending after the final
+    # watermark are still open. They are closed here from the posts that can
+    # fall in them (created at most one window length before the watermark),
+    # with the same operators; every earlier window was emitted by the stream.
+    mark = _final_watermark(query)
+    recent = read_table(spark, data_dir, "feed_posts").where(
+        F.col("ts") >= F.lit(mark - datetime.timedelta(hours=1))
+    )
+    counts = windows.window_counts(windows.on_time(recent), "1 hour", slide, "2 hours")
+    tail = windows.rank_windows(counts.where(F.col("window_end") > F.lit(mark)))
+    if _exists(spark, f"{root}/closed"):
+        return spark.read.parquet(f"{root}/closed").drop("batch_id").unionByName(tail)
     return tail
 
 
