@@ -11,7 +11,7 @@ import os
 import pytest
 
 from conftest import assert_same_rows, data_root, duck, rows_of_duck, rows_of_spark
-from trendlog.plans import archive, delivery, events, streams, telemetry, templates, text
+from trendlog.plans import archive, delivery, events, reports, streams, telemetry, templates, text
 
 CASES = [
     (text.tokenize_delimiters, text.DELIMITER_TOKENS_SQL),
@@ -49,6 +49,10 @@ CASES = [
     (streams.tumbling_trending, streams.HOURLY_TOP_HASHTAGS_SQL),
     (streams.trending_log_templates, streams.TEMPLATE_LEADERBOARD_SQL),
     (streams.stream_route_events, delivery.ROUTED_EVENTS_SQL),
+    (streams.stream_live_level_filter, events.EVENTS_IN_FORCE_LEVEL_SQL),
+    (streams.dedupe_log_stream, events.DISTINCT_EVENTS_SQL),
+    (reports.retry_overhead, reports.RETRY_OVERHEAD_SQL),
+    (reports.hourly_error_rates, reports.HOURLY_ERROR_RATES_SQL),
 ]
 
 
@@ -59,3 +63,10 @@ def test_job_matches_statement(spark, folder, job, sql):
     got = rows_of_spark(job(spark, data_dir))
     want = rows_of_duck(duck(data_dir), sql)
     assert_same_rows(got, want)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_rack_report_matches_statement_but_for_the_estimate(spark, folder):
+    data_dir = os.path.join(data_root(), folder)
+    got = rows_of_spark(reports.node_slowness_by_rack(spark, data_dir).drop("p95_ms"))
+    assert_same_rows(got, rows_of_duck(duck(data_dir), reports.NODE_SLOWNESS_BY_RACK_SQL))

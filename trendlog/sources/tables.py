@@ -150,10 +150,14 @@ def spread(df: DataFrame) -> DataFrame:
     work (tokenizing, parsing, rendering) to a single core. Large inputs have
     many splits already and pass through unchanged.
     """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.isStreaming or df.rdd.getNumPartitions() >= target:
+    if df.isStreaming:
         return df
-    return df.repartition(target)
+    try:
+        target = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:  # sessions without an RDD view keep the scan as it is
+        return df
+    return df if splits >= target else df.repartition(target)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
