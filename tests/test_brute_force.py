@@ -1,7 +1,7 @@
 """Jobs whose results SQL cannot state, checked row by row against plain Python.
 
 Each test reads the same table with DuckDB, applies the rule in
-``reference_rules`` (or an obvious loop) and compares with the Spark job.
+``plain_rules`` (or an obvious loop) and compares with the Spark job.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ import re
 
 import pytest
 
-import reference_rules as R
+import plain_rules as R
 from conftest import data_root, duck
 from trendlog.plans import archive, calls, capture, delivery, events, streams, templates, text
 

@@ -25,7 +25,7 @@ MIN_LEVEL = "Information"
 # Each sink's own minimum level: the archive keeps everything that passed the
 # logger's check, the log server only warnings and worse.
 SINK_LEVELS = {"archive": "Information", "server": "Warning"}
-LOG_SERVER_URL = "http://localhost:5341/api/events/raw"
+LOG_SERVER_URL = http.DEFAULT_LOG_SERVER_URL
 EVENT_COLUMNS = ["event_id", "ts", "level", "message_template", "exception", "properties_json"]
 
 

@@ -13,7 +13,7 @@ from trendlog.sinks.routes import Route, parquet_sink, route_events as send_to_r
 from trendlog.sources.tables import read_table
 
 # Where the jobs post; with the default transport nothing leaves the cluster.
-LOG_SERVER_URL = "http://localhost:5341/api/events/raw"
+LOG_SERVER_URL = http.DEFAULT_LOG_SERVER_URL
 BODY_LIMIT = 8192
 ROUTES = [("archive", "Information"), ("server", "Warning"), ("alerts", "Error")]
 

@@ -190,7 +190,7 @@ def stream_log_archive(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_log_delivery(spark: SparkSession, data_dir: str, transport=http.accept_all) -> DataFrame:
     """Streamed events posted in bounded batches; the ids that were delivered."""
     root = new_work_dir(spark, "stream-delivery")
-    handler = logs.LogServerBatches(root, "http://localhost:5341/api/events/raw", transport)
+    handler = logs.LogServerBatches(root, http.DEFAULT_LOG_SERVER_URL, transport)
     run_to_end(start(_events(spark, data_dir).writeStream.foreachBatch(handler), f"{root}/checkpoint",
                      available_now=True))
     return spark.read.parquet(f"{root}/delivered").select("event_id").distinct()

@@ -16,7 +16,8 @@ import urllib.request
 import pandas as pd
 from pyspark.sql import DataFrame
 
-API_KEY_HEADER = "X-Seq-ApiKey"
+API_KEY_HEADER = "X-Api-Key"
+DEFAULT_LOG_SERVER_URL = "http://localhost:8081/api/events"
 BATCH_KEY_HEADER = "Idempotency-Key"
 
 

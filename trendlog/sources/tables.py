@@ -138,7 +138,7 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-# Reference tables of a few dozen rows; every other table is spread over the
+# Lookup tables of a few dozen rows; every other table is spread over the
 # cluster when its files give fewer splits than there are cores.
 SMALL_TABLES = {"level_changes", "cluster_nodes"}
 
