@@ -187,8 +187,9 @@ def test_json_text_is_exact():
 
 def test_level_labels(spark):
     df = spark.createDataFrame([("Error",)], "level string")
-    out = export.layout_line("{Level,3:u}|{Level,4}|{Level:u3}|{Level,8}", F.lit(""), F.create_map()).alias("l")
-    assert df.select(out).collect()[0].l == "ERR|Eror|Error|   Error"
+    out = export.layout_line("{Level,3:u}|{Level,4}|{Level:u3}|{Level,8}|{Level,-8:w}|{Level,2:w}", F.lit(""),
+                             F.create_map()).alias("l")
+    assert df.select(out).collect()[0].l == "ERR|Eror|Error|   Error|error   |er"
 
 
 def test_enrichment_precedence(spark):

@@ -59,12 +59,13 @@ def at_least(level: Column | str, minimum: str) -> Column:
     return _col(level).isin(levels_at_or_above(minimum))
 
 
-def level_label(level: Column | str, width: int | Column | None) -> Column:
+def level_label(level: Column | str, width: int | Column | None, left_align: bool = False) -> Column:
     """The label a layout prints for ``level`` at ``width``.
 
     Widths 1 to 4 give the fixed abbreviations; wider widths give the full
-    name cut to the width or padded on the left; no width gives the full name.
-    Unknown level spellings are printed as they are.
+    name cut to the width or padded (on the left, or on the right when
+    ``left_align``); no width gives the full name. Unknown level spellings
+    are printed as they are.
     """
     lv = _col(level)
     if width is None:
@@ -75,5 +76,6 @@ def level_label(level: Column | str, width: int | Column | None) -> Column:
         for i, label in enumerate(labels, start=1):
             cond = (lv == F.lit(name)) & (w == F.lit(i))
             abbreviation = F.when(cond, F.lit(label)) if abbreviation is None else abbreviation.when(cond, F.lit(label))
-    long_form = F.when(F.char_length(lv) > w, lv.substr(F.lit(1), w)).otherwise(F.lpad(lv, w, " "))
+    padded = F.rpad(lv, w, " ") if left_align else F.lpad(lv, w, " ")
+    long_form = F.when(F.char_length(lv) > w, lv.substr(F.lit(1), w)).otherwise(padded)
     return F.coalesce(abbreviation, F.when(w >= F.lit(1), long_form), lv)

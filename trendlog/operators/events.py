@@ -15,11 +15,7 @@ from pyspark.sql import functions as F
 
 from trendlog.functions import json as J
 from trendlog.functions.levels import LEVELS, LEVEL_LABELS, at_least, level_label, level_ordinal
-
-# Largest side table broadcast without a shuffle join; larger ones are joined
-# by shuffle (with adaptive skew handling).
-BROADCAST_ROW_LIMIT = 1_000_000
-
+from trendlog.operators.joins import broadcast_if_small
 
 def filter_min_level(events: DataFrame, minimum: str = "Information", level_col: str = "level") -> DataFrame:
     """Events whose level is an exact name at or above ``minimum``."""
@@ -33,10 +29,10 @@ def level_in(levels: list[str], level_col: str = "level") -> Column:
 
 def property_is_string(name: str, value: str, props_col: str = "properties_json") -> Column:
     """Predicate: property ``name`` holds the JSON string ``value`` exactly."""
-    v = F.try_parse_json(F.col(props_col))
-    got = F.try_variant_get(v, f"$['{name}']", "variant") if "'" not in name else None
-    if got is None:
+    if "'" in name:
         raise ValueError("property names with quotes are not supported in predicates")
+    v = F.try_parse_json(F.col(props_col))
+    got = F.try_variant_get(v, f"$['{name}']", "variant")
     return F.coalesce(
         (F.substring(F.to_json(v), 1, 1) == F.lit("{")) & J.is_json_string(got, value), F.lit(False)
     )
@@ -91,10 +87,6 @@ def enrich_scoped(events: DataFrame, scopes_col: str = "scopes_json", props_col:
     return _with_props(events, merge, props_col)
 
 
-def _small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> bool:
-    return df.limit(limit + 1).count() <= limit
-
-
 def enrich_node_context(
     events: DataFrame, nodes: DataFrame, fields=("rack", "zone"), props_col: str = "properties_json"
 ) -> DataFrame:
@@ -109,7 +101,7 @@ def enrich_node_context(
     registry = nodes.select(
         F.col("node").alias("_node"), F.lit(True).alias("_hit"), *[F.col(f).alias(f"_{f}") for f in fields]
     )
-    registry = F.broadcast(registry) if _small(registry) else registry
+    registry = broadcast_if_small(registry)
     joined = events.withColumn("_node", node_name).join(registry, "_node", "left")
     extra = F.map_filter(
         F.create_map(*[x for f in fields for x in (F.lit(f), J.variant_of(F.col(f"_{f}")))]),
@@ -208,7 +200,7 @@ def level_in_force(events: DataFrame, changes: DataFrame, default: str = "Inform
     by_day = closed.withColumn(
         "_day", F.explode(F.sequence(F.to_date("_from"), F.to_date("_to"), F.expr("INTERVAL 1 DAY")))
     ).withColumnRenamed("min_level", "_level")
-    by_day = F.broadcast(by_day) if _small(by_day) else by_day
+    by_day = broadcast_if_small(by_day)
     last = changes.orderBy(F.col("changed_at").desc()).limit(1).collect()
     keyed = events.withColumn("_day", F.to_date("ts"))
     cond = (keyed["_day"] == by_day["_day"]) & (keyed["ts"] >= by_day["_from"]) & (keyed["ts"] < by_day["_to"])

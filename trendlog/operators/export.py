@@ -120,8 +120,8 @@ def layout_line(layout: str, message: Column, props: Column) -> Column:
             text = utc_text(F.col("ts"), _java_pattern(fmt or "yyyy-MM-dd HH:mm:ss.SSS zzz"))
             parts.append(TM.pad(text, width_c))
         elif name == "Level":
-            label = level_label(F.col("level"), abs(width) if width else None)
-            parts.append(TM.pad(_casing(label, fmt), width_c) if width and width < 0 else _casing(label, fmt))
+            label = level_label(F.col("level"), abs(width) if width else None, left_align=bool(width and width < 0))
+            parts.append(_casing(label, fmt))
         elif name == "Message":
             parts.append(TM.pad(message, width_c))
         elif name == "NewLine":

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from trendlog.functions.json import json_kind, props_or_empty
 from trendlog.functions.times import utc_wall_clock
-from trendlog.operators import events as event_ops
+from trendlog.operators.joins import broadcast_if_small
 from trendlog.operators import telemetry
 from trendlog.sources.tables import read_table
 
@@ -32,7 +32,7 @@ def node_slowness_by_rack(spark: SparkSession, data_dir: str) -> DataFrame:
     nodes = read_table(spark, data_dir, "cluster_nodes").select(
         "node", "rack", "zone", F.col("retired_at").isNotNull().alias("retired")
     )
-    nodes = F.broadcast(nodes) if event_ops._small(nodes) else nodes
+    nodes = broadcast_if_small(nodes)
     placed = spans.join(nodes, "node", "left").select(
         F.coalesce("rack", F.lit("unknown")).alias("rack"),
         F.coalesce("zone", F.lit("unknown")).alias("zone"),
