@@ -2,8 +2,10 @@
 
 Events carry ``properties_json``, a JSON object of named values. Filters read
 typed property values, enrichers add properties only where absent, editors
-overwrite or drop them. Each operator is a column expression per row, so it
-runs the same on a batch table and inside a streaming query, with no shuffle.
+overwrite or drop them. Most operators are column expressions per row, so
+they run the same on a batch table and inside a streaming query, with no
+shuffle; the node enrichment and the live level filter join small side
+tables, broadcast behind a size check.
 """
 
 from __future__ import annotations

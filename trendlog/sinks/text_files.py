@@ -29,6 +29,11 @@ def console_sink(df: DataFrame, n: int = 10) -> DataFrame:
     return head
 
 
+def console_stream(df: DataFrame, n: int = 10, output_mode: str = "complete"):
+    """A stream writer printing the first ``n`` rows of every micro-batch."""
+    return df.writeStream.format("console").outputMode(output_mode).option("numRows", n).option("truncate", False)
+
+
 def print_on_executors(df: DataFrame) -> None:
     """Print every row where it lives, one task per partition.
 
