@@ -1,13 +1,15 @@
 """Command-line entry points for the batch word count and the live streams.
 
     python -m trendlog.cli wordcount INPUT OUTPUT [--report REPORT]
+    python -m trendlog.cli shell-wordcount INPUT
     python -m trendlog.cli trending FEED CHECKPOINT [--url URL] [--interval "10 seconds"]
     python -m trendlog.cli ship-logs EVENTS CHECKPOINT URL [--api-key KEY]
 
 ``wordcount`` counts the delimiter-separated words of the text files under
 INPUT and writes ``word<TAB>count`` files to OUTPUT (which must not exist),
 then logs two events per reduce task (its key span and key list) as JSON
-lines under REPORT. ``trending`` runs the hashtag leaderboard on a feed
+lines under REPORT. ``shell-wordcount`` counts single-space tokens and
+prints every word and count, each task printing its own rows. ``trending`` runs the hashtag leaderboard on a feed
 folder until stopped, resuming from CHECKPOINT. ``ship-logs`` streams log
 events from a folder to a log server in bounded batches.
 """
@@ -21,7 +23,7 @@ from pyspark.sql import functions as F
 
 from trendlog.operators import export, telemetry, text
 from trendlog.sinks import http
-from trendlog.sinks.text_files import write_counts_tsv
+from trendlog.sinks.text_files import print_on_executors, write_counts_tsv
 from trendlog.sources.text_files import read_text_lines
 from trendlog.streaming import logs, trending
 from trendlog.streaming.runner import run_to_end, start
@@ -52,6 +54,10 @@ def wordcount(spark: SparkSession, source: str, output: str, report: str | None)
         lines.select("line").write.mode("errorifexists").text(report)
 
 
+def shell_wordcount(spark: SparkSession, source: str) -> None:
+    print_on_executors(text.word_count(read_text_lines(spark, source), "text", "space").select("word", "count"))
+
+
 def trending_stream(spark: SparkSession, feed: str, checkpoint: str, url: str, interval: str) -> None:
     publisher = trending.LeaderboardPublisher(f"{checkpoint}/snapshots", http.http_transport, url)
     rows = trending.hashtag_rows(trending.read_post_stream(spark, feed))
@@ -72,6 +78,8 @@ def main(argv: list[str] | None = None) -> None:
     wc.add_argument("input")
     wc.add_argument("output")
     wc.add_argument("--report")
+    sw = sub.add_parser("shell-wordcount")
+    sw.add_argument("input")
     tr = sub.add_parser("trending")
     tr.add_argument("feed")
     tr.add_argument("checkpoint")
@@ -87,6 +95,8 @@ def main(argv: list[str] | None = None) -> None:
     spark = SparkSession.builder.appName(f"trendlog-{args.command}").getOrCreate()
     if args.command == "wordcount":
         wordcount(spark, args.input, args.output, args.report)
+    elif args.command == "shell-wordcount":
+        shell_wordcount(spark, args.input)
     elif args.command == "trending":
         trending_stream(spark, args.feed, args.checkpoint, args.url, args.interval)
     else:
