@@ -130,3 +130,31 @@ def test_live_level_follows_changes(spark):
     logs.LiveLevelFilter(changes, f"{root}/out")(events_df, 0)
     kept = sorted(r.event_id for r in spark.read.parquet(f"{root}/out").collect())
     assert kept == [2, 3]
+
+
+def test_incremental_leaderboard_equals_batch_answer(spark):
+    import random
+
+    from trendlog.operators import text as text_ops
+
+    rng = random.Random(7)
+    root = tempfile.mkdtemp(prefix="trend-")
+    feed = os.path.join(root, "feed")
+    vocabulary = [f"#t{i}" for i in range(30)]
+    everything = []
+    for step in range(6):
+        weights = [rng.random() ** 3 for _ in vocabulary]
+        posts = [" ".join(rng.choices(vocabulary, weights, k=rng.randint(0, 6))) for _ in range(80)]
+        everything += posts
+        _write_posts(spark, feed, step, posts)
+    snapshots = []
+
+    def keep(url, body, headers):
+        snapshots.append(body.decode("utf-8"))
+        return 200
+
+    got = _leaderboard_run(spark, feed, root, keep)
+    table = spark.createDataFrame([(p,) for p in everything], "text string")
+    want = [(r.hashtag, r["count"]) for r in
+            text_ops.leaderboard(text_ops.hashtag_counts(table)).orderBy("rank").collect()]
+    assert got == want and len(snapshots) == 6

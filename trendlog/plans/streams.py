@@ -65,22 +65,35 @@ def push_leaderboard(spark: SparkSession, data_dir: str, transport=http.accept_a
     return trending.payload_frame(top)
 
 
-class _TotalsSnapshot:
-    """``foreachBatch`` handler storing the full running totals per batch."""
+class _ChangedTotals:
+    """``foreachBatch`` handler storing the totals that changed in each batch.
+
+    The stream runs in update mode, so a batch writes only its changed keys;
+    a retried batch rewrites its own folder.
+    """
 
     def __init__(self, root: str):
         self.root = root
 
-    def __call__(self, totals: DataFrame, batch_id: int) -> None:
-        totals.write.mode("overwrite").parquet(batch_folder(self.root, batch_id))
+    def __call__(self, changed: DataFrame, batch_id: int) -> None:
+        changed.write.mode("overwrite").parquet(batch_folder(self.root, batch_id))
+
+
+def current_totals(spark: SparkSession, root: str, key: str = "hashtag") -> DataFrame:
+    """Totals as of the last stored batch: per key, its largest stored total.
+
+    Totals never decrease, so the largest value a key was ever stored with
+    is its latest one.
+    """
+    return spark.read.parquet(root).groupBy(key).agg(F.max("count").alias("count"))
 
 
 def _running_counts(spark: SparkSession, data_dir: str, root: str, runs: int) -> DataFrame:
     for _ in range(runs):
         totals = trending.hashtag_totals(_feed(spark, data_dir))
-        writer = totals.writeStream.outputMode("complete").foreachBatch(_TotalsSnapshot(f"{root}/totals"))
+        writer = totals.writeStream.outputMode("update").foreachBatch(_ChangedTotals(f"{root}/totals"))
         run_to_end(start(writer, f"{root}/checkpoint", available_now=True))
-    return trending.latest_snapshot(spark, f"{root}/totals").select("hashtag", "count")
+    return current_totals(spark, f"{root}/totals")
 
 
 def running_counts(spark: SparkSession, data_dir: str) -> DataFrame:

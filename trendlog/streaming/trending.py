@@ -6,9 +6,14 @@ every micro-batch with new input, publishes the 10 largest totals above 10:
 printed to the console, posted to a dashboard as a JSON array of
 ``{"Hashtag", "Count"}`` objects, and stored as that batch's snapshot.
 
-Totals are a streaming aggregation in complete mode; each micro-batch's
-leaderboard is a distributed top-k over the state, and only its 10 rows
-reach the driver for printing and posting.
+Totals are a streaming aggregation in update mode: a micro-batch hands over
+only the keys whose totals changed. Because totals never decrease, the new
+top 10 is always among the previous top 10 and the changed keys (a key that
+did not change keeps its total, and the keys that ranked above it still do),
+so each batch ranks at most ``10 + changed`` rows instead of all state. The
+previous leaderboard is the stored snapshot of the latest earlier batch, so
+a restarted or retried batch finds the same one. Only the 10 rows reach the
+driver, for printing and posting.
 """
 
 from __future__ import annotations
@@ -76,7 +81,7 @@ def payload_frame(top: DataFrame, key: str = "hashtag", key_field: str = "Hashta
 class LeaderboardPublisher:
     """``foreachBatch`` handler: rank the totals, print, post and store the snapshot."""
 
-    def __init__(self, snapshots: str | None, transport=http.accept_all, url: str = DASHBOARD_URL,
+    def __init__(self, snapshots: str, transport=http.accept_all, url: str = DASHBOARD_URL,
                  key: str = "hashtag", key_field: str = "Hashtag", threshold: int = 10, k: int = 10,
                  show: bool = True):
         self.snapshots = snapshots
@@ -88,8 +93,19 @@ class LeaderboardPublisher:
         self.k = k
         self.show = show
 
-    def __call__(self, totals: DataFrame, batch_id: int) -> None:
-        top = leaderboard(totals, self.key, self.threshold, self.k)
+    def _previous(self, spark: SparkSession, batch_id: int) -> DataFrame | None:
+        earlier = [b for b in stored_batches(spark, self.snapshots) if b < batch_id]
+        if not earlier:
+            return None
+        return spark.read.parquet(batch_folder(self.snapshots, earlier[-1])).select(self.key, "count")
+
+    def __call__(self, changed: DataFrame, batch_id: int) -> None:
+        spark = changed.sparkSession
+        candidates = changed.select(self.key, "count")
+        previous = self._previous(spark, batch_id)
+        if previous is not None:
+            candidates = candidates.unionByName(previous).groupBy(self.key).agg(F.max("count").alias("count"))
+        top = leaderboard(candidates, self.key, self.threshold, self.k)
         rows = top.collect()
         if self.show:
             print(f"-------- batch {batch_id}: top {self.k} {self.key} above {self.threshold} --------")
@@ -98,27 +114,42 @@ class LeaderboardPublisher:
         body = payload_json(rows, self.key_field, self.key)
         http.post_body(self.transport, self.url, body,
                        {"Content-Type": "application/json; charset=utf-8", http.BATCH_KEY_HEADER: str(batch_id)})
-        if self.snapshots:
-            schema = T.StructType([
-                T.StructField(self.key, T.StringType()),
-                T.StructField("count", T.LongType()),
-                T.StructField("rank", T.IntegerType()),
-            ])
-            snap = totals.sparkSession.createDataFrame([(r[self.key], r["count"], r["rank"]) for r in rows], schema)
-            snap.write.mode("overwrite").parquet(batch_folder(self.snapshots, batch_id))
+        schema = T.StructType([
+            T.StructField(self.key, T.StringType()),
+            T.StructField("count", T.LongType()),
+            T.StructField("rank", T.IntegerType()),
+        ])
+        snap = spark.createDataFrame([(r[self.key], r["count"], r["rank"]) for r in rows], schema)
+        snap.write.mode("overwrite").parquet(batch_folder(self.snapshots, batch_id))
 
 
 def start_leaderboard(rows: DataFrame, key: str, checkpoint: str, publisher: LeaderboardPublisher,
                       interval: str = "10 seconds", available_now: bool = False):
     """Start the running-totals stream of ``key`` feeding ``publisher`` after each batch."""
     totals = key_totals(rows, key)
-    writer = totals.writeStream.outputMode("complete").foreachBatch(publisher)
+    writer = totals.writeStream.outputMode("update").foreachBatch(publisher)
     return start(writer, checkpoint, interval, available_now)
 
 
+def stored_batches(spark: SparkSession, root: str) -> list[int]:
+    """Batch ids of the complete snapshot folders under ``root``, ascending."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(root)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return []
+    ids = []
+    for status in fs.listStatus(path):
+        name = status.getPath().getName()
+        if name.startswith("batch_id=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            ids.append(int(name.split("=", 1)[1]))
+    return sorted(ids)
+
+
 def latest_snapshot(spark: SparkSession, snapshots: str) -> DataFrame:
     """The rows of the newest stored snapshot."""
-    stored = spark.read.parquet(snapshots)
-    newest = stored.agg(F.max("batch_id")).collect()[0][0]
-    return stored.where(F.col("batch_id") == F.lit(newest)).drop("batch_id")
+    batches = stored_batches(spark, snapshots)
+    if not batches:
+        raise FileNotFoundError(f"no snapshot stored under {snapshots}")
+    return spark.read.parquet(batch_folder(snapshots, batches[-1]))
 
