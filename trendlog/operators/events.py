@@ -152,8 +152,18 @@ def property_catalog(events: DataFrame, props_col: str = "properties_json") -> D
 
 
 def limit_property_depth(events: DataFrame, max_depth: int = 10, props_col: str = "properties_json") -> DataFrame:
-    """Null property values nested deeper than ``max_depth`` (top-level values are depth 1)."""
-    return events.withColumn(props_col, J.limit_json_depth(max_depth)(F.col(props_col)))
+    """Null property values nested deeper than ``max_depth`` (top-level values are depth 1).
+
+    A value can only be deeper than ``max_depth`` when the text opens more
+    than ``max_depth`` brackets (the object itself included), so only those
+    rows go through the Python walker; every other row is already within the
+    limit and passes unchanged.
+    """
+    text = F.col(props_col)
+    opened = F.length(text) - F.length(F.regexp_replace(text, r"[\[{]", ""))
+    deep = opened > F.lit(max_depth)
+    capped = J.limit_json_depth(max_depth)(F.when(deep, text))
+    return events.withColumn(props_col, F.when(deep, capped).otherwise(text))
 
 
 # Reasons an ingested row is quarantined, in the order they are checked.
