@@ -16,7 +16,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from trendlog.functions.json import json_kind, json_string
 
 # Token and hole patterns of the template grammar (Java regex syntax).
 TOKEN_PATTERN = r"\{[\p{L}\p{Nd}_@$,.!?:; -]*\}|\}\}|[^{}]+|[{}]"
@@ -228,5 +227,4 @@ __all__ = [
     "render",
     "render_value",
     "pad",
-    "json_string",
 ]

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trendlog.functions import json as J
-from trendlog.functions.levels import LEVELS, LEVEL_LABELS, at_least, level_label, level_ordinal
+from trendlog.functions.levels import LEVELS, at_least, level_label, level_ordinal
 from trendlog.operators.joins import broadcast_if_small
 
 def filter_min_level(events: DataFrame, minimum: str = "Information", level_col: str = "level") -> DataFrame:
@@ -234,7 +234,6 @@ def live_level_filter(events: DataFrame, changes: DataFrame, default: str = "Inf
 
 
 __all__ = [
-    "LEVEL_LABELS",
     "filter_min_level",
     "filter_events",
     "enrich_events",

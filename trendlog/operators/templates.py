@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trendlog.functions import templates as TM
-from trendlog.functions.json import parse_props, props_json, props_or_empty
+from trendlog.functions.json import props_json, props_or_empty
 
 ARGS_TYPE = "array<variant>"
 
@@ -87,4 +87,4 @@ def render_messages(events: DataFrame, template_col: str = "message_template",
     return staged.withColumn(out, TM.render(F.col("_toks"), F.col("_props"))).drop("_props", "_toks")
 
 
-__all__ = ["template_catalog", "bind_events", "audit_templates", "render_messages", "parse_props"]
+__all__ = ["template_catalog", "bind_events", "audit_templates", "render_messages"]
