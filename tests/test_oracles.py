@@ -53,6 +53,7 @@ CASES = [
     (streams.dedupe_log_stream, events.DISTINCT_EVENTS_SQL),
     (reports.retry_overhead, reports.RETRY_OVERHEAD_SQL),
     (reports.hourly_error_rates, reports.HOURLY_ERROR_RATES_SQL),
+    (reports.template_drift, reports.TEMPLATE_DRIFT_SQL),
 ]
 
 
@@ -70,3 +71,10 @@ def test_rack_report_matches_statement_but_for_the_estimate(spark, folder):
     data_dir = os.path.join(data_root(), folder)
     got = rows_of_spark(reports.node_slowness_by_rack(spark, data_dir).drop("p95_ms"))
     assert_same_rows(got, rows_of_duck(duck(data_dir), reports.NODE_SLOWNESS_BY_RACK_SQL))
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_late_post_report_matches_statement_but_for_the_estimate(spark, folder):
+    data_dir = os.path.join(data_root(), folder)
+    got = rows_of_spark(reports.late_post_report(spark, data_dir).drop("p50_late_s"))
+    assert_same_rows(got, rows_of_duck(duck(data_dir), reports.LATE_POSTS_PER_HOUR_SQL))

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trendlog.functions import templates as TM
 from trendlog.functions.json import json_kind, props_or_empty
 from trendlog.functions.times import utc_wall_clock
 from trendlog.operators.joins import broadcast_if_small
@@ -115,3 +116,72 @@ SELECT node, hour, CAST(count(*) AS BIGINT) AS n_events,
   CAST(count(*) FILTER (WHERE is_error) AS BIGINT) AS n_errors,
   count(*) FILTER (WHERE is_error) / count(*) AS error_share
 FROM e GROUP BY node, hour"""
+
+
+def late_post_report(spark: SparkSession, data_dir: str, allowed_hours: int = 2) -> DataFrame:
+    """Per UTC hour of creation: posts, posts later than the allowed lateness, and how late.
+
+    Lateness is arrival minus creation. The quantiles of the late posts'
+    lateness come from a mergeable sketch, so a crowded hour costs no more
+    memory than a quiet one.
+    """
+    posts = read_table(spark, data_dir, "feed_posts").select("ts", "arrived_at")
+    lateness = (F.unix_micros("arrived_at") - F.unix_micros("ts")) / F.lit(1_000_000)
+    late = lateness > F.lit(allowed_hours * 3600)
+    hourly = posts.select(
+        F.date_trunc("hour", utc_wall_clock(F.col("ts"))).alias("hour"),
+        late.alias("is_late"),
+        F.when(late, lateness).alias("late_seconds"),
+    )
+    return hourly.groupBy("hour").agg(
+        F.count(F.lit(1)).alias("n_posts"),
+        F.count(F.when(F.col("is_late"), F.lit(1))).alias("n_late"),
+        F.percentile_approx("late_seconds", 0.5, 10_000).alias("p50_late_s"),
+        F.max("late_seconds").alias("max_late_s"),
+    ).withColumn("late_share", F.col("n_late") / F.col("n_posts"))
+
+
+def template_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per UTC day and template: calls, and calls whose argument count differs from the holes.
+
+    Only calls with holes and at least one argument are judged, as in the
+    template audit; a day where a template's mismatch share jumps points at a
+    producer that changed its call.
+    """
+    calls = read_table(spark, data_dir, "log_calls").where(F.col("message_template").isNotNull()).select(
+        "ts", "message_template", "args_json"
+    )
+    staged = calls.withColumn("_names", TM.hole_names(TM.tokens(F.col("message_template")))).withColumn(
+        "_n_args", F.coalesce(F.json_array_length(F.col("args_json")), F.lit(0))
+    )
+    judged = (F.size("_names") > 0) & (F.col("_n_args") > 0)
+    mismatch = judged & (F.col("_n_args") != F.size("_names"))
+    daily = staged.select(
+        F.to_date(utc_wall_clock(F.col("ts"))).alias("day"),
+        "message_template",
+        judged.alias("_judged"),
+        mismatch.alias("_mismatch"),
+    )
+    return daily.groupBy("day", "message_template").agg(
+        F.count(F.lit(1)).alias("n_calls"),
+        F.count(F.when(F.col("_judged"), F.lit(1))).alias("n_judged"),
+        F.count(F.when(F.col("_mismatch"), F.lit(1))).alias("n_mismatch"),
+    )
+
+
+LATE_POSTS_PER_HOUR_SQL = """SELECT date_trunc('hour', ts) AS hour, CAST(count(*) AS BIGINT) AS n_posts,
+  CAST(count(*) FILTER (WHERE epoch_us(arrived_at) - epoch_us(ts) > 7200000000) AS BIGINT) AS n_late,
+  max(CASE WHEN epoch_us(arrived_at) - epoch_us(ts) > 7200000000
+      THEN (epoch_us(arrived_at) - epoch_us(ts)) / 1000000 END) AS max_late_s,
+  count(*) FILTER (WHERE epoch_us(arrived_at) - epoch_us(ts) > 7200000000) / count(*) AS late_share
+FROM feed_posts GROUP BY 1"""
+TEMPLATE_DRIFT_SQL = r"""WITH c AS (
+  SELECT CAST(ts AS DATE) AS day, message_template,
+    len(list_filter(regexp_extract_all(message_template, '\{[\p{L}\p{Nd}_@$,.!?:; -]*\}|\}\}|[^{}]+|[{}]'),
+        lambda x: regexp_full_match(x, '\{([@$]?)([\p{L}\p{Nd}_]+)(?:,(-?0*[1-9][0-9]*))?(?::([\p{L}\p{Nd},.!?:; -]*))?\}'))) AS n_holes,
+    coalesce(json_array_length(args_json), 0) AS n_args
+  FROM log_calls WHERE message_template IS NOT NULL)
+SELECT day, message_template, CAST(count(*) AS BIGINT) AS n_calls,
+  CAST(count(*) FILTER (WHERE n_holes > 0 AND n_args > 0) AS BIGINT) AS n_judged,
+  CAST(count(*) FILTER (WHERE n_holes > 0 AND n_args > 0 AND n_args <> n_holes) AS BIGINT) AS n_mismatch
+FROM c GROUP BY day, message_template"""
