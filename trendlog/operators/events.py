@@ -12,12 +12,13 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trendlog.functions import json as J
 from trendlog.functions.levels import LEVELS, at_least, level_label, level_ordinal
 from trendlog.operators.joins import broadcast_if_small
+from trendlog.operators.ranking import row_numbers
 
 def filter_min_level(events: DataFrame, minimum: str = "Information", level_col: str = "level") -> DataFrame:
     """Events whose level is an exact name at or above ``minimum``."""
@@ -203,17 +204,22 @@ def level_in_force(events: DataFrame, changes: DataFrame, default: str = "Inform
     change's day take the last change. A service's change log is small, so
     the day table is broadcast behind a size check and shuffled otherwise.
     """
-    ordered = Window.orderBy("changed_at")
-    closed = changes.select(
-        F.col("changed_at").alias("_from"),
-        F.lead("changed_at").over(ordered).alias("_to"),
-        "min_level",
+    # Each change is paired with the next one by numbering the changes in
+    # time order (range-partitioned, never one task) and joining number n to
+    # n + 1, so a long change log is spread like any other table.
+    numbered = row_numbers(
+        changes.where(F.col("changed_at").isNotNull()).select("changed_at", "min_level"),
+        [], [F.col("changed_at"), F.col("min_level")], "_n",
+    )
+    following = numbered.select((F.col("_n") - 1).alias("_n"), F.col("changed_at").alias("_to"))
+    closed = numbered.join(following, "_n", "left").select(
+        F.col("changed_at").alias("_from"), "_to", "min_level",
     ).withColumn("_to", F.coalesce("_to", F.date_add(F.to_date("_from"), 1).cast("timestamp")))
     by_day = closed.withColumn(
         "_day", F.explode(F.sequence(F.to_date("_from"), F.to_date("_to"), F.expr("INTERVAL 1 DAY")))
     ).withColumnRenamed("min_level", "_level")
     by_day = broadcast_if_small(by_day)
-    last = changes.orderBy(F.col("changed_at").desc()).limit(1).collect()
+    last = changes.orderBy(F.col("changed_at").desc_nulls_last(), F.col("min_level").desc()).limit(1).collect()
     keyed = events.withColumn("_day", F.to_date("ts"))
     cond = (keyed["_day"] == by_day["_day"]) & (keyed["ts"] >= by_day["_from"]) & (keyed["ts"] < by_day["_to"])
     joined = keyed.join(by_day, cond, "left")
