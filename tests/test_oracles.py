@@ -54,6 +54,7 @@ CASES = [
     (reports.retry_overhead, reports.RETRY_OVERHEAD_SQL),
     (reports.hourly_error_rates, reports.HOURLY_ERROR_RATES_SQL),
     (reports.template_drift, reports.TEMPLATE_DRIFT_SQL),
+    (reports.error_storms, reports.ERROR_STORMS_SQL),
 ]
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import types as T
 from trendlog.functions.json import canonical_json_text, limit_json_depth_text
 from trendlog.operators import archive, capture, delivery, events, export, telemetry, templates, text
 from trendlog.operators.ranking import global_rank, row_numbers
+from trendlog.plans import reports
 from trendlog.sources.text_files import from_lines
 
 TOKENIZER_CASES = [
@@ -277,3 +278,22 @@ def test_archive_lines_back_to_entries(spark):
                               "2024-02-30 10:00:01.000 UTC [Debug] bad date"),
         8: ("Debug", "next", None),
     }
+
+
+def test_error_storms_split_runs_per_template(spark):
+    base = datetime.datetime(2024, 3, 17, 9, 0, 0)
+    rows = [(base, "Information", "start"), (base + datetime.timedelta(seconds=999), "Information", "end")]
+    # Template a: storm seconds 10-11, a quiet second 12, another storm second 13.
+    for sec, n in [(10, 6), (11, 7), (12, 1), (13, 5)]:
+        rows += [(base + datetime.timedelta(seconds=sec, microseconds=i), "Error", "a") for i in range(n)]
+    # A null template storms at Fatal; b stays under the floor; warnings never count.
+    rows += [(base + datetime.timedelta(seconds=20), "Fatal", None)] * 5
+    rows += [(base + datetime.timedelta(seconds=30), "Error", "b")] * 4
+    rows += [(base + datetime.timedelta(seconds=40), "Warning", "c")] * 50
+    rows += [(None, "Error", "a")] * 9
+    events = spark.createDataFrame(rows, "ts timestamp, level string, message_template string").repartition(3)
+    got = sorted(
+        (r.message_template or "", r.started_at.second, r.ended_at.second, r.seconds, r.n_errors, r.peak_per_second)
+        for r in reports.storm_runs(events, factor=100.0, min_errors=5).collect()
+    )
+    assert got == [("", 20, 21, 1, 5, 5), ("a", 10, 12, 2, 13, 7), ("a", 13, 14, 1, 5, 5)]

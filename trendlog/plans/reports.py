@@ -14,6 +14,7 @@ from trendlog.functions.json import json_kind, props_or_empty
 from trendlog.functions.times import utc_wall_clock
 from trendlog.operators.joins import broadcast_if_small
 from trendlog.operators import telemetry
+from trendlog.operators.ranking import row_numbers
 from trendlog.sources.tables import read_table
 
 
@@ -185,3 +186,80 @@ SELECT day, message_template, CAST(count(*) AS BIGINT) AS n_calls,
   CAST(count(*) FILTER (WHERE n_holes > 0 AND n_args > 0) AS BIGINT) AS n_judged,
   CAST(count(*) FILTER (WHERE n_holes > 0 AND n_args > 0 AND n_args <> n_holes) AS BIGINT) AS n_mismatch
 FROM c GROUP BY day, message_template"""
+
+
+ERROR_LEVELS = ["Error", "Fatal"]
+
+
+def error_storms(spark: SparkSession, data_dir: str, factor: float = 100.0, min_errors: int = 5) -> DataFrame:
+    """Runs of consecutive seconds in which one template's errors spike.
+
+    A template's usual rate is its Error and Fatal events per second over the
+    whole period the table covers (first to last event). A storm second has
+    at least ``min_errors`` such events of the template and more than
+    ``factor`` times its usual rate; consecutive storm seconds of a template
+    form one storm, reported with its start, its end (exclusive), its length
+    in seconds, its errors, its busiest second and the usual rate.
+
+    Errors are counted per template and second before any shuffle of the
+    events, and storm seconds are numbered with the distributed row numbers,
+    so a template that logs a third of all errors never lands in one task.
+    """
+    events = read_table(spark, data_dir, "log_events").select("ts", "level", "message_template")
+    return storm_runs(events, factor, min_errors)
+
+
+def storm_runs(events: DataFrame, factor: float = 100.0, min_errors: int = 5) -> DataFrame:
+    """The error storms of ``events`` (``ts``, ``level``, ``message_template``); see ``error_storms``."""
+    stamped = events.where(F.col("ts").isNotNull()).withColumn("_sec", F.unix_seconds("ts"))
+    # The covered period is one row of two numbers.
+    span = stamped.agg(F.min("_sec").alias("lo"), F.max("_sec").alias("hi")).first()
+    period = (span["hi"] - span["lo"] + 1) if span["lo"] is not None else 1
+    per_sec = (
+        stamped.where(F.col("level").isin(ERROR_LEVELS))
+        .groupBy("message_template", "_sec")
+        .agg(F.count(F.lit(1)).alias("_n"))
+    )
+    usual = per_sec.groupBy("message_template").agg(F.sum("_n").alias("_total"))
+    # One row per template; broadcast only while that stays small.
+    usual = broadcast_if_small(usual)
+    rated = per_sec.join(usual, per_sec["message_template"].eqNullSafe(usual["message_template"])).drop(
+        usual["message_template"]
+    )
+    spiking = rated.where(
+        (F.col("_n") >= F.lit(min_errors))
+        & (F.col("_n").cast("double") * F.lit(float(period)) > F.lit(float(factor)) * F.col("_total").cast("double"))
+    )
+    numbered = row_numbers(spiking, ["message_template"], [F.col("_sec")], "_rn")
+    runs = numbered.withColumn("_run", F.col("_sec") - F.col("_rn"))
+    storms = runs.groupBy("message_template", "_run").agg(
+        F.min("_sec").alias("_first"),
+        F.max("_sec").alias("_last"),
+        F.count(F.lit(1)).alias("seconds"),
+        F.sum("_n").alias("n_errors"),
+        F.max("_n").alias("peak_per_second"),
+        F.first("_total").alias("_total"),
+    )
+    return storms.select(
+        "message_template",
+        F.timestamp_seconds("_first").alias("started_at"),
+        F.timestamp_seconds(F.col("_last") + F.lit(1)).alias("ended_at"),
+        "seconds",
+        "n_errors",
+        "peak_per_second",
+        (F.col("_total") / F.lit(float(period))).alias("usual_per_second"),
+    )
+
+
+ERROR_STORMS_SQL = """WITH e AS (
+  SELECT message_template, level, CAST(floor(epoch_us(ts) / 1000000) AS BIGINT) AS sec FROM log_events WHERE ts IS NOT NULL),
+p AS (SELECT max(sec) - min(sec) + 1 AS period FROM e),
+s AS (SELECT message_template, sec, count(*) AS n FROM e WHERE level IN ('Error', 'Fatal') GROUP BY ALL),
+t AS (SELECT message_template, sum(n) AS total FROM s GROUP BY ALL),
+h AS (SELECT s.message_template, s.sec, s.n, t.total FROM s JOIN t ON s.message_template IS NOT DISTINCT FROM t.message_template, p
+      WHERE s.n >= 5 AND s.n * p.period > 100 * t.total),
+r AS (SELECT *, sec - row_number() OVER (PARTITION BY message_template ORDER BY sec) AS run FROM h)
+SELECT message_template, to_timestamp(min(sec)) AS started_at, to_timestamp(max(sec) + 1) AS ended_at,
+  CAST(count(*) AS BIGINT) AS seconds, CAST(sum(n) AS BIGINT) AS n_errors, CAST(max(n) AS BIGINT) AS peak_per_second,
+  any_value(total) / any_value(p.period) AS usual_per_second
+FROM r, p GROUP BY message_template, run"""
