@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from trendlog.operators.joins import broadcast_if_small, fits_broadcast
 from trendlog.plans import events, telemetry, text
 
 
@@ -30,3 +31,17 @@ def test_word_count_reads_only_the_text(spark, sf_dir):
 def test_spans_aggregate_partially_before_the_shuffle(spark, sf_dir):
     plan = _plan(telemetry.task_spans(spark, sf_dir))
     assert "partial_max" in plan and "partial_min" in plan
+
+
+def test_broadcast_needs_both_row_and_byte_bounds(spark):
+    small = spark.createDataFrame([(i, "x" * 10) for i in range(100)], "id long, name string")
+    assert fits_broadcast(small, limit=100, byte_limit=10_000)
+    assert not fits_broadcast(small, limit=99, byte_limit=10_000)
+    # 100 rows of 2 slots and 10 bytes of text: 2,600 bytes.
+    assert fits_broadcast(small, limit=100, byte_limit=2_600)
+    assert not fits_broadcast(small, limit=100, byte_limit=2_599)
+    nested = spark.createDataFrame([([1, 2], None)], "xs array<int>, name string")
+    assert fits_broadcast(nested, limit=1, byte_limit=8 + 5 + 8)
+    assert not fits_broadcast(nested, limit=1, byte_limit=8 + 5 + 7)
+    joined = spark.range(1000).join(broadcast_if_small(small), "id")
+    assert "BroadcastHashJoin" in _plan(joined)
