@@ -220,9 +220,10 @@ def storm_runs(events: DataFrame, factor: float = 100.0, min_errors: int = 5) ->
         .groupBy("message_template", "_sec")
         .agg(F.count(F.lit(1)).alias("_n"))
     )
+    # One row per template, the output of a shuffle: adaptive execution sees
+    # its real size and broadcasts it only when small, without a second pass
+    # over the events.
     usual = per_sec.groupBy("message_template").agg(F.sum("_n").alias("_total"))
-    # One row per template; broadcast only while that stays small.
-    usual = broadcast_if_small(usual)
     rated = per_sec.join(usual, per_sec["message_template"].eqNullSafe(usual["message_template"])).drop(
         usual["message_template"]
     )
