@@ -297,3 +297,30 @@ def test_error_storms_split_runs_per_template(spark):
         for r in reports.storm_runs(events, factor=100.0, min_errors=5).collect()
     )
     assert got == [("", 20, 21, 1, 5, 5), ("a", 10, 12, 2, 13, 7), ("a", 13, 14, 1, 5, 5)]
+
+
+def test_level_in_force_matches_a_plain_scan_of_the_changes(spark):
+    t0 = datetime.datetime(2024, 3, 1, 12, 0, 0)
+    hours = datetime.timedelta(hours=1)
+    changes = [
+        (t0, "Warning"),
+        (t0 + 50 * hours, "Debug"),
+        (t0 + 50 * hours + datetime.timedelta(microseconds=1), "Error"),
+        (t0 + 120 * hours, "Fatal"),
+        (None, "Verbose"),
+    ]
+    stamps = [t0 - hours, t0, t0 + 5 * hours, t0 + 49 * hours, t0 + 50 * hours,
+              t0 + 50 * hours + datetime.timedelta(microseconds=1), t0 + 90 * hours,
+              t0 + 120 * hours, t0 + 400 * hours, None]
+    events_rows = [(i, ts, "Information") for i, ts in enumerate(stamps)]
+
+    def plain(ts):
+        if ts is None:
+            return "Information"
+        before = [c for c in changes if c[0] is not None and c[0] <= ts]
+        return max(before)[1] if before else "Information"
+
+    ev = spark.createDataFrame(events_rows, "event_id long, ts timestamp, level string").repartition(3)
+    ch = spark.createDataFrame(changes, "changed_at timestamp, min_level string").repartition(2)
+    got = {r.event_id: r.min_level for r in events.level_in_force(ev, ch).collect()}
+    assert got == {i: plain(ts) for i, ts, _ in events_rows}
