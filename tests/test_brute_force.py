@@ -322,3 +322,48 @@ def test_payload_matches_leaderboard(spark):
     top = sorted(streams.trending_hashtags(spark, d).collect(), key=lambda r: r["rank"])
     assert items == [{"Hashtag": r.hashtag, "Count": r["count"]} for r in top] and row.n_items == len(top)
     assert [list(i) for i in items] == [["Hashtag", "Count"]] * len(items)
+
+
+# Templates made only of text and plain named holes, where rendering has one obvious reading.
+SIMPLE_TEMPLATE = re.compile(r"(?:[^{}]|\{[A-Za-z0-9_]+\})*")
+SIMPLE_HOLE = re.compile(r"\{([A-Za-z0-9_]+)\}")
+
+
+def _plain_value(v):
+    if v is None:
+        return "null"
+    if isinstance(v, bool):
+        return "true" if v else "false"
+    if isinstance(v, str):
+        return '"' + v.replace('"', '\\"') + '"'
+    return str(v)
+
+
+def _simple_case(template, text_):
+    """The properties of a row whose message has one obvious text, else None."""
+    if template is None or not SIMPLE_TEMPLATE.fullmatch(template):
+        return None
+    pairs = json.loads(text_, object_pairs_hook=lambda p: p) if text_ is not None else []
+    if not isinstance(pairs, list) or len({k for k, _ in pairs}) != len(pairs):
+        return None
+    props = dict(pairs)
+    for name in SIMPLE_HOLE.findall(template):
+        v = props.get(name)
+        if name in props and not (v is None or isinstance(v, (bool, str))
+                                  or (isinstance(v, int) and abs(v) < 2**63)):
+            return None
+    return props
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_render_plain_holes(spark, folder):
+    want = {}
+    for event_id, template, text_ in _rows(folder, "SELECT event_id, message_template, properties_json FROM log_events"):
+        props = _simple_case(template, text_)
+        if props is not None:
+            want[event_id] = SIMPLE_HOLE.sub(
+                lambda m: _plain_value(props[m.group(1)]) if m.group(1) in props else m.group(0), template
+            )
+    assert len(want) > 100
+    got = {r.event_id: r.message for r in templates.render_messages(spark, _dir(folder)).collect() if r.event_id in want}
+    assert got == want
