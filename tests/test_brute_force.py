@@ -367,3 +367,14 @@ def test_render_plain_holes(spark, folder):
     assert len(want) > 100
     got = {r.event_id: r.message for r in templates.render_messages(spark, _dir(folder)).collect() if r.event_id in want}
     assert got == want
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_log_files_read_back_as_written(spark, folder):
+    d = _dir(folder)
+    written = collections.Counter(r.line for r in archive.write_log_files(spark, d).collect())
+    # Text readers end a line at LF, CR or CR LF, so a multi-line entry reads back as several.
+    formatted = collections.Counter(
+        piece for r in delivery.format_log_lines(spark, d).collect() for piece in re.split(r"\r\n|\r|\n", r.line)
+    )
+    assert written == formatted and sum(written.values()) >= len(_rows(folder, "SELECT 1 FROM log_events"))
