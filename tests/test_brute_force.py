@@ -378,3 +378,19 @@ def test_log_files_read_back_as_written(spark, folder):
         piece for r in delivery.format_log_lines(spark, d).collect() for piece in re.split(r"\r\n|\r|\n", r.line)
     )
     assert written == formatted and sum(written.values()) >= len(_rows(folder, "SELECT 1 FROM log_events"))
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_json_with_message_is_plain_json_plus_rendered_message(spark, folder):
+    d = _dir(folder)
+
+    def pairs(text_):
+        return json.loads(text_, object_pairs_hook=lambda p: p, parse_float=str, parse_int=str)
+
+    plain = {r.event_id: pairs(r.json) for r in delivery.to_json_events(spark, d).collect()}
+    messages = {r.event_id: r.message for r in templates.render_messages(spark, d).collect()}
+    with_message = {r.event_id: pairs(r.json) for r in delivery.to_json_with_message(spark, d).collect()}
+    assert with_message.keys() == plain.keys()
+    for event_id, got in with_message.items():
+        assert got[3] == ("Message", messages[event_id])
+        assert got[:3] + got[4:] == plain[event_id]
