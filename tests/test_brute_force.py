@@ -394,3 +394,19 @@ def test_json_with_message_is_plain_json_plus_rendered_message(spark, folder):
     for event_id, got in with_message.items():
         assert got[3] == ("Message", messages[event_id])
         assert got[:3] + got[4:] == plain[event_id]
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_console_lines_compose_time_level_and_message(spark, folder):
+    d = _dir(folder)
+    messages = {r.event_id: r.message for r in templates.render_messages(spark, d).collect()}
+    rows = delivery.console_log_view(spark, d).collect()
+    checked = 0
+    for r in rows:
+        if r.ts is None or r.level is None:
+            continue
+        stamp = r.ts.astimezone(datetime.timezone.utc) if r.ts.tzinfo else r.ts
+        want = re.sub(r"\n\Z", "", f"{stamp:%Y-%m-%d %H:%M:%S} [{r.level}] {messages[r.event_id]}")
+        assert r.line == want
+        checked += 1
+    assert checked > 0.9 * len(rows)
