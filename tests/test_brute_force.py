@@ -410,3 +410,23 @@ def test_console_lines_compose_time_level_and_message(spark, folder):
         assert r.line == want
         checked += 1
     assert checked > 0.9 * len(rows)
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_file_lines_compose_time_level_message_and_exception(spark, folder):
+    d = _dir(folder)
+    messages = {r.event_id: r.message for r in templates.render_messages(spark, d).collect()}
+    exceptions = {row[0]: row[1] for row in _rows(folder, "SELECT event_id, exception FROM log_events")}
+    rows = delivery.format_log_lines(spark, d).collect()
+    stamps = {row[0]: (row[1], row[2]) for row in _rows(folder, "SELECT event_id, ts, level FROM log_events")}
+    checked = 0
+    for event_id, line in rows:
+        ts, level = stamps[event_id]
+        if ts is None or level is None:
+            continue
+        stamp = ts.astimezone(datetime.timezone.utc)
+        head = f"{stamp:%Y-%m-%d %H:%M:%S}.{stamp.microsecond // 1000:03d} UTC [{level}] "
+        want = re.sub(r"\n\Z", "", head + messages[event_id] + "\n" + (exceptions[event_id] or ""))
+        assert line == want
+        checked += 1
+    assert checked > 0.9 * len(rows)
