@@ -430,3 +430,51 @@ def test_file_lines_compose_time_level_message_and_exception(spark, folder):
         assert line == want
         checked += 1
     assert checked > 0.9 * len(rows)
+
+
+ENTRY_LINE = re.compile(r"(\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\.\d{3}) UTC \[(Verbose|Debug|Information|Warning|Error|Fatal)\] (.*)",
+                        re.DOTALL)
+
+
+def _entry_start(line):
+    m = ENTRY_LINE.fullmatch(line or "")
+    if not m:
+        return None
+    try:
+        ts = datetime.datetime.strptime(m.group(1), "%Y-%m-%d %H:%M:%S.%f")
+    except ValueError:
+        return None
+    return ts, m.group(2), m.group(3)
+
+
+def _parse_file(file_path, lines):
+    entries, current, tail = [], None, []
+
+    def close():
+        if current is not None:
+            while tail and tail[-1] == "":
+                tail.pop()
+            entries.append((*current, "\n".join(tail) if tail else None))
+
+    for line_no, line in sorted(lines):
+        start = _entry_start(line)
+        if start:
+            close()
+            current, tail = (file_path, line_no, *start), []
+        elif current is not None:
+            tail.append(line)
+    close()
+    return entries
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_archive_entries_match_a_plain_parser(spark, folder):
+    by_file = collections.defaultdict(list)
+    for file_path, _d, _s, line_no, line in _rows(folder, archive.ARCHIVE_LINES_SQL):
+        by_file[file_path].append((line_no, line))
+    want = collections.Counter(e for path, lines in by_file.items() for e in _parse_file(path, lines))
+    got = collections.Counter(
+        (r.file_path, r.line_no, r.ts, r.level, r.message, r.exception)
+        for r in archive.parse_archive_lines(spark, _dir(folder)).collect()
+    )
+    assert sum(want.values()) > 0 and got == want
