@@ -44,6 +44,7 @@ CASES = [
     (delivery.route_events, delivery.ROUTED_EVENTS_SQL),
     (archive.read_log_archive, archive.ARCHIVE_LINES_SQL),
     (archive.plan_retention, archive.RETENTION_PLAN_SQL),
+    (archive.rolling_file_archive, archive.ROLLING_ARCHIVE_PLAN_SQL),
     (streams.trending_hashtags, text.TRENDING_HASHTAGS_SQL),
     (streams.windowed_trending, streams.SLIDING_HOUR_TOP_HASHTAGS_SQL),
     (streams.tumbling_trending, streams.HOURLY_TOP_HASHTAGS_SQL),
