@@ -46,6 +46,10 @@ CASES = [
     (archive.plan_retention, archive.RETENTION_PLAN_SQL),
     (archive.rolling_file_archive, archive.ROLLING_ARCHIVE_PLAN_SQL),
     (streams.trending_hashtags, text.TRENDING_HASHTAGS_SQL),
+    (streams.read_post_stream, streams.POSTS_SQL),
+    (streams.running_counts, streams.HASHTAG_TOTALS_SQL),
+    (streams.run_checkpointed, streams.HASHTAG_TOTALS_SQL),
+    (streams.hashtag_totals_upsert, streams.HASHTAG_TOTALS_TABLE_SQL),
     (streams.windowed_trending, streams.SLIDING_HOUR_TOP_HASHTAGS_SQL),
     (streams.tumbling_trending, streams.HOURLY_TOP_HASHTAGS_SQL),
     (streams.trending_log_templates, streams.TEMPLATE_LEADERBOARD_SQL),

@@ -24,6 +24,7 @@ from trendlog.sinks.log_files import archive_listing
 from trendlog.sources.tables import read_table, stream_table, table_path
 from trendlog.streaming import logs, trending, upsert, windows
 from trendlog.streaming.runner import batch_folder, observed, run_to_end, start
+from trendlog.plans import text
 
 ROUTES = [("archive", "Information"), ("server", "Warning"), ("alerts", "Error")]
 
@@ -219,6 +220,17 @@ def stream_route_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 
+# Every post of the feed, unchanged; what the post stream stores.
+POSTS_SQL = "SELECT post_id, ts, arrived_at, lang, text FROM feed_posts"
+# The total of every hashtag over the whole feed; what the running totals reach.
+HASHTAG_TOTALS_SQL = (
+    f"SELECT hashtag, CAST(count(*) AS BIGINT) AS count FROM ({text.HASHTAG_OCCURRENCES_SQL}) GROUP BY hashtag"
+)
+# The stored totals table after every micro-batch is merged.
+HASHTAG_TOTALS_TABLE_SQL = (
+    "SELECT hashtag, CAST(count(*) AS BIGINT) AS count, min(arrived_at) AS first_arrived_at, "
+    f"max(arrived_at) AS last_arrived_at FROM ({text.HASHTAG_OCCURRENCES_SQL}) GROUP BY hashtag"
+)
 _ON_TIME_TAGS_SQL = r"""SELECT ts, token AS hashtag FROM (
   SELECT ts, unnest(CASE WHEN text = '' THEN [''::VARCHAR]
     WHEN regexp_replace(text, '[ \t\n\x0B\f\r]+\z', '') = '' THEN []::VARCHAR[]
