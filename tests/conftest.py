@@ -9,7 +9,6 @@ from __future__ import annotations
 import datetime
 import math
 import os
-import tempfile
 import time
 from collections import Counter
 
@@ -40,10 +39,6 @@ def spark():
     )
     session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        folder = tempfile.mkdtemp(prefix="trendlog-test-")
-        session.conf.set("spark.checkpoint.dir", folder)
-        session.sparkContext.setCheckpointDir(folder)
     yield session
     session.stop()
 

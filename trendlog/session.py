@@ -26,10 +26,8 @@ def work_root(spark: SparkSession) -> str:
         raise RuntimeError(
             f"{_CONF} is not set; name a folder on shared storage that every executor can reach"
         )
-    root = tempfile.mkdtemp(prefix="trendlog-")
-    spark.conf.set(_CONF, root)
-    spark.sparkContext.setCheckpointDir(root)
-    return root
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="trendlog-"))
+    return spark.sparkContext.getCheckpointDir()
 
 
 def new_work_dir(spark: SparkSession, name: str) -> str:
