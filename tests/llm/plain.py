@@ -64,3 +64,17 @@ def contamination(text, items, size=13):
                     found.add(str(item))
     digest = sha256(",".join(sorted(found)).encode()).hexdigest()
     return len(w), len(hit), len(found), digest, bool(hit) and 20 * len(hit) >= len(w)
+
+
+def substring_dedup(docs, size=20):
+    """doc_id -> (n_words, n_removed, words left) from {doc_id: text}."""
+    seen, out = set(), {}
+    for d in sorted(docs):
+        w, gone = words(docs[d]), set()
+        for i in range(len(w) - size + 1):
+            window = tuple(w[i : i + size])
+            if window in seen:
+                gone.update(range(i, i + size))
+            seen.add(window)
+        out[d] = len(w), len(gone), " ".join(x for i, x in enumerate(w) if i not in gone)
+    return out

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trendlog.llm import decontamination, lines, packing, quality, simhash
+from trendlog.llm import decontamination, language_id, language_model, lines, packing, pseudonyms, quality, sharding, simhash, substrings
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,3 +44,38 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(F.concat_ws(",", "items"), 256).alias("items_sha256"),
         decontamination.is_contaminated(hit, F.col("n_words")).alias("contaminated"),
     )
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log probability by a model trained on six sevenths of the documents."""
+    docs = _documents(spark, data_dir).select("doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
+    model = language_model.train(docs.where(~held_out))
+    scores = language_model.score(docs, model)
+    return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score")
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's words, those deleted because they repeat an earlier passage, and a digest of the rest."""
+    cut = substrings.drop_repeated_passages(_documents(spark, data_dir))
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language, predicted by a network trained on three quarters of the documents."""
+    docs = _documents(spark, data_dir)
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    found = language_id.predict(docs, language_id.learn(docs.where(~held_out)))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def even_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents in 24 shards of equal row counts, equal texts together where they fit."""
+    dealt = sharding.shard_documents(_documents(spark, data_dir), 24)
+    return dealt.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def pseudonymised_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with its personal data replaced under the key in ``spark.trendlog.pseudonym.key``."""
+    key = spark.conf.get("spark.trendlog.pseudonym.key", "not secret")
+    return pseudonyms.replace_personal_data(_documents(spark, data_dir).select("doc_id", "text"), key)
