@@ -29,7 +29,7 @@ Merge = Callable[[Columns], Columns]
 
 # Bytes of text behind one range of hashes, and rows merged in a task before they are sent.
 RANGE_BYTES = 48_000_000
-BLOCK_ROWS = 1_500_000
+BLOCK_ROWS = 1_000_000
 
 
 def range_bits(docs: DataFrame) -> int:

@@ -58,7 +58,7 @@ def propagate(linked: DataFrame, capacity: list[int], rounds: int = ROUNDS) -> D
             linked.groupBy("link", "n", "shard").count().groupBy("link", "n").agg(ranked.alias("ranked"))
             .select("link", F.slice("ranked.shard", F.lit(1), (F.ceil(F.col("n") / share) + turn // 2).cast("int")).alias("homes"))
         )
-        target = F.get("homes", F.pmod(F.xxhash64("doc_id"), F.size("homes")).cast("int"))
+        target = F.get("homes", F.pmod(F.xxhash64("doc_id", F.lit(turn)), F.size("homes")).cast("int"))
         moves = linked.join(homes, "link").withColumn("target", F.when(F.array_contains("homes", F.col("shard")), F.col("shard")).otherwise(target))
         moves = tables.store(moves.drop("homes"))
         flows = moves.groupBy("shard", "target").count().collect()
