@@ -51,27 +51,31 @@ def _lookup(values: list, index: Column) -> Column:
 def propagate(linked: DataFrame, capacity: list[int], rounds: int = ROUNDS) -> DataFrame:
     """``linked`` (link, n, doc_id, shard and others) after moving documents towards their group."""
     tables, shards = Rounds("labels"), len(capacity)
-    share = max(1, min(capacity))
+    share, free = max(1, min(capacity)), [True] * shards
     for turn in range(rounds):
         ranked = F.array_sort(F.collect_list(F.struct((-F.col("count")).alias("c"), F.xxhash64("link", "shard").alias("tie"), "shard")))
         homes = (
             linked.groupBy("link", "n", "shard").count().groupBy("link", "n").agg(ranked.alias("ranked"))
             .select("link", F.slice("ranked.shard", F.lit(1), (F.ceil(F.col("n") / share) + turn // 2).cast("int")).alias("homes"))
         )
-        target = F.get("homes", F.pmod(F.xxhash64("doc_id", F.lit(turn)), F.size("homes")).cast("int"))
-        moves = linked.join(homes, "link").withColumn("target", F.when(F.array_contains("homes", F.col("shard")), F.col("shard")).otherwise(target))
+        is_free = list(free)
+        moves = linked.join(homes, "link").withColumn("away", ~F.array_contains("homes", F.col("shard")))
+        moves = moves.withColumn("homes", F.filter("homes", lambda home: _lookup(is_free, home)))
+        target = F.get("homes", F.pmod(F.xxhash64("doc_id", F.lit(turn)), F.greatest(F.size("homes"), F.lit(1))).cast("int"))
+        moves = moves.withColumn("target", F.coalesce(F.when(F.col("away"), target), "shard"))
         moves = tables.store(moves.drop("homes"))
-        flows = moves.groupBy("shard", "target").count().collect()
+        flows = moves.groupBy("shard", "target", "away").count().collect()
         held, wanted = [0] * shards, [0] * shards
         for r in flows:
             held[r["shard"]] += r["count"]
             wanted[r["target"]] += r["count"] * (r["shard"] != r["target"])
-        if not sum(wanted):
-            return moves.drop("target")
+        if not any(r["away"] for r in flows):
+            return moves.drop("target", "away")
         room = [max(0.0, (c - h) / w) if w else 0.0 for c, h, w in zip(capacity, held, wanted)]
+        free = [h + w < c for c, h, w in zip(capacity, held, wanted)]
         unit = F.when(F.col("n") <= share // 10, F.col("link")).otherwise(F.xxhash64("doc_id"))
         moved = _chance(unit, F.lit(turn)) < _lookup(room, F.col("target"))
-        linked = moves.withColumn("shard", F.when(moved, F.col("target")).otherwise(F.col("shard"))).drop("target")
+        linked = moves.withColumn("shard", F.when(moved, F.col("target")).otherwise(F.col("shard"))).drop("target", "away")
     return linked
 
 
