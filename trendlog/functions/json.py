@@ -145,10 +145,13 @@ def _dump(value, out: list) -> None:
 
 
 def canonical_json_text(text: str | None) -> str | None:
-    """Compact JSON with keys sorted at every depth and numbers as written."""
+    """Compact JSON with keys sorted at every depth and numbers as written; text that is no JSON stays as it is."""
     if text is None:
         return None
-    value = json.loads(text, parse_int=_Number, parse_float=_Number, parse_constant=_Number)
+    try:
+        value = json.loads(text, parse_int=_Number, parse_float=_Number, parse_constant=_Number)
+    except ValueError:
+        return text
     out: list = []
     _dump(value, out)
     return "".join(out)
@@ -202,7 +205,7 @@ def limit_json_depth(max_depth: int = 10):
 # export: numbers ending in a zero decimal, exponents, negative zero, very
 # long digit runs, \u escapes, and characters from U+E000 up (variant keys
 # sort by UTF-16 units, which differs from code-point order only there).
-NEEDS_EXACT_TEXT = r"\\u|[0-9]\.[0-9]*0(?![0-9])|[0-9][eE]|-0(?![.0-9])|[0-9]{30}|[\x{E000}-\x{10FFFF}]"
+NEEDS_EXACT_TEXT = r"\\u|[0-9]\.[0-9]*0(?![0-9])|[0-9][eE]|-0(?![.0-9])|[0-9.]{30}|[\x{E000}-\x{10FFFF}]"
 
 
 def export_json(text: Column | str) -> Column:

@@ -30,11 +30,11 @@ ROUTES = [("archive", "Information"), ("server", "Warning"), ("alerts", "Error")
 
 
 def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stream_table(spark, data_dir, "feed_posts", max_files_per_trigger=1).select(*trending.POST_COLUMNS)
+    return stream_table(spark, data_dir, "feed_posts").select(*trending.POST_COLUMNS)
 
 
 def _events(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stream_table(spark, data_dir, "log_events", max_files_per_trigger=1)
+    return stream_table(spark, data_dir, "log_events")
 
 
 def read_post_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -139,6 +139,9 @@ def _windowed(spark: SparkSession, data_dir: str, slide: str | None) -> DataFram
     root = new_work_dir(spark, "windows")
     query = run_to_end(windows.start_windowed(_feed(spark, data_dir), f"{root}/closed", f"{root}/checkpoint",
                                               "1 hour", slide, "2 hours", 10, available_now=True))
+    dropped = sum(op["numRowsDroppedByWatermark"] for p in query.recentProgress for op in p["stateOperators"])
+    if dropped:
+        raise RuntimeError(f"{dropped} hashtag rows came behind the watermark: the feed's files are not in arrival order")
     late = observed(query, windows.LATE_METRICS)
     print(f"windowed trending: {int(late.get('late', 0))} late posts excluded of {int(late.get('seen', 0))}")
     # At the end of a finite input, the windows ending after the final
@@ -188,7 +191,7 @@ def trending_log_templates(spark: SparkSession, data_dir: str, transport=http.ac
 def stream_bind_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw calls bound into events as they arrive."""
     root = new_work_dir(spark, "stream-bind")
-    calls = stream_table(spark, data_dir, "log_calls", max_files_per_trigger=1)
+    calls = stream_table(spark, data_dir, "log_calls")
     run_to_end(logs.start_binding(calls, f"{root}/events", f"{root}/checkpoint", available_now=True))
     return spark.read.parquet(f"{root}/events")
 

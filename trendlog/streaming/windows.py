@@ -2,10 +2,10 @@
 
 Windows are over the posts' creation time ``ts``. A post counts only when it
 arrived at most the allowed lateness (2 hours) after it was created; later
-posts are excluded and counted apart. The stream is read in arrival order,
-so a watermark of the same 2 hours never drops a post that the lateness rule
-keeps, and a window is emitted once, in append mode, when the watermark has
-passed its end. Ranking happens per micro-batch on the closed windows only.
+posts are excluded and counted apart. A stored feed is read in one
+micro-batch and a live one in arrival order, so a watermark of the same 2 hours
+drops no post that the lateness rule keeps, and a window is emitted once, in
+append mode, when the watermark has passed its end. Ranking happens per micro-batch on the closed windows only.
 """
 
 from __future__ import annotations
