@@ -64,7 +64,8 @@ class Reader:
     def gradients(self, codes: np.ndarray, trace: list, out: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Gradients of ``inputs`` and ``inner`` for those of the states, back through time."""
         size = self.inner.shape[0]
-        d_inputs, d_inner = np.zeros_like(self.inputs), np.zeros_like(self.inner)
+        d_given = np.empty((*codes.shape, 3 * size), self.inner.dtype)
+        d_inner = np.zeros_like(self.inner)
         carried = np.zeros_like(out[0])
         for t in range(len(codes) - 1, -1, -1):
             before, own, gates, new = trace[t]
@@ -72,11 +73,20 @@ class Reader:
             d_state = out[t] + carried
             d_new = d_state * (1 - keep) * (np.abs(new) < 1)
             d_gates = np.concatenate([d_state * (before - new), d_new * own], 1) * (0.25 * ((gates > 0) & (gates < 1)))
-            np.add.at(d_inputs, codes[t], np.concatenate([d_gates, d_new], 1))
+            d_given[t, :, : 2 * size], d_given[t, :, 2 * size :] = d_gates, d_new
             d_own = np.concatenate([d_gates, d_new * reset], 1)
             d_inner += before.T @ d_own
             carried = d_state * keep + d_own @ self.inner.T
-        return d_inputs, d_inner
+        return _sum_by_byte(codes, d_given), d_inner
+
+
+def _sum_by_byte(codes: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """The sum of the value rows of each of the 256 bytes."""
+    order = np.argsort(codes, axis=None, kind="stable")
+    found, first = np.unique(codes.ravel()[order], return_index=True)
+    sums = np.zeros((256, values.shape[-1]), values.dtype)
+    sums[found] = np.add.reduceat(values.reshape(-1, values.shape[-1])[order], first)
+    return sums
 
 
 @dataclass
