@@ -30,8 +30,26 @@ def _col(c: Column | str) -> Column:
 
 
 def parse_props(text: Column | str) -> Column:
-    """JSON object text as ``MAP<STRING, VARIANT>``; null for null or non-objects."""
-    return F.from_json(_col(text), PROPS_TYPE)
+    """JSON object text as ``MAP<STRING, VARIANT>``.
+
+    Null for null, for anything but an object, for text that breaks off, and for an object that
+    repeats a key; no text makes the query fail.
+    """
+    return F.try_variant_get(F.try_parse_json(_col(text)), "$", PROPS_TYPE)
+
+
+def is_json_object(text: Column | str) -> Column:
+    """True when ``text`` is one JSON object and nothing after it; repeated keys are allowed.
+
+    Put in brackets, a single value makes an array of one, and of two with another value behind it;
+    text that goes on after the object, or closes the bracket itself, fails one of the two.
+    """
+    t = _col(text)
+    alone = F.json_array_length(F.concat(F.lit("["), t, F.lit("]"))) == 1
+    followed = F.json_array_length(F.concat(F.lit("["), t, F.lit(",0]"))) == 2
+    keys = F.json_object_keys(t)
+    strict = F.try_parse_json(t).isNotNull() | (F.size(F.array_distinct(keys)) < F.size(keys))
+    return F.coalesce(t.rlike(r"^\s*\{") & alone & followed & strict, F.lit(False))
 
 
 def props_or_empty(text: Column | str) -> Column:
@@ -68,9 +86,9 @@ def is_json_string(v: Column, value: str) -> Column:
     return (json_kind(v) == F.lit("string")) & (F.try_variant_get(v, "$", "string") == F.lit(value))
 
 
-def without_blank_keys(props: Column) -> Column:
-    """True when every key has a character other than a space."""
-    return ~F.exists(F.map_keys(props), lambda k: F.trim(k) == F.lit(""))
+def without_blank_keys(text: Column | str) -> Column:
+    """True when every key of a JSON object has a character other than a space."""
+    return ~F.exists(F.json_object_keys(_col(text)), lambda k: F.trim(k) == F.lit(""))
 
 
 def add_absent(props: Column, extra: Column) -> Column:

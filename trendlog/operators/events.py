@@ -34,11 +34,8 @@ def property_is_string(name: str, value: str, props_col: str = "properties_json"
     """Predicate: property ``name`` holds the JSON string ``value`` exactly."""
     if "'" in name:
         raise ValueError("property names with quotes are not supported in predicates")
-    v = F.try_parse_json(F.col(props_col))
-    got = F.try_variant_get(v, f"$['{name}']", "variant")
-    return F.coalesce(
-        (F.substring(F.to_json(v), 1, 1) == F.lit("{")) & J.is_json_string(got, value), F.lit(False)
-    )
+    got = F.try_variant_get(F.try_parse_json(F.col(props_col)), f"$['{name}']", "variant")
+    return F.coalesce(J.is_json_string(got, value), F.lit(False))
 
 
 def filter_events(events: DataFrame, *predicates: Column) -> DataFrame:
@@ -50,7 +47,10 @@ def filter_events(events: DataFrame, *predicates: Column) -> DataFrame:
 
 
 def _with_props(events: DataFrame, fn, props_col: str = "properties_json") -> DataFrame:
-    return events.withColumn(props_col, J.props_json(fn(J.props_or_empty(F.col(props_col)))))
+    """Apply ``fn`` to the properties map; text that cannot be read as one stays as it is."""
+    text = F.col(props_col)
+    changed = J.props_json(fn(J.parse_props(F.coalesce(text, F.lit("{}")))))
+    return events.withColumn(props_col, F.coalesce(changed, text))
 
 
 def enrich_events(events: DataFrame, props: dict, props_col: str = "properties_json") -> DataFrame:
@@ -77,10 +77,12 @@ def enrich_scoped(events: DataFrame, scopes_col: str = "scopes_json", props_col:
     """Merge each event's context scopes (outermost first) into its properties.
 
     The event's own properties win, then the innermost scope that has a key;
-    a key holding JSON null counts as present.
+    a key holding JSON null counts as present. Scopes that cannot be read, or
+    repeat a key, add nothing.
     """
+    listed = F.try_variant_get(F.try_parse_json(F.col(scopes_col)), "$", "array<variant>")
     scopes = F.coalesce(
-        F.from_json(F.col(scopes_col), f"array<{J.PROPS_TYPE}>"), F.array().cast(f"array<{J.PROPS_TYPE}>")
+        F.transform(listed, lambda s: F.try_variant_get(s, "$", J.PROPS_TYPE)), F.array().cast(f"array<{J.PROPS_TYPE}>")
     )
 
     def merge(p: Column) -> Column:
@@ -98,7 +100,7 @@ def enrich_node_context(
     The registry has one row per worker, so it is broadcast after a size
     check; a registry beyond the limit is joined by shuffle instead.
     """
-    props = J.props_or_empty(F.col(props_col))
+    props = J.parse_props(F.coalesce(F.col(props_col), F.lit("{}")))
     node_v = F.try_element_at(props, F.lit("node"))
     node_name = F.when(J.json_kind(node_v) == F.lit("string"), F.try_variant_get(node_v, "$", "string"))
     registry = nodes.select(
@@ -111,7 +113,7 @@ def enrich_node_context(
         lambda _k, v: v.isNotNull(),
     )
     enriched = F.when(F.col("_hit"), J.add_absent(props, extra)).otherwise(props)
-    return joined.withColumn(props_col, J.props_json(enriched)).drop("_node", "_hit", *[f"_{f}" for f in fields])
+    return joined.withColumn(props_col, F.coalesce(J.props_json(enriched), F.col(props_col))).drop("_node", "_hit", *[f"_{f}" for f in fields])
 
 
 def dedupe_events(events: DataFrame, key: str = "event_id") -> DataFrame:
@@ -173,16 +175,12 @@ INGEST_REASONS = ["bad_level", "bad_template", "bad_properties", "bad_scopes"]
 
 def validate_events(events: DataFrame) -> DataFrame:
     """Add ``valid`` and ``reason``: the first failed check, or null."""
-    props_v = F.try_parse_json(F.col("properties_json"))
     props_ok = F.col("properties_json").isNull() | (
-        props_v.isNotNull()
-        & (F.substring(F.to_json(props_v), 1, 1) == F.lit("{"))
-        & F.coalesce(J.without_blank_keys(J.parse_props(F.col("properties_json"))), F.lit(False))
+        J.is_json_object("properties_json") & J.without_blank_keys("properties_json")
     )
-    scopes = F.from_json(F.col("scopes_json"), "array<variant>")
+    scopes = F.try_variant_get(F.try_parse_json(F.col("scopes_json")), "$", "array<variant>")
     scopes_ok = F.col("scopes_json").isNull() | (
-        F.try_parse_json(F.col("scopes_json")).isNotNull()
-        & scopes.isNotNull()
+        scopes.isNotNull()
         & F.forall(scopes, lambda s: F.coalesce(J.json_kind(s) == F.lit("object"), F.lit(False)))
     )
     reason = (

@@ -1,83 +1,18 @@
-"""Frequent items with bounded memory: mergeable Misra-Gries summaries.
+"""Frequent items with bounded memory, in one pass.
 
-A summary of size ``k`` keeps at most ``k`` counters. Each task builds the
-exact histogram of its own partition and prunes it to ``k`` counters by
-subtracting the (k+1)-th largest count; summaries are merged by adding
-counters and pruning again. The total subtracted, ``D``, bounds every
-undercount, and since each prune removes at least ``k + 1`` times its
-amount from the total mass, ``D <= N / (k + 1)`` for ``N`` items.
-
-Reported estimates are ``counter + D``, so for every item the estimate lies
-between its true count and its true count plus ``N / (k + 1)``; with
-``k = 1000`` that is within 0.1% of ``N``. Memory is ``k`` counters per task
-and ``k`` times the task count for the merge, however skewed the data.
+Every task keeps a sketch of at most ``tracked`` items; sketches merge into one of the same size.
+An estimate is never below the true count of its item and exceeds it by at most ``3.5 / tracked`` of
+all items (0.035% at the default size). Items rarer than that may be missing from the result.
 """
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-SUMMARY_SCHEMA = "item string, count long, kind string"
-
-
-def _prune(counts: pd.Series, k: int):
-    """Prune exact counts to at most ``k`` counters; return (counters, decrement)."""
-    if len(counts) <= k:
-        return counts, 0
-    cut = int(counts.nlargest(k + 1).iloc[-1])
-    kept = counts - cut
-    return kept[kept > 0], cut
-
-
-def partition_summaries(items: DataFrame, col: str, k: int) -> DataFrame:
-    """One Misra-Gries summary per partition, as ``item, count, kind`` rows.
-
-    ``kind`` is ``c`` for a counter, ``d`` for the partition's decrement and
-    ``n`` for its item count.
-    """
-
-    def summarize(frames):
-        counts = None
-        for frame in frames:
-            vc = frame[col].value_counts(dropna=True)
-            counts = vc if counts is None else counts.add(vc, fill_value=0)
-        if counts is None:
-            return
-        counts = counts.astype("int64")
-        total = int(counts.sum())
-        kept, cut = _prune(counts, k)
-        out = pd.DataFrame({"item": kept.index.astype(str), "count": kept.values.astype("int64"), "kind": "c"})
-        extra = pd.DataFrame({"item": ["", ""], "count": [cut, total], "kind": ["d", "n"]})
-        yield pd.concat([out, extra], ignore_index=True)
-
-    return items.select(col).mapInPandas(summarize, SUMMARY_SCHEMA)
-
-
-def merged_estimates(summaries: DataFrame, k: int) -> DataFrame:
-    """Merge partition summaries into estimates ``item, estimate`` with their bound.
-
-    Returns a DataFrame with ``item, estimate, bound, n_items``: ``estimate``
-    = counter + D and ``bound`` = D, the most any estimate exceeds the truth.
-    """
-    counters = summaries.where(F.col("kind") == F.lit("c")).groupBy("item").agg(F.sum("count").alias("count"))
-    totals = summaries.where(F.col("kind") != F.lit("c")).groupBy().pivot("kind", ["d", "n"]).agg(F.sum("count"))
-    # The (k+1)-th largest merged counter; at most k + 1 rows reach the driver.
-    head = counters.orderBy(F.col("count").desc()).limit(k + 1).collect()
-    cut = head[k]["count"] if len(head) > k else 0
-    row = totals.collect()[0]
-    decrement = (row["d"] or 0) + cut
-    n_items = row["n"] or 0
-    pruned = counters.withColumn("count", F.col("count") - F.lit(cut)).where(F.col("count") > 0)
-    return pruned.select(
-        "item",
-        (F.col("count") + F.lit(decrement)).alias("estimate"),
-        F.lit(decrement).cast("long").alias("bound"),
-        F.lit(n_items).cast("long").alias("n_items"),
-    )
-
 
-def frequent_items(items: DataFrame, col: str, k: int = 1000) -> DataFrame:
-    """Estimated counts of the frequent values of ``col`` (see the module notes)."""
-    return merged_estimates(partition_summaries(items, col, k), k)
+def frequent_items(items: DataFrame, col: str, k: int = 1000, tracked: int = 10_000) -> DataFrame:
+    """``item, estimate`` of the ``k`` most frequent values of ``col``; nulls are left out."""
+    known = items.where(F.col(col).isNotNull()).select(F.col(col).alias("item"))
+    top = known.agg(F.expr(f"approx_top_k(item, {int(k)}, {int(tracked)})").alias("top"))
+    return top.select(F.inline("top")).select("item", F.col("count").alias("estimate"))

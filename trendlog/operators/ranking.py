@@ -39,26 +39,17 @@ def _by_range(df: DataFrame, order: list[Column], partitions: int | None) -> Dat
     return df.repartitionByRange(partitions, *order)
 
 
-def top_k_per_group(
-    df: DataFrame, group: list[str], order: list[Column], k: int, rank_col: str = "rank", salts: int = 16
-) -> DataFrame:
+def top_k_per_group(df: DataFrame, group: list[str], order: list[Column], k: int, rank_col: str = "rank") -> DataFrame:
     """The first ``k`` rows of each group in ``order``, ranked 1..k.
 
-    Two rounds: each group is first cut to its top ``k`` within ``salts``
-    hash slices of its rows, then the at most ``k * salts`` survivors are
-    ranked. The overall top ``k`` is always among the slices' top ``k``, so
-    the result is exact, and a group holding a third of the table is spread
-    over ``salts`` tasks instead of one.
+    Spark cuts every task's rows to the first ``k`` of each group before it
+    shuffles them (``WindowGroupLimit``), so a large group costs one task at
+    most ``k`` rows from each of the others.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
-    salt = F.abs(F.xxhash64(*[c for c in df.columns if c not in group])) % F.lit(salts)
-    sliced = df.withColumn("_salt", salt)
-    first = sliced.withColumn(
-        "_r", F.row_number().over(Window.partitionBy(*group, "_salt").orderBy(*order))
-    ).where(F.col("_r") <= F.lit(k))
-    ranked = first.withColumn(rank_col, F.row_number().over(Window.partitionBy(*group).orderBy(*order)).cast("int"))
-    return ranked.where(F.col(rank_col) <= F.lit(k)).drop("_salt", "_r")
+    ranked = df.withColumn(rank_col, F.row_number().over(Window.partitionBy(*group).orderBy(*order)).cast("int"))
+    return ranked.where(F.col(rank_col) <= F.lit(k))
 
 
 def row_numbers(

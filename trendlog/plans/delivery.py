@@ -62,13 +62,18 @@ def _store_bodies(bodies: DataFrame, path: str) -> DataFrame:
     return bodies.sparkSession.read.parquet(path)
 
 
+def post_in_batches(with_json: DataFrame, root: str, transport=http.accept_all,
+                    url: str = LOG_SERVER_URL, api_key: str | None = None) -> DataFrame:
+    """Post events (``event_id, ts, json``) in batches of at most 1,000; return the stored receipts."""
+    bodies = _store_bodies(ops.batch_bodies(ops.assign_batches(with_json)), f"{root}/bodies")
+    return http.deliver_and_record(bodies, url, f"{root}/receipts", transport, api_key)
+
+
 def deliver_log_batches(spark: SparkSession, data_dir: str, transport=http.accept_all,
                         url: str = LOG_SERVER_URL, api_key: str | None = None) -> DataFrame:
     """Post every batch of all events once and return the delivery receipts."""
-    root = new_work_dir(spark, "deliveries")
-    with_json = export.to_json_events(_events(spark, data_dir))
-    bodies = _store_bodies(ops.batch_bodies(ops.assign_batches(with_json)), f"{root}/bodies")
-    receipts = http.deliver_and_record(bodies, url, f"{root}/receipts", transport, api_key)
+    with_json = export.to_json_events(_events(spark, data_dir)).select("event_id", "ts", "json")
+    receipts = post_in_batches(with_json, new_work_dir(spark, "deliveries"), transport, url, api_key)
     return receipts.select("bucket_start", "batch_no", "n_events", "body_bytes")
 
 

@@ -94,19 +94,17 @@ def limit_property_depth(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_log_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate raw events, store valid ones and quarantine the rest.
 
-    Valid rows go to an event table and invalid ones, with their reason, to a
-    quarantine table, both under a new folder of the work root. The returned
-    verdicts are read back from what was written.
+    One pass over the events writes both tables under a new folder of the
+    work root: valid rows to ``table=events``, invalid ones with their reason
+    to ``table=quarantine``. The returned verdicts are read back from there.
     """
     checked = ops.validate_events(_events(spark, data_dir))
     root = new_work_dir(spark, "ingest")
-    checked.where(F.col("valid")).select(*EVENT_COLUMNS).write.parquet(f"{root}/events")
-    checked.where(~F.col("valid")).select(*EVENT_COLUMNS, "reason").write.parquet(f"{root}/quarantine")
-    stored = spark.read.parquet(f"{root}/events").select(
-        "event_id", F.lit(True).alias("valid"), F.lit(None).cast("string").alias("reason")
-    )
-    held = spark.read.parquet(f"{root}/quarantine").select("event_id", F.lit(False).alias("valid"), "reason")
-    return stored.unionByName(held)
+    table = F.when(F.col("valid"), F.lit("events")).otherwise(F.lit("quarantine")).alias("table")
+    checked.select(*EVENT_COLUMNS, "reason", table).write.partitionBy("table").parquet(root)
+    schema = "event_id long, reason string, table string"
+    stored = spark.read.schema(schema).parquet(root)
+    return stored.select("event_id", (F.col("table") == F.lit("events")).alias("valid"), "reason")
 
 
 _LEVEL_ORDINAL_SQL = """CASE level WHEN 'Verbose' THEN 0 WHEN 'Debug' THEN 1 WHEN 'Information' THEN 2

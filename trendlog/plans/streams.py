@@ -21,7 +21,7 @@ from trendlog.operators.ranking import top_k
 from trendlog.session import new_work_dir
 from trendlog.sinks import http
 from trendlog.sinks.log_files import archive_listing
-from trendlog.sources.tables import read_table, stream_table, table_path
+from trendlog.sources.tables import read_table, require_columns, stream_table, table_path
 from trendlog.streaming import logs, trending, upsert, windows
 from trendlog.streaming.runner import batch_folder, observed, run_to_end, start
 from trendlog.plans import text
@@ -30,6 +30,7 @@ ROUTES = [("archive", "Information"), ("server", "Warning"), ("alerts", "Error")
 
 
 def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    require_columns(spark, table_path(data_dir, "feed_posts"), trending.POST_COLUMNS)
     return stream_table(spark, data_dir, "feed_posts").select(*trending.POST_COLUMNS)
 
 
@@ -121,7 +122,7 @@ def approx_trending_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top 10 hashtags from a bounded-memory summary, estimates within 0.1% of all tags."""
     posts = read_table(spark, data_dir, "feed_posts").select("text")
     tags = extract_hashtags(posts).select("hashtag")
-    estimates = frequent_items(tags, "hashtag", k=1000).select(
+    estimates = frequent_items(tags, "hashtag").select(
         F.col("item").alias("hashtag"), F.col("estimate").alias("count")
     )
     return top_k(estimates.where(F.col("count") > F.lit(10)), by_count("hashtag"), 10)

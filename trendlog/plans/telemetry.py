@@ -3,8 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from trendlog.operators import telemetry as ops
+from trendlog.operators.export import to_json_events
+from trendlog.plans.delivery import post_in_batches
+from trendlog.session import new_work_dir
+from trendlog.sinks import http
 from trendlog.sources.tables import read_table
 
 
@@ -37,9 +42,17 @@ def task_duration_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.duration_quantiles(ops.task_spans(_keys(spark, data_dir)))
 
 
-def reducer_telemetry_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The two report events of every task attempt, ready to ship."""
-    events = ops.reducer_report_events(_keys(spark, data_dir))
+def reducer_telemetry_report(spark: SparkSession, data_dir: str, transport=http.accept_all) -> DataFrame:
+    """The two report events of every task attempt, shipped to the log server in batches.
+
+    The events are stored before they are sent, so what is returned is what was shipped.
+    """
+    root = new_work_dir(spark, "reducer-report")
+    ops.reducer_report_events(_keys(spark, data_dir)).write.parquet(f"{root}/events")
+    events = spark.read.parquet(f"{root}/events")
+    event_id = F.to_json(F.array(*(F.col(c).cast("string") for c in [*ops.ATTEMPT, "message_template"])))
+    sent = to_json_events(events.withColumn("event_id", event_id).withColumn("exception", F.lit(None).cast("string")))
+    post_in_batches(sent.select("event_id", "ts", "json"), root, transport)
     return events.select("node", "task_id", "attempt", "ts", "level", "message_template", "message")
 
 

@@ -143,6 +143,17 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def require_columns(spark: SparkSession, path: str, columns: list[str]) -> None:
+    """Raise ``ValueError`` when the Parquet data at ``path`` lacks one of ``columns``.
+
+    A declared schema alone reads a missing column as nulls. Spark looks at one file's footer, so
+    files of a later, different layout are not noticed.
+    """
+    missing = sorted(set(columns) - set(spark.read.parquet(path).columns))
+    if missing:
+        raise ValueError(f"{path} has no column {', '.join(missing)}")
+
+
 def is_directory(spark: SparkSession, path: str) -> bool:
     """True when ``path`` names a folder on its file system."""
     jvm = spark.sparkContext._jvm
