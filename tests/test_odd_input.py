@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from trendlog.operators import delivery, events, heavy_hitters, ranking
+from trendlog.operators.templates import render_messages
 from trendlog.plans import streams, telemetry
 from trendlog.sinks import http
 
@@ -126,3 +127,23 @@ def test_feed_without_its_text_column_is_refused(spark, small_dir, tmp_path):
     spark.read.parquet(f"{small_dir}/feed_posts.parquet").drop("text").write.parquet(str(tmp_path / "feed_posts.parquet"))
     with pytest.raises(ValueError, match="no column text"):
         streams.read_post_stream(spark, str(tmp_path))
+
+
+@pytest.mark.parametrize("hole, value, text", [
+    ("{v}", [1, [2, "a"]], '[1, [2, "a"]]'),
+    ("{v:l}", [1, [2, "a"]], "[1, [2, a]]"),
+    ("{v}", {"_typeTag": "User", "id": 7, "tags": ["x", None]}, 'User { id: 7, tags: ["x", null] }'),
+    ("{v}", {"k": {"_typeTag": "P", "on": True}}, '[("k": P { on: true })]'),
+    ("{v:l}", {"k": {"m": ["q"]}}, '[("k": [("m": ["q"])])]'),
+    ("{v,12}", [[1.5]], "     [[1.5]]"),
+    ("{v}", [1, "a"], '[1, "a"]'),
+])
+def test_nested_values_in_messages(spark, hole, value, text):
+    df = spark.createDataFrame([(f"is {hole}.", json.dumps({"v": value, "w": 1}))], "message_template string, properties_json string")
+    assert render_messages(df).first()["message"] == f"is {text}."
+
+
+def test_very_deep_values_do_not_stop_rendering(spark):
+    deep = json.dumps({"v": 1})[:-2] + "[" * 600 + "]" * 600 + "}"
+    df = spark.createDataFrame([("{v}", deep)], "message_template string, properties_json string")
+    assert render_messages(df).first()["message"]

@@ -129,7 +129,7 @@ def json_string(text: Column | str) -> Column:
     return F.concat(F.lit('"'), F.when(needs_escape, c).otherwise(raw), F.lit('"'))
 
 
-class _Number(str):
+class WrittenNumber(str):
     """A JSON number kept as the text it was written with."""
 
 
@@ -150,7 +150,7 @@ def _dump(value, out: list) -> None:
                 out.append(",")
             _dump(item, out)
         out.append("]")
-    elif isinstance(value, _Number):
+    elif isinstance(value, WrittenNumber):
         out.append(str.__str__(value))
     elif isinstance(value, str):
         out.append(json.dumps(value, ensure_ascii=False))
@@ -167,7 +167,7 @@ def canonical_json_text(text: str | None) -> str | None:
     if text is None:
         return None
     try:
-        value = json.loads(text, parse_int=_Number, parse_float=_Number, parse_constant=_Number)
+        value = json.loads(text, parse_int=WrittenNumber, parse_float=WrittenNumber, parse_constant=WrittenNumber)
     except ValueError:
         return text
     out: list = []
@@ -199,7 +199,7 @@ def limit_json_depth_text(text: str | None, max_depth: int) -> str | None:
     """
     if text is None:
         return None
-    value = json.loads(text, parse_int=_Number, parse_float=_Number, parse_constant=_Number)
+    value = json.loads(text, parse_int=WrittenNumber, parse_float=WrittenNumber, parse_constant=WrittenNumber)
     if isinstance(value, dict):
         value = {k: _cap(v, 1, max_depth) for k, v in value.items()}
     out: list = []

@@ -13,9 +13,15 @@ unique.
 
 from __future__ import annotations
 
+import json
+
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.functions import pandas_udf
 
+from trendlog.functions.json import WrittenNumber, props_json
 
 # Token and hole patterns of the template grammar (Java regex syntax).
 TOKEN_PATTERN = r"\{[\p{L}\p{Nd}_@$,.!?:; -]*\}|\}\}|[^{}]+|[{}]"
@@ -138,8 +144,9 @@ def render_value(v: Column, fmt: Column, j: Column | None = None) -> Column:
     bare under format ``l``; numbers and booleans print plainly (the format
     is ignored). Sequences print as ``[a, b]`` and objects with a
     ``_typeTag`` as ``Tag { k: v }``, other objects as ``[("k": v)]``, one
-    level deep; deeper values print as compact JSON. ``j``, the value's
-    compact JSON, may be passed in when already computed.
+    level deep; deeper values print as compact JSON here and in full through
+    ``nested_texts``. ``j``, the value's compact JSON, may be passed in when
+    already computed.
     """
     j = F.to_json(v) if j is None else j
     first = F.substring(j, 1, 1)
@@ -175,6 +182,50 @@ def render_value(v: Column, fmt: Column, j: Column | None = None) -> Column:
     )
 
 
+def value_text(value, bare: bool) -> str:
+    """Message text of a parsed JSON value at every depth; ``bare`` strings have no quotes."""
+    if isinstance(value, dict):
+        tag = value.get("_typeTag")
+        if isinstance(tag, str):
+            fields = ", ".join([f"{k}: {value_text(v, bare)}" for k, v in value.items() if k != "_typeTag"])
+            return f"{tag} {{ {fields} }}"
+        return "[" + ", ".join([f"({value_text(k, False)}: {value_text(v, False)})" for k, v in value.items()]) + "]"
+    if isinstance(value, list):
+        return "[" + ", ".join([value_text(v, bare) for v in value]) + "]"
+    if isinstance(value, str):
+        return value if bare or isinstance(value, WrittenNumber) else '"' + value.replace('"', '\\"') + '"'
+    return json.dumps(value)
+
+
+def _is_nested(value) -> bool:
+    inner = value.values() if isinstance(value, dict) else value if isinstance(value, list) else ()
+    return any(isinstance(v, (dict, list)) for v in inner)
+
+
+def _nested_texts(text: str) -> dict[str, list[str]]:
+    try:
+        props = json.loads(text, parse_int=WrittenNumber, parse_float=WrittenNumber)
+        return {k: [value_text(v, False), value_text(v, True)] for k, v in props.items() if _is_nested(v)}
+    except RecursionError:
+        return {}
+
+
+@pandas_udf(T.MapType(T.StringType(), T.ArrayType(T.StringType())))
+def _nested_texts_udf(texts: pd.Series) -> pd.Series:
+    return texts.map(_nested_texts, na_action="ignore")
+
+
+def nested_texts(props: Column) -> Column:
+    """Texts of the properties that hold containers within containers: name to (quoted, bare).
+
+    Only rows with at least three opening brackets can hold one; the Python
+    printer receives null for all others. Values nested hundreds of levels
+    deep are left out, so they print as JSON below their first level.
+    """
+    text = props_json(props)
+    return _nested_texts_udf(F.when(text.rlike(r"[\[{][^\[{]*[\[{][^\[{]*[\[{]"), text))
+
+
 def pad(text: Column, width: Column) -> Column:
     """Pad on the left for a positive width, on the right for a negative one; never cut."""
     n = F.char_length(text)
@@ -187,8 +238,8 @@ def pad(text: Column, width: Column) -> Column:
     )
 
 
-def render(toks: Column, props: Column) -> Column:
-    """The message of a template's tokens filled from a properties map.
+def render(toks: Column, props: Column, nested: Column) -> Column:
+    """The message of a template's tokens filled from a properties map and its ``nested_texts``.
 
     Absent properties leave the hole's raw text, unpadded. Each hole's value
     is looked up and serialised once, in an inner pass over the tokens; the
@@ -209,7 +260,9 @@ def render(toks: Column, props: Column) -> Column:
 
     def piece(x: Column) -> Column:
         t = x["t"]
-        filled = pad(render_value(x["v"], t["format"], x["j"]), t["width"])
+        in_full = F.try_element_at(nested, t["name"])
+        deep = F.when(t["format"] == F.lit("l"), F.get(in_full, F.lit(1))).otherwise(F.get(in_full, F.lit(0)))
+        filled = pad(F.coalesce(deep, render_value(x["v"], t["format"], x["j"])), t["width"])
         text = F.when(t["text"] == F.lit("}}"), F.lit("}")).otherwise(t["text"])
         return F.when(x["present"], filled).otherwise(text)
 
@@ -222,6 +275,7 @@ __all__ = [
     "tokens",
     "holes",
     "hole_names",
+    "nested_texts",
     "is_positional",
     "bind_steps",
     "render",

@@ -83,8 +83,9 @@ def render_messages(events: DataFrame, template_col: str = "message_template",
     """Add ``message``: the template with its holes filled from the properties."""
     staged = events.withColumn("_props", props_or_empty(F.col(props_col))).withColumn(
         "_toks", TM.tokens(F.col(template_col))
-    )
-    return staged.withColumn(out, TM.render(F.col("_toks"), F.col("_props"))).drop("_props", "_toks")
+    ).withColumn("_nested", TM.nested_texts(F.col("_props")))
+    message = TM.render(F.col("_toks"), F.col("_props"), F.col("_nested"))
+    return staged.withColumn(out, message).drop("_props", "_toks", "_nested")
 
 
 __all__ = ["template_catalog", "bind_events", "audit_templates", "render_messages"]
