@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from trendlog.operators.delivery import assign_batches
 from trendlog.operators.joins import broadcast_if_small, fits_broadcast
 from trendlog.plans import events, telemetry, text
 
@@ -33,6 +34,16 @@ def test_spans_aggregate_partially_before_the_shuffle(spark, sf_dir):
     assert "partial_max" in plan and "partial_min" in plan
 
 
+def test_batching_shuffles_each_event_once(spark, sf_dir):
+    stored = spark.read.parquet(f"{sf_dir}/log_events.parquet")
+    lines = _plan(assign_batches(stored)).splitlines()
+    # Everything but the one shuffle by slice is over narrow counts, and nothing is range-partitioned.
+    wide = [i for i, line in enumerate(lines) if "FileScan" in line and "properties_json" in line]
+    assert len(wide) == 1
+    assert sum("Exchange hashpartitioning(_time" in line for line in lines) <= 2
+    assert not any(kind in line for line in lines for kind in ("rangepartitioning", "RoundRobin", "ExistingRDD"))
+
+
 def test_broadcast_needs_both_row_and_byte_bounds(spark):
     small = spark.createDataFrame([(i, "x" * 10) for i in range(100)], "id long, name string")
     assert fits_broadcast(small, limit=100, byte_limit=10_000)

@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import datetime
+import json
 import os
 import tempfile
 
+from trendlog.plans import streams
+from trendlog.sinks import http
 from trendlog.sinks import routes as route_sinks
-from trendlog.sources.tables import FEED_POSTS
+from trendlog.sources.tables import FEED_POSTS, LOG_EVENTS
 from trendlog.streaming import logs, trending, windows
-from trendlog.streaming.runner import observed, run_to_end
+from trendlog.streaming.runner import observed, run_to_end, start
 
 
 class Recorder:
@@ -127,9 +130,17 @@ def test_live_level_follows_changes(spark):
         [(1, t0, "Information"), (2, t0, "Error"), (3, t0 - datetime.timedelta(days=1), "Information")],
         "event_id long, ts timestamp, level string",
     )
-    logs.LiveLevelFilter(changes, f"{root}/out")(events_df, 0)
+    running = logs.LiveLevelFilter(changes, f"{root}/out")
+    running(events_df, 0)
     kept = sorted(r.event_id for r in spark.read.parquet(f"{root}/out").collect())
     assert kept == [2, 3]
+    # Between two micro-batches the level is lowered; the running filter must see it.
+    t1 = t0 + datetime.timedelta(hours=1)
+    spark.createDataFrame([(t1, "Debug", None)], "changed_at timestamp, min_level string, changed_by string") \
+        .write.mode("append").parquet(changes)
+    later = spark.createDataFrame([(4, t1, "Debug"), (5, t0, "Information"), (6, t1, "Verbose")], events_df.schema)
+    running(later, 1)
+    assert sorted(r.event_id for r in spark.read.parquet(f"{root}/out").collect()) == [2, 3, 4]
 
 
 def test_incremental_leaderboard_equals_batch_answer(spark):
@@ -158,3 +169,65 @@ def test_incremental_leaderboard_equals_batch_answer(spark):
     want = [(r.hashtag, r["count"]) for r in
             text_ops.leaderboard(text_ops.hashtag_counts(table)).orderBy("rank").collect()]
     assert got == want and len(snapshots) == 6
+
+
+def test_running_totals_continue_after_a_stop_between_files(spark):
+    data = tempfile.mkdtemp(prefix="feed-")
+    root = tempfile.mkdtemp(prefix="totals-")
+    _write_posts(spark, f"{data}/feed_posts.parquet", 1, ["#a #b", "#a"])
+    first = streams.running_totals(spark, data, root, runs=1).collect()
+    assert {r.hashtag: r["count"] for r in first} == {"#a": 2, "#b": 1}
+    _write_posts(spark, f"{data}/feed_posts.parquet", 2, ["#a #c"])
+    second = streams.running_totals(spark, data, root, runs=2).collect()
+    assert {r.hashtag: r["count"] for r in second} == {"#a": 3, "#b": 1, "#c": 1}
+
+
+def _write_events(spark, folder, ids):
+    t0 = datetime.datetime(2024, 3, 1)
+    made = {"event_id": None, "ts": t0, "level": "Error", "message_template": "made up", "properties_json": "{}"}
+    rows = [tuple({**made, "event_id": i}.get(name) for name in LOG_EVENTS.names) for i in ids]
+    spark.createDataFrame(rows, LOG_EVENTS).coalesce(1).write.mode("append").parquet(folder)
+
+
+def test_copies_in_later_batches_are_dropped(spark):
+    root = tempfile.mkdtemp(prefix="dedupe-")
+    _write_events(spark, f"{root}/in", [1, 2, 2])
+    _write_events(spark, f"{root}/in", [2, 3])
+    unique = logs.dedupe_stream(logs.read_event_stream(spark, f"{root}/in", max_files_per_trigger=1))
+    query = run_to_end(start(unique.writeStream.format("parquet").option("path", f"{root}/out"), f"{root}/cp", available_now=True))
+    assert sum(p["numInputRows"] > 0 for p in query.recentProgress) == 2
+    assert sorted(r.event_id for r in spark.read.parquet(f"{root}/out").collect()) == [1, 2, 3]
+
+
+def test_refused_log_batch_is_sent_again_unchanged(spark):
+    root = tempfile.mkdtemp(prefix="ship-")
+    sent = tempfile.mkdtemp(prefix="posts-")
+    _write_events(spark, f"{root}/in", range(1500))
+
+    def server(status):
+        def reply(url, body, headers):
+            handle, _ = tempfile.mkstemp(dir=sent, prefix=f"{status}-")
+            with os.fdopen(handle, "w", encoding="utf-8") as out:
+                json.dump([headers, body.decode("utf-8")], out)
+            return status
+        return reply
+
+    def ship(status):
+        handler = logs.LogServerBatches(f"{root}/out", "http://log.example", server(status), api_key="made-up key")
+        events = logs.read_event_stream(spark, f"{root}/in")
+        run_to_end(start(events.writeStream.foreachBatch(handler), f"{root}/cp", available_now=True))
+
+    try:
+        ship(503)
+    except Exception as err:
+        assert "503" in str(err)
+    else:
+        raise AssertionError("a refused batch must fail the micro-batch")
+    ship(202)
+    posts = {202: {}, 503: {}}
+    for name in os.listdir(sent):
+        headers, body = json.load(open(os.path.join(sent, name), encoding="utf-8"))
+        assert headers[http.API_KEY_HEADER] == "made-up key"
+        posts[int(name[:3])][headers[http.BATCH_KEY_HEADER]] = body
+    assert sorted(len(json.loads(b)["Events"]) for b in posts[202].values()) == [500, 1000]
+    assert posts[503] and posts[503].items() <= posts[202].items()

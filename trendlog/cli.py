@@ -18,10 +18,11 @@ from __future__ import annotations
 
 import argparse
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from trendlog.operators import export, telemetry, text
+from trendlog.session import new_work_dir
 from trendlog.sinks import http
 from trendlog.sinks.text_files import print_on_executors, write_counts_tsv
 from trendlog.sources.text_files import read_text_lines
@@ -29,29 +30,18 @@ from trendlog.streaming import logs, trending
 from trendlog.streaming.runner import run_to_end, start
 
 
-def reduce_task_keys(spark: SparkSession, output: str) -> DataFrame:
-    """Telemetry of the word-count output: one row per key each reduce task wrote.
-
-    Each output file is one reduce task; the file's commit time stands for
-    the time its keys were finished.
-    """
-    written = spark.read.text(output).select(
-        F.split(F.col("value"), "\t").getItem(0).alias("key"),
-        F.col("_metadata.file_name").alias("_file"),
-        F.col("_metadata.file_modification_time").alias("ts"),
-    )
-    task = F.regexp_extract(F.col("_file"), r"part-([0-9]+)", 1).cast("long")
-    return written.select(F.lit(spark.sparkContext.applicationId).alias("node"), task.alias("task_id"),
-                          F.lit(0).alias("attempt"), "key", "ts")
-
-
 def wordcount(spark: SparkSession, source: str, output: str, report: str | None) -> None:
     counts = text.word_count(read_text_lines(spark, source), "text", "delimiters")
-    write_counts_tsv(counts, output)
-    if report:
-        events = telemetry.reducer_report_events(reduce_task_keys(spark, output))
-        lines = export.to_json_events(events.withColumn("exception", F.lit(None).cast("string")), out="line")
-        lines.select("line").write.mode("errorifexists").text(report)
+    if not report:
+        write_counts_tsv(counts, output)
+        return
+    reduced = new_work_dir(spark, "reduced-keys")
+    telemetry.time_reduce_tasks(counts).write.parquet(reduced)
+    keys = spark.read.parquet(reduced)
+    write_counts_tsv(keys.where(F.col("key").isNotNull()), output, "key")
+    events = telemetry.reducer_report_events(keys)
+    lines = export.to_json_events(events.withColumn("exception", F.lit(None).cast("string")), out="line")
+    lines.select("line").write.mode("errorifexists").text(report)
 
 
 def shell_wordcount(spark: SparkSession, source: str) -> None:

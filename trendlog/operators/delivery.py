@@ -3,23 +3,25 @@
 Events are packed by event time: each falls in the fixed period (2 seconds
 by default) of its timestamp, aligned to the Unix epoch; within a period
 they are ordered by time, then id, and cut into batches of at most 1,000.
-Numbering rows within a period uses the distributed row numbers of
-``ranking.row_numbers``, so an error storm that crowds one period does not
-land in one task. A batch holds at most 1,000 rows, so building its body is
-a bounded aggregation.
+Each period is numbered in slices of time and id, so an error storm that
+crowds one period, or even one instant, spreads over many tasks. Only the
+slices' counts are needed to number across them, so the events themselves are
+shuffled once. A batch holds at most 1,000 rows, so building its body is a
+bounded aggregation.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trendlog.operators.export import to_json_events
-from trendlog.operators.ranking import row_numbers
 
 DEFAULT_BODY_LIMIT = 8192
 DEFAULT_BATCH_SIZE = 1000
 DEFAULT_PERIOD_SECONDS = 2
+# A period is cut into this many slices of time, and the range of all ids into this many slices.
+SLICES = 1000
 
 
 def with_json_size(events: DataFrame, json_col: str = "json") -> DataFrame:
@@ -48,8 +50,21 @@ def assign_batches(events: DataFrame, size: int = DEFAULT_BATCH_SIZE,
     """Add ``bucket_start``, ``row_no`` (1-based within the bucket) and ``batch_no``."""
     if size < 1:
         raise ValueError("batch size must be at least 1")
-    bucketed = events.withColumn("bucket_start", bucket_start("ts", period_seconds))
-    numbered = row_numbers(bucketed, ["bucket_start"], [F.col("ts"), F.col("event_id")], "row_no")
+    low, high = events.agg(F.min("event_id"), F.max("event_id")).first()
+    by_id = F.lit(0) if low is None else F.coalesce(
+        F.width_bucket(F.col("event_id").cast("double"), F.lit(float(low)), F.lit(float(high) + 1), F.lit(SLICES)), F.lit(0)
+    )
+    by_time = F.floor(F.unix_micros("ts") / F.lit(period_seconds * 1_000_000 // SLICES))
+    sliced = events.select(
+        "*", bucket_start("ts", period_seconds).alias("bucket_start"),
+        F.coalesce(by_time, F.lit(-(2**63))).alias("_time"), by_id.cast("long").alias("_id"),
+    )
+    before = Window.partitionBy("bucket_start").orderBy("_time", "_id").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sliced.groupBy("bucket_start", "_time", "_id").agg(F.count(F.lit(1)).alias("_n")).select(
+        "_time", "_id", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset")
+    )
+    within = F.row_number().over(Window.partitionBy("_time", "_id").orderBy("ts", "event_id"))
+    numbered = sliced.join(offsets, ["_time", "_id"]).withColumn("row_no", within + F.col("_offset")).drop("_time", "_id", "_offset")
     return numbered.withColumn("batch_no", F.floor((F.col("row_no") - 1) / F.lit(size)).cast("int"))
 
 

@@ -9,6 +9,12 @@ attempt.
 
 from __future__ import annotations
 
+import socket
+from collections.abc import Iterator
+from datetime import datetime, timezone
+
+import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -88,6 +94,37 @@ def duration_quantiles(spans: DataFrame, quantiles=(0.5, 0.95), accuracy: int =
     )
 
 
+def time_reduce_tasks(counts: DataFrame) -> DataFrame:
+    """``word, count`` rows as keys of the tasks that reduce them, with the time each key was ready.
+
+    Every task with keys adds one row without a key for the time it began, so
+    its span covers all of its work. Times are read from the clock while the
+    task runs: store the result before using it twice.
+    """
+
+    def stamp(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        task, began = TaskContext.get(), datetime.now(timezone.utc)
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            word, count = batch.column("word"), batch.column("count")
+            times = [datetime.now(timezone.utc)] * len(word)
+            if began:
+                word = pa.concat_arrays([pa.nulls(1, word.type), word])
+                count = pa.concat_arrays([pa.nulls(1, count.type), count])
+                times, began = [began, *times], None
+            n = len(word)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([socket.gethostname()] * n), pa.array([task.partitionId()] * n, pa.int64()),
+                 pa.array([task.attemptNumber()] * n, pa.int32()), word, count, pa.array(times, pa.timestamp("us", "UTC"))],
+                [*ATTEMPT, "key", "count", "ts"],
+            )
+
+    return counts.select("word", "count").mapInArrow(
+        stamp, "node string, task_id long, attempt int, key string, count long, ts timestamp"
+    )
+
+
 SPAN_TEMPLATE = "Reduced : {duration} in milliseconds"
 KEYS_TEMPLATE = "Reduced : {keys}"
 

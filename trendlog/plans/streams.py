@@ -90,7 +90,8 @@ def current_totals(spark: SparkSession, root: str, key: str = "hashtag") -> Data
     return spark.read.parquet(root).groupBy(key).agg(F.max("count").alias("count"))
 
 
-def _running_counts(spark: SparkSession, data_dir: str, root: str, runs: int) -> DataFrame:
+def running_totals(spark: SparkSession, data_dir: str, root: str, runs: int) -> DataFrame:
+    """Totals of every hashtag after ``runs`` runs of the stream that keeps its state under ``root``."""
     for _ in range(runs):
         totals = trending.hashtag_totals(_feed(spark, data_dir))
         writer = totals.writeStream.outputMode("update").foreachBatch(_ChangedTotals(f"{root}/totals"))
@@ -100,12 +101,12 @@ def _running_counts(spark: SparkSession, data_dir: str, root: str, runs: int) ->
 
 def running_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running totals of every hashtag since the start of the stream."""
-    return _running_counts(spark, data_dir, new_work_dir(spark, "running-counts"), 1)
+    return running_totals(spark, data_dir, new_work_dir(spark, "running-counts"), 1)
 
 
 def run_checkpointed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running totals, stopped and restarted from the same checkpoint."""
-    return _running_counts(spark, data_dir, new_work_dir(spark, "checkpointed"), 3)
+    return running_totals(spark, data_dir, new_work_dir(spark, "checkpointed"), 3)
 
 
 def hashtag_totals_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
