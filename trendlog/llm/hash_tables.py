@@ -28,7 +28,7 @@ Columns = dict[str, np.ndarray]
 Merge = Callable[[Columns], Columns]
 
 # Bytes of text behind one range of hashes, and rows merged in a task before they are sent.
-RANGE_BYTES = 48_000_000
+RANGE_BYTES = 24_000_000
 BLOCK_ROWS = 1_000_000
 
 
