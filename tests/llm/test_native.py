@@ -25,15 +25,26 @@ def test_shards_are_even_and_slots_have_no_gaps(odd_documents, shards):
     assert all(sorted(s) == list(range(len(s))) for s in slots.values())
 
 
-def test_equal_texts_stay_together(spark):
-    """Made-up texts: one in a third of the rows, forty in five rows each, the rest alone."""
-    texts = ["hot"] * 300 + [f"copied {i % 40}" for i in range(200)] + [f"single {i}" for i in range(400)]
+@pytest.mark.parametrize("few", [0, 2_000])
+def test_equal_texts_stay_together(spark, few):
+    """Made-up texts: one in a third of the rows, many in five rows each, the rest alone."""
+    texts = ["hot"] * 1000 + [f"copied {i % 300}" for i in range(1500)] + [f"single {i}" for i in range(500)]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     groups = defaultdict(set)
-    for r in sharding.shard_documents(docs, 9).collect():
+    for r in sharding.shard_documents(docs, 9, few).collect():
         groups[texts[r["doc_id"]]].add(r["shard"])
-    assert len(groups["hot"]) <= 5
-    assert sum(len(groups[f"copied {i}"]) == 1 for i in range(40)) >= 32
+    assert len(groups["hot"]) == 3
+    assert all(len(groups[f"copied {i}"]) == 1 for i in range(300))
+
+
+def test_groups_are_cut_only_where_no_shard_has_room():
+    room = [10, 10, 10]
+    parts, left = sharding.fit_groups([(1, 14, 0), (2, 6, 0), (3, 7, 1), (4, 3, 1)], room, 10)
+    assert not left and room == [0, 0, 0]
+    assert sorted(map(len, parts.values())) == [1, 1, 1, 2]
+    room = [3, 3]
+    assert sharding.fit_groups([(5, 4, 0), (6, 2, 0)], room, 10) == ({6: [(0, 2)]}, [(5, 4, 0)])
+    assert sharding.fit_groups([(5, 4, 0)], room, 10, cut=True) == ({5: [(1, 3), (0, 1)]}, [])
 
 
 def changed(spark, texts, key="k"):

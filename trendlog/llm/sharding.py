@@ -1,12 +1,11 @@
 """Deal documents into shards of equal row counts, keeping linked documents together.
 
 Documents with equal text are linked. Linked documents start in shards given by a hash and then move
-by balanced label propagation: each round counts every group's documents per shard and moves the
-others of the group towards the shard that holds most of them. A shard takes in only as many as its
-quota leaves room for; where more want in, whole groups are let in by a hash until it is full. A
-group larger than a shard settles in as many shards as it fills, and one that found its shards full
-in two rounds gathers in one more. Links between shards are cut edges,
-and every move leaves fewer of them.
+by balanced label propagation: a group gathers in the shard that holds most of it, as long as the
+shard has room for the whole group. A group that finds its shard full moves as a whole to another one
+with room, until every group that fits somewhere is in one shard. Large groups go first, and the last
+few are fitted in one by one. A group larger than a shard fills as few shards as can hold it.
+Only groups too large for the room left in any shard are cut, and into as few parts as possible.
 
 Documents without links cut nothing wherever they go, so they fill up what the others leave free.
 This makes counts exactly even: at most one row apart. Null and empty texts count as equal. Rows are
@@ -15,12 +14,19 @@ told apart by id; repeated rows each get a place of their own.
 
 from __future__ import annotations
 
+import json
+from itertools import accumulate
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from trendlog.llm.storage import Rounds, stored
+from trendlog.llm.storage import stored
+
+# As soon as no more groups than this are left without a shard, they are fitted in one by one.
+FEW_GROUPS = 2_000
 
-ROUNDS = 6
+# Groups are let into a shard by ranges of their hash.
+RANGES = 1024
 
 # Rows numbered in one task, and groups above this size are spread by row when numbered.
 SLICE_ROWS = 50_000
@@ -48,38 +54,68 @@ def _lookup(values: list, index: Column) -> Column:
     return F.get(F.array(*(F.lit(v) for v in values)), index)
 
 
-def propagate(linked: DataFrame, capacity: list[int], rounds: int = ROUNDS) -> DataFrame:
-    """``linked`` (link, n, doc_id, shard and others) after moving documents towards their group."""
-    tables, shards = Rounds("labels"), len(capacity)
-    share, free = max(1, min(capacity)), [True] * shards
-    for turn in range(rounds):
-        ranked = F.array_sort(F.collect_list(F.struct((-F.col("count")).alias("c"), F.xxhash64("link", "shard").alias("tie"), "shard")))
-        homes = (
-            linked.groupBy("link", "n", "shard").count().groupBy("link", "n").agg(ranked.alias("ranked"))
-            .select("link", F.slice("ranked.shard", F.lit(1), (F.ceil(F.col("n") / share) + turn // 2).cast("int")).alias("homes"))
-        )
-        is_free = list(free)
-        moves = linked.join(homes, "link").withColumn("away", ~F.array_contains("homes", F.col("shard")))
-        moves = moves.withColumn("homes", F.filter("homes", lambda home: _lookup(is_free, home)))
-        target = F.get("homes", F.pmod(F.xxhash64("doc_id", F.lit(turn)), F.greatest(F.size("homes"), F.lit(1))).cast("int"))
-        moves = moves.withColumn("target", F.coalesce(F.when(F.col("away"), target), "shard"))
-        moves = tables.store(moves.drop("homes"))
-        flows = moves.groupBy("shard", "target", "away").count().collect()
-        held, wanted = [0] * shards, [0] * shards
-        for r in flows:
-            held[r["shard"]] += r["count"]
-            wanted[r["target"]] += r["count"] * (r["shard"] != r["target"])
-        if not any(r["away"] for r in flows):
-            return moves.drop("target", "away")
-        room = [max(0.0, (c - h) / w) if w else 0.0 for c, h, w in zip(capacity, held, wanted)]
-        free = [h + w < c for c, h, w in zip(capacity, held, wanted)]
-        unit = F.when(F.col("n") <= share // 10, F.col("link")).otherwise(F.xxhash64("doc_id"))
-        moved = _chance(unit, F.lit(turn)) < _lookup(room, F.col("target"))
-        linked = moves.withColumn("shard", F.when(moved, F.col("target")).otherwise(F.col("shard"))).drop("target", "away")
-    return linked
-
-
-def shard_documents(docs: DataFrame, shards: int, rounds: int = ROUNDS) -> DataFrame:
+def fit_groups(groups: list, room: list[int], largest: int, cut: bool = False) -> tuple[dict, list]:
+    """Place groups (link, n, home), the largest first, and lower ``room`` by what they take.
+
+    Returns the (shard, rows) parts of each placed group, and the groups that fit in no shard now.
+    Those are placed in parts if ``cut``, as are groups above ``largest``, which no shard can hold.
+    """
+    parts, left = {}, []
+    for link, n, home in sorted(groups, key=lambda g: (-g[1], g[0])):
+        if max(room) < n <= largest and not cut:
+            left.append((link, n, home))
+            continue
+        parts[link] = []
+        while n:
+            fitting = [k for k, free in enumerate(room) if free >= n]
+            if fitting:
+                k = home if home in fitting else min(fitting, key=room.__getitem__)
+            else:
+                k = max(range(len(room)), key=room.__getitem__)
+            taken = min(n, room[k])
+            parts[link].append((k, taken))
+            room[k] -= taken
+            n -= taken
+    return parts, left
+
+
+def propagate(groups: DataFrame, capacity: list[int], few: int = FEW_GROUPS) -> DataFrame:
+    """(link, homes, ends) of ``groups`` (link, n, home): the shards of each group, and the number of its rows up to each."""
+    shards, room, largest = len(capacity), list(capacity), max(capacity)
+    light = F.col("n") <= largest // 10
+    parts, late = fit_groups([tuple(r) for r in groups.where(~light).select("link", "n", "home").collect()], room, largest)
+    shard, home, turn = F.lit(None).cast("int"), F.col("home"), 0
+    left = groups.where(light)
+    while left.count() > max(few, 10 * shards):
+        at = F.floor(_chance("link", F.lit(turn)) * RANGES)
+        wanted = left.groupBy(home.alias("home"), at.alias("at")).agg(F.sum("n").alias("n")).collect()
+        ends, full, before = [RANGES] * shards, set(), list(room)
+        for r in sorted(wanted, key=lambda r: r["at"]):
+            k = r["home"]
+            if k not in full and r["n"] <= room[k]:
+                room[k] -= r["n"]
+            elif k not in full:
+                full.add(k)
+                ends[k] = r["at"]
+        if room == before:
+            break
+        shard = F.coalesce(shard, F.when(at < _lookup(ends, home), home))
+        left, turn = groups.where(light & shard.isNull()), turn + 1
+        bounds = F.array(*(F.lit(b) for b in accumulate(room)))
+        drawn = F.floor(_chance("link", F.lit(-turn)) * sum(room))
+        home = F.least(F.size(F.filter(bounds, lambda b: b <= drawn)), F.lit(shards - 1))
+    late += [tuple(r) for r in left.select("link", "n", "home").collect()]
+    for cut in (False, True):
+        more, late = fit_groups(late, room, largest, cut)
+        parts |= more
+    fitted = [{"link": link, "homes": [k for k, _ in p], "ends": list(accumulate(n for _, n in p))} for link, p in parts.items()]
+    kind = "array<struct<link: bigint, homes: array<int>, ends: array<bigint>>>"
+    fitted = groups.sparkSession.range(1).select(F.inline(F.from_json(F.lit(json.dumps(fitted)), kind)))
+    whole = groups.where(light & shard.isNotNull()).select("link", F.array(shard).alias("homes"), F.array("n").alias("ends"))
+    return whole.unionByName(fitted)
+
+
+def shard_documents(docs: DataFrame, shards: int, few: int = FEW_GROUPS) -> DataFrame:
     """(doc_id, size, text_crc32, shard, slot) of every row; slots count from zero within a shard.
 
     ``size`` is the text's UTF-8 bytes plus 8.
@@ -91,21 +127,27 @@ def shard_documents(docs: DataFrame, shards: int, rounds: int = ROUNDS) -> DataF
     rows = stored(rows, "document-sizes")
     total = rows.count()
     capacity = [total // shards + (k < total % shards) for k in range(shards)]
-    groups = rows.groupBy("link").agg(F.count("*").alias("n"))
-    rows = stored(rows.join(groups, "link"), "document-links")
-    linked = rows.where("n > 1").withColumn("shard", F.pmod(F.xxhash64("doc_id"), F.lit(shards)).cast("int"))
-    spread = F.when(F.col("n") <= min(SLICE_ROWS, max(1, total // shards // 10)), F.xxhash64("link")).otherwise(F.xxhash64("doc_id", "link"))
-    settled = stored(propagate(linked, capacity, rounds).withColumn("order", spread), "settled")
-    placed = stored(numbered(settled, "shard", "order", total // shards), "placed")
-    fits = F.col("place") < _lookup(capacity, F.col("shard"))
-
-    kept = placed.where(fits)
+    start = F.pmod(F.xxhash64("doc_id"), F.lit(shards)).cast("int")
+    held = rows.groupBy("link", start.alias("start")).agg(F.count("*").alias("n"))
+    most = F.max(F.struct("n", F.xxhash64("link", "start").alias("tie"), "start"))["start"]
+    groups = stored(held.groupBy("link").agg(F.sum("n").alias("n"), most.alias("home")).where("n > 1"), "document-groups")
+    homes = stored(propagate(groups, capacity, few), "group-homes")
+    rows = stored(rows.join(homes, "link", "left"), "document-homes")
+
+    cut = numbered(rows.where(F.size("homes") > 1).withColumn("order", F.xxhash64("doc_id")), "link", "order", total)
+    part = F.size(F.filter("ends", lambda end: end <= F.col("place")))
+    cut = cut.withColumn("shard", F.get("homes", part)).drop("place", "order")
+    linked = rows.where(F.size("homes") == 1).withColumn("shard", F.get("homes", F.lit(0))).unionByName(cut)
+    small = F.element_at("ends", -1) <= min(SLICE_ROWS, max(1, total // shards // 10))
+    linked = linked.withColumn("order", F.when(small, F.xxhash64("link")).otherwise(F.xxhash64("doc_id", "link")))
+    kept = stored(numbered(stored(linked.drop("homes", "ends"), "settled"), "shard", "order", total // shards), "placed")
+
     taken = {r["shard"]: r["count"] for r in kept.groupBy("shard").count().collect()}
     starts, at = [], 0
     for k in range(shards):
         starts.append(at)
         at += capacity[k] - taken.get(k, 0)
-    free = rows.where("n = 1").withColumn("order", F.xxhash64("link")).unionByName(placed.where(~fits).drop("shard", "place")).withColumn("all", F.lit(0))
+    free = rows.where("homes is null").drop("homes", "ends").withColumn("order", F.xxhash64("link")).withColumn("all", F.lit(0))
     free = numbered(stored(free, "unplaced"), "all", "order", total)
     open_shards = [k for k in range(shards) if capacity[k] > taken.get(k, 0)] or [0]
     index = F.size(F.filter(F.array(*(F.lit(starts[k]) for k in open_shards)), lambda s: s <= F.col("place"))) - 1
