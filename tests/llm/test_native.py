@@ -60,8 +60,8 @@ def luhn(text):
 # Personal data made up for the tests.
 VALUES = {
     "4111 1111 1111 1111": r"\d{4} \d{4} \d{4} \d{4}",
-    "4111-1111-1111-1112": r"\d{4}-\d{4}-\d{4}-\d{4}",
-    "9807915762804490": r"\d{16}",
+    "5500-0000-0000-0004": r"\d{4}-\d{4}-\d{4}-\d{4}",
+    "9807915762804495": r"\d{16}",
     "+1 (017) 555-7713": r"\+1 \(\d{3}\) \d{3}-\d{4}",
     "078-05-1120": r"\d{3}-\d\d-\d{4}",
     "142.250.1.99": r"\d{1,3}(\.\d{1,3}){3}",
@@ -87,6 +87,19 @@ def test_other_text_stays(spark):
     assert changed(spark, texts) == texts
 
 
+def test_only_numbers_with_a_right_checksum_are_replaced(spark):
+    """Made-up order numbers, times in milliseconds and card numbers among other numbers."""
+    stay = ["order 4111-1111-1111-1112", "order 9807915762804496", "at 1700000000001 ms", "1 2 3 4 5 6 7 8 9 10 11 12 13 14", "7 " * 9000, "7" * 9000]
+    assert [luhn(t) for t in stay[:3]].count(0) == 0
+    assert changed(spark, stay) == stay
+    card = changed(spark, ["4111 1111 1111 1111"])[0]
+    around = ["12 %s", "1234 %s", "%s 12", "%s 123 4", "%s 12/27", "%s, 5th", "%s 5th", "1999 2000 %s 7 7 7"]
+    assert changed(spark, [t % "4111 1111 1111 1111" for t in around]) == [t % card for t in around]
+    assert re.fullmatch(r"\d{4} \d{4} \d{4} \d{4} (?!078-05-1120)\d{3}-\d\d-\d{4}", changed(spark, ["4111 1111 1111 1111 078-05-1120"])[0])
+    phone = changed(spark, ["+491 512 345 6789"])[0]
+    assert phone != "+491 512 345 6789" and changed(spark, ["+4915123456789"])[0] == phone.replace(" ", "")
+
+
 def test_feistel_is_a_permutation(spark):
     pairs = spark.range(17 * 31).select((F.col("id") / 31).cast("long").alias("l"), (F.col("id") % 31).alias("r"))
     left, right = pseudonyms.feistel(F.col("l"), F.col("r"), F.lit(17), F.lit(31), "k", "t")

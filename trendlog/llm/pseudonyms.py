@@ -6,14 +6,20 @@ an address and a date a date. Under one key equal values have equal pseudonyms i
 however they are punctuated, and different values have different ones. Letters and hexadecimal
 digits of mail addresses and access keys come from a keyed digest.
 
-Replaced are: card and account numbers of 13 to 19 digits, telephone numbers, social security
-numbers, IPv4 addresses, dates from 1900 to 2099, mail addresses and hexadecimal keys of 32 to 64
-digits. Whatever fails its check (a date on a 31st of February, an address with a part above 255)
-stays as it is, and so do null and empty texts.
+Replaced are: card and account numbers of 13 to 19 digits whose Luhn sum is right, telephone numbers,
+social security numbers, IPv4 addresses, dates from 1900 to 2099, mail addresses and hexadecimal keys
+of 32 to 64 digits. Whatever fails its check (an order number with another Luhn sum, a date on a 31st
+of February, an address with a part above 255) stays as it is, and so do null and empty texts.
+
+Other numbers may stand right before or after a card number. Where all of them together are no card
+number, one is looked for among them, in groups of four digits or more of which the last may be
+shorter. A plus sign before 13 to 15 digits makes them a telephone number, with no checksum to hold.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,10 +29,16 @@ _DATE = r"\d{4}-\d\d-\d\d|\d\d\.\d\d\.\d{4}|\d\d/\d\d/\d{4}"
 _ADDRESS = r"\d{1,3}(?:\.\d{1,3}){3}"
 _SOCIAL = r"\d{3}-\d\d-\d{4}"
 _PHONE = r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}"
-_CARD = r"\d(?:[ -]?\d){12,18}"
+_ABROAD = r"\+\d(?:[ -]?\d){12,14}"
+_END = r"(?![\w-]|\.\d)"
+_OTHER = rf"(?:{_DATE}|{_ADDRESS}|{_SOCIAL}|{_PHONE}|{_ABROAD}){_END}"
+
+# Groups of digits, 13 digits or more from the start, up to where another form begins.
+_GROUP = r"\d++(?!\w|\.\d|-(?!\d))"
+_NUMBERS = rf"\+?(?=\d(?:[ -]?\d){{12}}){_GROUP}(?:[ -](?!{_OTHER}){_GROUP})*+"
 
 # Longer forms come first, so that a part of one is never taken for another.
-PERSONAL = rf"(?<![\w+.-])(?:{_MAIL}|{_SECRET}(?!\w)|(?:{_DATE}|{_ADDRESS}|{_SOCIAL}|{_PHONE}|{_CARD})(?![\w-]|\.\d))|(?<![\w+.-])\+?{_CARD}(?![\w-]|\.\d)"
+PERSONAL = rf"(?<![\w+.-])(?:{_MAIL}|{_SECRET}(?!\w)|{_OTHER}|{_NUMBERS})"
 
 # From 1900-01-01 to 2099-12-31 there are 17 * 4297 days.
 _FIRST_DAY, _DAY_PARTS = "1900-01-01", (17, 4297)
@@ -92,6 +104,10 @@ def _card(digits: Column, key: str) -> Column:
     return F.concat(payload, last.cast("string"))
 
 
+def _is_card(digits: Column) -> Column:
+    return F.length(digits).between(13, 19) & (_checksum(digits) == 0)
+
+
 def _into_format(value: Column, digits: Column) -> Column:
     """``value`` with its digits replaced in order."""
     start = F.struct(F.lit("").alias("text"), F.lit(1).alias("at"))
@@ -106,6 +122,36 @@ def _into_format(value: Column, digits: Column) -> Column:
     return F.aggregate(F.split(value, ""), start, put)["text"]
 
 
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once, however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _cards(value: Column, key: str) -> Column:
+    """``value``, groups of digits, with its card numbers replaced."""
+    digits = lambda text: F.regexp_replace(text, r"\D", "")
+    replaced = lambda text: _once(digits(text), lambda d: _into_format(text, _card(d, key)))
+
+    def among(groups: Column) -> Column:
+        joined = lambda i, n: F.array_join(F.slice(groups, i, n), "")
+        is_card = lambda text: text.rlike(r"^\D?\d{4,}(?:\D\d{4,}){0,3}(?:\D\d+)?$") & _once(digits(text), _is_card)
+
+        def put(state: Column, i: Column) -> Column:
+            counts = F.sequence(F.lit(1), F.least(F.lit(5), F.size(groups) - i + 1))
+            found = F.coalesce(F.get(F.filter(counts, lambda n: is_card(joined(i, n))), F.lit(0)), F.lit(0))
+            add = lambda n: F.struct(
+                F.concat(state["text"], F.when(n > 0, replaced(joined(i, n))).otherwise(F.get(groups, i - 1))).alias("text"),
+                F.greatest(n - 1, F.lit(0)).alias("skip"),
+            )
+            return F.when(state["skip"] > 0, F.struct(state["text"].alias("text"), (state["skip"] - 1).alias("skip"))).otherwise(_once(found, add))
+
+        start = F.struct(F.lit("").alias("text"), F.lit(0).alias("skip"))
+        return F.aggregate(F.sequence(F.lit(1), F.size(groups)), start, put)["text"]
+
+    whole = _once(digits(value), _is_card)
+    return F.when(whole, replaced(value)).when(value.rlike("[ -]"), _once(F.split(value, "(?=[ -])"), among)).otherwise(value)
+
+
 def _date(value: Column, key: str) -> Column:
     formats = {r"^\d{4}-": "yyyy-MM-dd", r"^\d\d\.": "dd.MM.yyyy", r"^\d\d/": "MM/dd/yyyy"}
     out = F.lit(None).cast("string")
@@ -137,8 +183,8 @@ def pseudonym(value: Column, key: str) -> Column:
         .when(whole(_DATE), _date(value, key))
         .when(whole(_ADDRESS), _address(value, key))
         .when(whole(_SOCIAL), _into_format(value, _permute_digits(digits, key, "social")))
-        .when(whole(_PHONE), _into_format(value, phone))
-        .otherwise(_into_format(value, _card(digits, key))),
+        .when(whole(_PHONE) | whole(_ABROAD), _into_format(value, phone))
+        .otherwise(_cards(value, key)),
         value,
     )
 
