@@ -79,7 +79,7 @@ def test_benchmark_without_items(spark, odd_documents):
 
 
 def plain_line_dedup(found, min_words):
-    """Lines left per document when every run of 1, 2, 4... lines is compared with all earlier ones."""
+    """Lines left per document when every run of lines is compared with all earlier ones."""
     split = {d: t.split("\n") for d, t in sorted(found.items()) if t is not None}
     gone, length = defaultdict(set), 1
     while length <= max(map(len, split.values())):
@@ -89,7 +89,7 @@ def plain_line_dedup(found, min_words):
                 run = tuple(own[i : i + length])
                 if seen.setdefault(run, (d, i)) != (d, i) and sum(len(plain.words(x)) for x in run) >= min_words:
                     gone[d].update(range(i, i + length))
-        length *= 2
+        length += 1
     return {d: None if t is None else "\n".join(x for i, x in enumerate(split[d]) if i not in gone[d]) for d, t in found.items()}
 
 
@@ -100,6 +100,14 @@ def test_repeated_lines_go_after_their_first_copy(odd_documents, min_words):
     assert texts(got) == plain_line_dedup(texts(odd_documents), min_words)
 
 
+def test_repeated_runs_of_short_lines_go_as_a_whole(spark):
+    """Made-up runs: three lines of three words, lines of 30, 1 and 1 words, and one with blank lines inside."""
+    runs = ["a b c\nd e f\ng h i", " ".join(map(str, range(30))) + "\nx\ny", "\n\nk l m n\n\n\n\n\no p q r\n", "too few\nwords"]
+    rows = [(i + 10 * n, f"start {i} {n}\n{run}\nend {i} {n}") for i, run in enumerate(runs) for n in range(2)]
+    got = texts(lines.drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")))
+    assert got == {d: t if d < 10 or d == 13 else f"start {d - 10} 1\nend {d - 10} 1" for d, t in rows}
+
+
 def test_packing_places_every_word_once_without_conflicts(odd_documents):
     rows = packing.pack_documents(odd_documents, capacity=128, slice_rows=30).collect()
     found = {r["doc_id"]: r for r in odd_documents.collect()}
