@@ -143,6 +143,36 @@ def fill_forward(
     return filled.drop("_g", "_v", "_o", "_range", "_local", "_first", "_carry")
 
 
+def neighbour_values(
+    df: DataFrame,
+    group: list[str],
+    order: list[str],
+    value: Column,
+    out: str,
+    ahead: bool = False,
+    partitions: int | None = None,
+) -> DataFrame:
+    """Add ``out``: ``value`` of the row before (``ahead``: after) each row in its group.
+
+    Rows are ordered by the columns ``order``, ascending; the first (last) row
+    of a group gets null. Distributed like ``row_numbers``: a range task sees
+    its own rows only, and a table with one row per range brings the last
+    (first) row of one range over the border to the next.
+    """
+    gkey = F.struct(*[F.col(g) for g in group]) if group else F.lit(0)
+    staged = df.withColumn("_g", gkey).withColumn("_row", F.struct(F.col("_g").alias("g"), value.alias("v")))
+    ranged = _by_range(staged, [F.col("_g"), *map(F.col, order)], partitions).withColumn("_range", F.spark_partition_id())
+    ranged = cut_lineage(ranged)
+    step, pick = (F.lead, F.min_by) if ahead else (F.lag, F.max_by)
+    local = ranged.withColumn("_near", step("_row").over(Window.partitionBy("_range").orderBy("_g", *order)))
+    borders = ranged.groupBy("_range").agg(pick("_row", F.struct("_g", *order)).alias("_edge")).select(
+        "_range", step("_edge").over(Window.orderBy("_range")).alias("_border")
+    )
+    joined = local.join(F.broadcast(borders), "_range").withColumn("_near", F.coalesce("_near", "_border"))
+    same_group = F.col("_near.g").eqNullSafe(F.col("_g"))
+    return joined.withColumn(out, F.when(same_group, F.col("_near.v"))).drop("_g", "_row", "_range", "_near", "_border")
+
+
 def global_rank(df: DataFrame, order: list[Column], rank_col: str = "rank") -> DataFrame:
     """Number all rows 1..n in ``order`` (a total order), distributed."""
     return row_numbers(df, [], order, rank_col)
