@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trendlog.llm import decontamination, language_id, language_model, lines, packing, pseudonyms, quality, sharding, simhash, substrings
+from trendlog.llm import decontamination, fingerprints, language_id, language_model, lines, packing, pseudonyms, quality, search, sharding, simhash, substrings, whitening
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,3 +79,24 @@ def pseudonymised_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with its personal data replaced under the key in ``spark.trendlog.pseudonym.key``."""
     key = spark.conf.get("spark.trendlog.pseudonym.key", "not secret")
     return pseudonyms.replace_personal_data(_documents(spark, data_dir).select("doc_id", "text"), key)
+
+
+def edited_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's fingerprint, how much of it an edit of half the text leaves, and its likeness to the next document's."""
+    return fingerprints.compare_edited(_documents(spark, data_dir))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's projections on the eight strongest directions of all embeddings, scaled to variance 1."""
+    vectors = spark.read.parquet(f"{data_dir}/embeddings.parquet").select("vec_id", "embedding")
+    vectors = whitening.on_grid(vectors, "embedding", 1024, 100_000)
+    found = whitening.fit(vectors, "embedding")
+    error = whitening.identity_error(vectors, "embedding", found)
+    rows = whitening.whiten(vectors, "vec_id", "embedding", found)
+    return rows.select("vec_id", "component", F.lit(found.n).cast("long").alias("n"), F.col("deviation").cast("long").alias("deviation"), "whitened", "explained",
+                       F.lit(error).alias("identity_error"))
+
+
+def benchmark_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return search.search(search.build_index(_documents(spark, data_dir)), spark.read.parquet(f"{data_dir}/benchmark.parquet"))
