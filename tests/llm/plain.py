@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import re
 from collections import Counter
 from hashlib import sha256
@@ -78,3 +79,39 @@ def substring_dedup(docs, size=20):
             seen.add(window)
         out[d] = len(w), len(gone), " ".join(x for i, x in enumerate(w) if i not in gone)
     return out
+
+
+def search(docs, items, top=10):
+    """(item, rank, doc_id, score) from (doc_id, text) and (item, text) pairs; rows without an id come last."""
+    counts = [(d, Counter(ITEM_WORD.findall((t or "").translate(LOWER)))) for d, t in docs]
+    counts = [(d, c) for d, c in counts if c]
+    n, total = len(counts), sum(sum(c.values()) for _, c in counts)
+    held = Counter(w for _, c in counts for w in c)
+    out = []
+    for item, text in items:
+        scores = []
+        for d, c in counts:
+            m = 10 + 90 * sum(c.values()) * n // total
+            own = set(ITEM_WORD.findall((text or "").translate(LOWER))) & set(c)
+            score = sum(math.floor(1000 * math.log((2 * n + 2) / (2 * held[w] + 1))) * (10**9 * c[w] // (1000 * c[w] + 8 * m)) for w in own)
+            if score:
+                scores.append((-score, d is None, d or type(d)(), d))
+        out += [(item, r, x[3], -x[0]) for r, x in enumerate(sorted(scores, key=lambda x: x[:2] + ((x[2],) if not x[1] else (0,)))[:top], 1)]
+    return out
+
+
+def edited(docs):
+    """{doc_id: (own text, text with its last half replaced by the next one's start, next text)}."""
+    order = sorted(docs)
+    out = {}
+    for i, d in enumerate(order):
+        own, after = docs[d] or "", docs[order[(i + 1) % len(order)]] or ""
+        half = len(own) // 2
+        out[d] = own, own[: len(own) - half] + after[:half], after
+    return out
+
+
+def jaccard(a, b):
+    """Generalised Jaccard similarity of the words of two texts; two texts without words are alike."""
+    a, b = Counter(words(a)), Counter(words(b))
+    return sum((a & b).values()) / sum((a | b).values()) if a or b else 1.0

@@ -93,8 +93,6 @@ def compare_edited(docs: DataFrame, samples: int = SAMPLES) -> DataFrame:
     the next document, or by all of it; the first document follows the last. Also returned are the text's
     ``n_chars`` and the digest of the edited text.
     """
-    if docs.isEmpty():
-        docs = docs.limit(0)
     both = _with_neighbours(docs)
     n = F.length("text")
     kept = F.substring("text", F.lit(1), n - F.floor(n / F.lit(2)).cast("int"))

@@ -229,6 +229,8 @@ def fit(vectors: DataFrame, column: str, components: int = COMPONENTS) -> Direct
 def identity_error(vectors: DataFrame, column: str, found: Directions) -> float:
     """The largest entry of the whitened vectors' covariance minus the identity, measured on all of them."""
     k = len(found.variances)
+    if not k:
+        return 0.0
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros((k + 1, k))
@@ -239,8 +241,8 @@ def identity_error(vectors: DataFrame, column: str, found: Directions) -> float:
         yield pa.RecordBatch.from_arrays([pa.array(np.arange(total.size)), pa.array(total.ravel())], ["at", "total"])
 
     rows = vectors.select(column).mapInArrow(add, "at long, total double").groupBy("at").agg(F.sum("total").alias("total")).orderBy("at").collect()
-    total = np.array([r["total"] for r in rows]).reshape(-1, k) / max(found.n, 1)
-    return float(np.max(np.abs(total[:k] - np.outer(total[k:], total[k:]) - np.eye(k)), initial=0)) if k else 0.0
+    total = np.array([r["total"] for r in rows]).reshape(-1, k) / found.n
+    return float(np.max(np.abs(total[:k] - np.outer(total[k:], total[k:]) - np.eye(k))))
 
 
 def _square_sums(y: np.ndarray) -> pa.Array:
