@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime
 import json
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from pyspark.sql import types as T
 
 from trendlog.functions.json import canonical_json_text, limit_json_depth_text
 from trendlog.operators import archive, capture, delivery, events, export, telemetry, templates, text
-from trendlog.operators.ranking import global_rank, row_numbers
+from trendlog.operators.ranking import global_rank, neighbour_values, row_numbers
 from trendlog.plans import reports
 from trendlog.sources.text_files import from_lines
 
@@ -38,13 +39,13 @@ def test_tokenizers(spark, line, delims, spaces, whites):
 
 def test_interactive_word_count_sentences(spark):
     lines = from_lines(spark, [
-        "The difference between stupidity and genius is that genius has its limits",
-        "We cannot solve our problems with the same thinking we used when we created them",
+        "The tide came in and the boats went out and The gulls stayed",
+        "A keeper counts the boats twice when the fog hides half of them",
     ], 2)
     counts = {r.word: r["count"] for r in text.word_count(lines, "text", "space").collect()}
-    assert sum(counts.values()) == 27 and len(counts) == 25
-    assert counts["genius"] == 2 and counts["we"] == 2
-    assert counts["The"] == counts["the"] == counts["We"] == 1
+    assert sum(counts.values()) == 26 and len(counts) == 21
+    assert counts["The"] == counts["boats"] == counts["and"] == 2 and counts["the"] == 3
+    assert counts["A"] == counts["keeper"] == 1
 
 
 def test_hashtags_are_raw_tokens(spark):
@@ -77,6 +78,19 @@ def test_global_rank_is_dense_and_ordered(spark):
     assert [(-r["count"], r.word) for r in got] == want
 
 
+@pytest.mark.parametrize("ahead", [False, True])
+def test_neighbours_across_ranges(spark, ahead):
+    rows = [(None if i % 9 == 0 else "hot" if i % 3 else "b", i or None, i % 5 or None) for i in range(300)]
+    df = spark.createDataFrame(rows, "g string, i int, v int").repartition(5)
+    got = {(r.g, r.i): r.near for r in neighbour_values(df, ["g"], ["i"], F.col("v"), "near", ahead, 7).collect()}
+    want = {}
+    for group in (None, "hot", "b"):
+        own = sorted((r for r in rows if r[0] == group), key=lambda r: r[1] or -1)
+        near = [r[2] for r in own[1:]] + [None] if ahead else [None] + [r[2] for r in own[:-1]]
+        want |= {r[:2]: v for r, v in zip(own, near)}
+    assert got == want
+
+
 def test_row_numbers_split_a_hot_group(spark):
     rows = [("hot", i) for i in range(3000)] + [(f"g{i % 5}", i) for i in range(200)]
     df = spark.createDataFrame(rows, "g string, i long")
@@ -248,6 +262,19 @@ def test_batches_of_one_period(spark):
     assert sizes == [1000, 1000, 1]
 
 
+@pytest.mark.parametrize("kind", ["long", "string"])
+def test_batches_follow_time_then_id(spark, kind):
+    """Ids run against the times, many events share an instant, some are repeated and some have no id."""
+    t0 = datetime.datetime(2024, 1, 1)
+    rng = random.Random(4)
+    rows = [(5000 - i, t0 + datetime.timedelta(microseconds=3 * i)) for i in range(1500)]
+    rows += [(rng.randint(1, 400) if i % 50 else None, t0 + datetime.timedelta(milliseconds=1)) for i in range(1500)]
+    rows = [(d if d is None or kind == "long" else f"id-{d}", t) for d, t in rows]
+    df = spark.createDataFrame(rows, f"event_id {kind}, ts timestamp").repartition(5)
+    got = [(r.event_id, r.ts) for r in delivery.assign_batches(df).orderBy("row_no").collect()]
+    assert got == sorted(rows, key=lambda r: (r[1], r[0] is not None, r[0] or (0 if kind == "long" else "")))
+
+
 def test_oversize_split_edge(spark):
     df = _event_frame(spark, [(1, datetime.datetime(2024, 1, 1), "Debug", "x", None, None, None)])
     flagged, kept, rejected = delivery.split_oversize(df, limit=0)

@@ -3,17 +3,18 @@
 Events are packed by event time: each falls in the fixed period (2 seconds
 by default) of its timestamp, aligned to the Unix epoch; within a period
 they are ordered by time, then id, and cut into batches of at most 1,000.
-Each period is numbered in slices of time and id, so an error storm that
-crowds one period, or even one instant, spreads over many tasks. Only the
-slices' counts are needed to number across them, so the events themselves are
-shuffled once. A batch holds at most 1,000 rows, so building its body is a
-bounded aggregation.
+Events are numbered instant by instant, and those of one instant in slices of
+their ids where these are numbers, so an error storm that crowds one period, or even one
+instant, spreads over many tasks. Only counts are needed to number across
+instants and slices, so the events themselves are shuffled once. A batch holds
+at most 1,000 rows, so building its body is a bounded aggregation.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from trendlog.operators.export import to_json_events
 
@@ -45,26 +46,39 @@ def bucket_start(ts_col: str = "ts", period_seconds: int = DEFAULT_PERIOD_SECOND
     return F.timestamp_micros(F.floor(F.unix_micros(F.col(ts_col)) / F.lit(period)) * F.lit(period))
 
 
+def _id_slice(events: DataFrame) -> Column:
+    """The slice of each event's id in the range of all ids, ascending; one slice for ids that are no numbers."""
+    if not isinstance(events.schema["event_id"].dataType, T.NumericType):
+        return F.lit(0)
+    low, high = events.agg(F.min("event_id"), F.max("event_id")).first()
+    if low is None:
+        return F.lit(0)
+    ids = F.col("event_id").cast("double")
+    return F.coalesce(F.width_bucket(ids, F.lit(float(low)), F.lit(float(high) + 1), F.lit(SLICES)), F.lit(0))
+
+
 def assign_batches(events: DataFrame, size: int = DEFAULT_BATCH_SIZE,
                    period_seconds: int = DEFAULT_PERIOD_SECONDS) -> DataFrame:
     """Add ``bucket_start``, ``row_no`` (1-based within the bucket) and ``batch_no``."""
     if size < 1:
         raise ValueError("batch size must be at least 1")
-    low, high = events.agg(F.min("event_id"), F.max("event_id")).first()
-    by_id = F.lit(0) if low is None else F.coalesce(
-        F.width_bucket(F.col("event_id").cast("double"), F.lit(float(low)), F.lit(float(high) + 1), F.lit(SLICES)), F.lit(0)
-    )
-    by_time = F.floor(F.unix_micros("ts") / F.lit(period_seconds * 1_000_000 // SLICES))
+    micros, slice_micros = F.unix_micros("ts"), period_seconds * 1_000_000 // SLICES
     sliced = events.select(
         "*", bucket_start("ts", period_seconds).alias("bucket_start"),
-        F.coalesce(by_time, F.lit(-(2**63))).alias("_time"), by_id.cast("long").alias("_id"),
+        F.coalesce(F.floor(micros / F.lit(slice_micros)), F.lit(-1)).alias("_slice"),
+        F.coalesce(micros, F.lit(-1)).alias("_at"), _id_slice(events).cast("long").alias("_id"),
     )
-    before = Window.partitionBy("bucket_start").orderBy("_time", "_id").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sliced.groupBy("bucket_start", "_time", "_id").agg(F.count(F.lit(1)).alias("_n")).select(
-        "_time", "_id", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset")
+    # A slice has at most 2,000 instants of 1,000 id slices, and a period 1,000 slices: both windows are bounded.
+    counts = sliced.groupBy("bucket_start", "_slice", "_at", "_id").agg(F.count(F.lit(1)).alias("_n"))
+    slices = counts.groupBy("bucket_start", "_slice").agg(F.sum("_n").alias("_n"))
+    before = [Window.unboundedPreceding, -1]
+    slices = slices.select("_slice", F.sum("_n").over(Window.partitionBy("bucket_start").orderBy("_slice").rowsBetween(*before)).alias("_earlier"))
+    inside = F.sum("_n").over(Window.partitionBy("_slice").orderBy("_at", "_id").rowsBetween(*before))
+    offsets = counts.select("_slice", "_at", "_id", inside.alias("_inside")).join(slices, "_slice").select(
+        "_at", "_id", (F.coalesce("_inside", F.lit(0)) + F.coalesce("_earlier", F.lit(0))).alias("_offset")
     )
-    within = F.row_number().over(Window.partitionBy("_time", "_id").orderBy("ts", "event_id"))
-    numbered = sliced.join(offsets, ["_time", "_id"]).withColumn("row_no", within + F.col("_offset")).drop("_time", "_id", "_offset")
+    within = F.row_number().over(Window.partitionBy("_at", "_id").orderBy("event_id"))
+    numbered = sliced.join(offsets, ["_at", "_id"]).withColumn("row_no", within + F.col("_offset")).drop("_slice", "_at", "_id", "_offset")
     return numbered.withColumn("batch_no", F.floor((F.col("row_no") - 1) / F.lit(size)).cast("int"))
 
 
