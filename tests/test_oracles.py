@@ -11,7 +11,7 @@ import os
 import pytest
 
 from conftest import assert_same_rows, data_root, duck, rows_of_duck, rows_of_spark
-from trendlog.plans import archive, delivery, events, reports, streams, telemetry, templates, text
+from trendlog.plans import archive, delivery, events, hashtags, incidents, reports, streams, telemetry, templates, text
 
 CASES = [
     (text.tokenize_delimiters, text.DELIMITER_TOKENS_SQL),
@@ -60,6 +60,12 @@ CASES = [
     (reports.hourly_error_rates, reports.HOURLY_ERROR_RATES_SQL),
     (reports.template_drift, reports.TEMPLATE_DRIFT_SQL),
     (reports.error_storms, reports.ERROR_STORMS_SQL),
+    (telemetry.reducer_stalls, telemetry.REDUCER_STALLS_SQL),
+    (templates.unstructured_messages, templates.UNSTRUCTURED_MESSAGES_SQL),
+    (hashtags.related_hashtags, hashtags.RELATED_HASHTAGS_SQL),
+    (hashtags.hashtag_bursts, hashtags.HASHTAG_BURSTS_SQL),
+    (incidents.request_timelines, incidents.REQUEST_TIMELINES_SQL),
+    (incidents.failure_groups, incidents.FAILURE_GROUPS_SQL),
 ]
 
 

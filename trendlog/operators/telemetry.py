@@ -18,6 +18,8 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from trendlog.operators.ranking import neighbour_values
+
 ATTEMPT = ["node", "task_id", "attempt"]
 
 
@@ -163,3 +165,27 @@ def reducer_report_events(keys: DataFrame) -> DataFrame:
         "e.message",
         "e.properties_json",
     )
+
+
+def stalled_keys(keys: DataFrame) -> DataFrame:
+    """Per attempt: its longest pause between two keys, and the key that ended it.
+
+    Keys are ordered by time, then code points; of equally long pauses the
+    earliest counts. Rows without a time are ignored, repeated rows count
+    once, and an attempt with fewer than two rows gives no row. ``pause_share``
+    is the pause's part of the whole span, null where that is 0. An attempt
+    with very many keys is spread over tasks.
+    """
+    timed = keys.where(F.col("ts").isNotNull()).select(*ATTEMPT, "key", "ts").distinct()
+    paused = neighbour_values(timed, ATTEMPT, ["ts", "key"], F.col("ts"), "_before")
+    pause = F.unix_micros("ts") - F.unix_micros("_before")
+    longest = F.min(F.when(pause.isNotNull(), F.struct((-pause).alias("minus"), "ts", "key")))
+    per_attempt = paused.groupBy(*ATTEMPT).agg(F.min("ts").alias("_first"), F.max("ts").alias("_last"), longest.alias("_longest"))
+    micros, span = -F.col("_longest.minus"), F.unix_micros("_last") - F.unix_micros("_first")
+    return per_attempt.where(F.col("_longest").isNotNull()).select(
+        *ATTEMPT,
+        _span_ms(F.col("_last"), F.col("_first")).alias("duration_ms"),
+        F.floor(micros / F.lit(1000)).cast("long").alias("longest_pause_ms"),
+        F.col("_longest.key").alias("stalled_key"),
+        F.when(span > 0, micros / span).alias("pause_share"),
+    )

@@ -89,3 +89,24 @@ def render_messages(events: DataFrame, template_col: str = "message_template",
 
 
 __all__ = ["template_catalog", "bind_events", "audit_templates", "render_messages"]
+
+
+# A word, between spaces, that holds a digit.
+VALUE_WORD = r"(?<![^ ])[^ 0-9]*+[0-9][^ ]*+"
+
+
+def unstructured_messages(events: DataFrame) -> DataFrame:
+    """Patterns of messages with values baked into their text, which at least two messages share.
+
+    Only templates without holes count. Each of their words with a digit is
+    replaced by ``<*>``. Rows sharing an id are copies. Events are reduced to
+    distinct templates before any is split or masked.
+    """
+    suspects = events.where(F.col("message_template").rlike("[0-9]"))
+    counted = suspects.groupBy("message_template").agg(F.countDistinct(F.struct("event_id")).alias("n_events"))
+    plain = counted.where(F.size(TM.hole_names(TM.tokens(F.col("message_template")))) == 0)
+    masked = plain.withColumn("pattern", F.regexp_replace("message_template", VALUE_WORD, "<*>"))
+    grouped = masked.groupBy("pattern").agg(
+        F.sum("n_events").alias("n_events"), F.count(F.lit(1)).alias("n_messages"), F.min("message_template").alias("example")
+    )
+    return grouped.where(F.col("n_messages") >= 2)

@@ -42,6 +42,11 @@ def task_duration_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.duration_quantiles(ops.task_spans(_keys(spark, data_dir)))
 
 
+def reducer_stalls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The key on which each task attempt waited longest, to tell a slow node from a heavy key."""
+    return ops.stalled_keys(_keys(spark, data_dir))
+
+
 def reducer_telemetry_report(spark: SparkSession, data_dir: str, transport=http.accept_all) -> DataFrame:
     """The two report events of every task attempt, shipped to the log server in batches.
 
@@ -82,3 +87,10 @@ SELECT node, task_id, attempt, last_ts AS ts, 'Information' AS level,
 FROM a
 UNION ALL
 SELECT node, task_id, attempt, last_ts, 'Information', 'Reduced : {keys}', 'Reduced : "' || keys || '"' FROM a"""
+REDUCER_STALLS_SQL = """WITH k AS (SELECT DISTINCT node, task_id, attempt, key, epoch_us(ts) AS us FROM reducer_keys WHERE ts IS NOT NULL),
+p AS (SELECT *, us - lag(us) OVER (PARTITION BY node, task_id, attempt ORDER BY us, key) AS pause FROM k),
+r AS (SELECT *, row_number() OVER (PARTITION BY node, task_id, attempt ORDER BY pause DESC NULLS LAST, us, key) AS n,
+  max(us) OVER (PARTITION BY node, task_id, attempt) - min(us) OVER (PARTITION BY node, task_id, attempt) AS span FROM p)
+SELECT node, task_id, attempt, span // 1000 AS duration_ms, pause // 1000 AS longest_pause_ms, key AS stalled_key,
+  CASE WHEN span > 0 THEN pause / span END AS pause_share
+FROM r WHERE n = 1 AND pause IS NOT NULL"""

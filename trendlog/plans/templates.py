@@ -37,6 +37,11 @@ def render_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # A DuckDB statement of the catalog, with the same token and hole patterns.
+def unstructured_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Patterns of messages whose values are baked into the text: calls that should use a template."""
+    return ops.unstructured_messages(read_table(spark, data_dir, "log_events"))
+
+
 TEMPLATE_CATALOG_SQL = r"""WITH t AS (
   SELECT message_template, CAST(count(*) AS BIGINT) AS n_events FROM log_events GROUP BY message_template),
 h AS (
@@ -49,3 +54,12 @@ h AS (
 SELECT message_template, n_events, names, CAST(len(names) AS INTEGER) AS n_holes,
   len(names) > 0 AND len(list_filter(names, lambda n: NOT regexp_full_match(n, '[0-9]+'))) = 0 AS positional
 FROM h"""
+UNSTRUCTURED_MESSAGES_SQL = r"""WITH t AS (
+  SELECT message_template, count(DISTINCT event_id) AS n FROM log_events GROUP BY 1),
+h AS (SELECT * FROM t WHERE len(list_filter(
+  regexp_extract_all(message_template, '\{[\p{L}\p{Nd}_@$,.!?:; -]*\}|\}\}|[^{}]+|[{}]'),
+  lambda x: regexp_full_match(x, '\{([@$]?)([\p{L}\p{Nd}_]+)(?:,(-?0*[1-9][0-9]*))?(?::([\p{L}\p{Nd},.!?:; -]*))?\}'))) = 0),
+m AS (SELECT *, array_to_string(list_transform(string_split(message_template, ' '),
+  lambda w: CASE WHEN regexp_matches(w, '[0-9]') THEN '<*>' ELSE w END), ' ') AS pattern FROM h)
+SELECT pattern, CAST(sum(n) AS BIGINT) AS n_events, count(*) AS n_messages, min(message_template) AS example
+FROM m WHERE regexp_matches(message_template, '[0-9]') GROUP BY pattern HAVING count(*) >= 2"""

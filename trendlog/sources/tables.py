@@ -122,6 +122,7 @@ CLUSTER_NODES = T.StructType(
 SCHEMAS = {
     "text_lines": TEXT_LINES,
     "feed_posts": FEED_POSTS,
+    "surge_posts": FEED_POSTS,
     "reducer_keys": REDUCER_KEYS,
     "log_calls": LOG_CALLS,
     "log_events": LOG_EVENTS,
