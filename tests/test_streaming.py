@@ -7,12 +7,14 @@ import json
 import os
 import tempfile
 
+import pytest
+
 from trendlog.plans import streams
 from trendlog.sinks import http
 from trendlog.sinks import routes as route_sinks
 from trendlog.sources.tables import FEED_POSTS, LOG_EVENTS
 from trendlog.streaming import logs, trending, windows
-from trendlog.streaming.runner import observed, run_to_end, start
+from trendlog.streaming.runner import DROPPED, ProgressTotals, run_to_end, start
 
 
 class Recorder:
@@ -112,12 +114,39 @@ def test_windows_close_only_after_watermark(spark):
     second = [(2, late, late, "en", "a", "#z"), (3, t0, late, "en", "a", "#late")]
     spark.createDataFrame(second, FEED_POSTS).write.mode("append").parquet(feed)
     posts = trending.read_post_stream(spark, feed, max_files_per_trigger=1)
-    query = run_to_end(windows.start_windowed(posts, f"{root}/out", f"{root}/cp", "1 hour", None, "2 hours", 10,
-                                              available_now=True))
+    with ProgressTotals(spark) as progress:
+        query = run_to_end(windows.start_windowed(posts, f"{root}/out", f"{root}/cp", "1 hour", None, "2 hours", 10,
+                                                  available_now=True))
+        totals = progress.of(query)
     closed = spark.read.parquet(f"{root}/out").collect() if os.path.exists(f"{root}/out") else []
     got = sorted((r.window_start, r.hashtag, r["count"]) for r in closed)
     assert got == [(datetime.datetime(2024, 3, 1, 10), "#x", 2), (datetime.datetime(2024, 3, 1, 10), "#y", 1)]
-    assert observed(query, windows.LATE_METRICS).get("late") == 1
+    assert (totals[f"{windows.LATE_METRICS}.late"], totals[f"{windows.LATE_METRICS}.seen"], totals[DROPPED]) == (1, 3, 0)
+
+
+def test_late_posts_are_counted_over_all_batches(spark, tmp_path):
+    """More micro-batches than a query remembers, each with one late post made up for the test."""
+    remembered = spark.conf.get("spark.sql.streaming.numRecentProgressUpdates")
+    spark.conf.set("spark.sql.streaming.numRecentProgressUpdates", "2")
+    t0 = datetime.datetime(2024, 3, 1)
+    rows = [(i, t0 - datetime.timedelta(hours=3), t0, "en", "a", "#late") for i in range(6)]
+    spark.createDataFrame(rows, FEED_POSTS).repartition(6, "post_id").write.option("maxRecordsPerFile", 1).parquet(f"{tmp_path}/feed")
+    posts = windows.on_time(trending.read_post_stream(spark, f"{tmp_path}/feed", max_files_per_trigger=1))
+    with ProgressTotals(spark) as progress:
+        query = run_to_end(start(posts.writeStream.format("noop"), f"{tmp_path}/cp", available_now=True))
+        totals = progress.of(query)
+    spark.conf.set("spark.sql.streaming.numRecentProgressUpdates", remembered)
+    assert len(query.recentProgress) < 6 and totals[f"{windows.LATE_METRICS}.late"] == 6
+
+
+def test_a_later_file_without_a_column_fails_the_stream(spark, tmp_path):
+    t0 = datetime.datetime(2024, 3, 1)
+    posts = spark.createDataFrame([(1, t0, t0, None, "a", "#x")], FEED_POSTS)
+    posts.write.parquet(f"{tmp_path}/feed")
+    posts.drop("text").write.mode("append").parquet(f"{tmp_path}/feed")
+    read = trending.read_post_stream(spark, f"{tmp_path}/feed")
+    with pytest.raises(Exception, match="no value of text in a row of .*feed"):
+        run_to_end(start(read.writeStream.format("parquet").option("path", f"{tmp_path}/out"), f"{tmp_path}/cp", available_now=True))
 
 
 def test_live_level_follows_changes(spark):

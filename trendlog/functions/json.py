@@ -9,12 +9,16 @@ are compared as JSON values.
 
 The exact export text (sorted keys at every depth, numbers spelled as they
 came in, a fixed escape set) cannot be produced from a variant, so that one
-step runs as an Arrow-batched pandas UDF with a small recursive printer.
+step runs as an Arrow-batched pandas UDF. Its parser and printer keep what is open in a list of
+their own, so values may be nested to any depth.
 """
 
 from __future__ import annotations
 
 import json
+import math
+import re
+from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import Column
@@ -133,33 +137,83 @@ class WrittenNumber(str):
     """A JSON number kept as the text it was written with."""
 
 
-def _dump(value, out: list) -> None:
-    if isinstance(value, dict):
-        out.append("{")
-        for i, key in enumerate(sorted(value)):
-            if i:
-                out.append(",")
-            out.append(json.dumps(key, ensure_ascii=False))
-            out.append(":")
-            _dump(value[key], out)
-        out.append("}")
-    elif isinstance(value, list):
-        out.append("[")
-        for i, item in enumerate(value):
-            if i:
-                out.append(",")
-            _dump(item, out)
-        out.append("]")
-    elif isinstance(value, WrittenNumber):
-        out.append(str.__str__(value))
-    elif isinstance(value, str):
-        out.append(json.dumps(value, ensure_ascii=False))
-    elif value is True:
-        out.append("true")
-    elif value is False:
-        out.append("false")
+_NUMBERS = {"parse_int": WrittenNumber, "parse_float": WrittenNumber, "parse_constant": WrittenNumber}
+
+# A bracket, comma or colon, a string, or a number or word.
+_PIECE = re.compile(r'[ \t\n\r]*([\[\]{},:]|"(?:[^"\\]|\\.)*"|[^\[\]{},:" \t\n\r]+)', re.S)
+
+
+def _load_deep(text: str):
+    """Parse JSON with a stack of its own: what is open is a list of containers, not of calls."""
+    root: list = []
+    open_, keys, wants, at = [root], [None], "value", 0
+    end = len(text.rstrip(" \t\n\r"))
+    while at < end:
+        piece = _PIECE.match(text, at, end)
+        if not piece:
+            raise ValueError(f"no JSON at {at}")
+        at, token, inside = piece.end(), piece[1], open_[-1]
+        if token in "]}" and wants in ("next", "first", "first key") and len(open_) > 1 and (token == "}") == isinstance(inside, dict):
+            open_.pop(), keys.pop()
+            wants = "next"
+        elif token == "," and wants == "next" and inside is not root:
+            wants = "key" if isinstance(inside, dict) else "value"
+        elif token == ":" and wants == "colon":
+            wants = "value"
+        elif wants in ("key", "first key") and token[0] == '"':
+            keys[-1], wants = json.loads(token), "colon"
+        elif wants in ("value", "first") and token not in ("]", "}", ",", ":"):
+            value = {} if token == "{" else [] if token == "[" else json.loads(token, **_NUMBERS)
+            if isinstance(inside, dict):
+                inside[keys[-1]] = value
+            else:
+                inside.append(value)
+            wants = "next"
+            if token in "{[":
+                open_.append(value), keys.append(None)
+                wants = "first key" if token == "{" else "first"
+        else:
+            raise ValueError(f"unexpected {token[:20]} at {at}")
+    if len(open_) > 1 or wants != "next":
+        raise ValueError("the text breaks off")
+    return root[0]
+
+
+def load_json(text: str):
+    """The value of a JSON text of any depth, numbers as written; of a repeated key the last value counts."""
+    try:
+        return json.loads(text, **_NUMBERS)
+    except RecursionError:
+        return _load_deep(text)
+
+
+def spell(parts: Iterator) -> str:
+    """Join texts and, in their place, those of nested iterators, however deep they go."""
+    out, waiting = [], [parts]
+    while waiting:
+        for part in waiting[-1]:
+            if not isinstance(part, str):
+                waiting.append(part)
+                break
+            out.append(part)
+        else:
+            waiting.pop()
+    text = "".join(out)
+    # An escape may stand for half a character, which no text column can hold.
+    return text if text.isascii() else text.encode("utf-8", "replace").decode("utf-8")
+
+
+def _json_parts(value, depth: int = 0, deepest: float = math.inf) -> Iterator:
+    """Compact JSON with keys sorted; values deeper than ``deepest`` give null."""
+    if isinstance(value, (dict, list)):
+        named = isinstance(value, dict)
+        yield "{" if named else "["
+        for i, item in enumerate(sorted(value) if named else value):
+            yield ("," if i else "") + (json.dumps(item, ensure_ascii=False) + ":" if named else "")
+            yield _json_parts(value[item] if named else item, depth + 1, deepest) if depth < deepest else "null"
+        yield "}" if named else "]"
     else:
-        out.append("null")
+        yield str.__str__(value) if isinstance(value, WrittenNumber) else json.dumps(value, ensure_ascii=False)
 
 
 def canonical_json_text(text: str | None) -> str | None:
@@ -167,12 +221,9 @@ def canonical_json_text(text: str | None) -> str | None:
     if text is None:
         return None
     try:
-        value = json.loads(text, parse_int=WrittenNumber, parse_float=WrittenNumber, parse_constant=WrittenNumber)
+        return spell(_json_parts(load_json(text)))
     except ValueError:
         return text
-    out: list = []
-    _dump(value, out)
-    return "".join(out)
 
 
 @pandas_udf(T.StringType())
@@ -181,30 +232,19 @@ def canonical_json(texts: pd.Series) -> pd.Series:
     return texts.map(canonical_json_text, na_action="ignore")
 
 
-def _cap(value, depth: int, max_depth: int):
-    if depth > max_depth:
-        return None
-    if isinstance(value, dict):
-        return {k: _cap(v, depth + 1, max_depth) for k, v in value.items()}
-    if isinstance(value, list):
-        return [_cap(v, depth + 1, max_depth) for v in value]
-    return value
-
-
 def limit_json_depth_text(text: str | None, max_depth: int) -> str | None:
     """Null every value of a JSON object nested deeper than ``max_depth``.
 
     The object's own values are depth 1; containers keep their keys and
-    lengths; numbers keep their spelling.
+    lengths; numbers keep their spelling. Text that is no JSON stays as it is.
     """
     if text is None:
         return None
-    value = json.loads(text, parse_int=WrittenNumber, parse_float=WrittenNumber, parse_constant=WrittenNumber)
-    if isinstance(value, dict):
-        value = {k: _cap(v, 1, max_depth) for k, v in value.items()}
-    out: list = []
-    _dump(value, out)
-    return "".join(out)
+    try:
+        value = load_json(text)
+    except ValueError:
+        return text
+    return spell(_json_parts(value, 0, max_depth if isinstance(value, dict) else math.inf))
 
 
 def limit_json_depth(max_depth: int = 10):

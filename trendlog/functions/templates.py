@@ -14,6 +14,7 @@ unique.
 from __future__ import annotations
 
 import json
+from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import Column
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
-from trendlog.functions.json import WrittenNumber, props_json
+from trendlog.functions.json import WrittenNumber, load_json, props_json, spell
 
 # Token and hole patterns of the template grammar (Java regex syntax).
 TOKEN_PATTERN = r"\{[\p{L}\p{Nd}_@$,.!?:; -]*\}|\}\}|[^{}]+|[{}]"
@@ -182,19 +183,39 @@ def render_value(v: Column, fmt: Column, j: Column | None = None) -> Column:
     )
 
 
-def value_text(value, bare: bool) -> str:
+def _quoted(text: str) -> str:
+    return '"' + text.replace('"', '\\"') + '"'
+
+
+def _value_parts(value, bare: bool) -> Iterator:
+    if isinstance(value, dict) and isinstance(tag := value.get("_typeTag"), str) and not isinstance(tag, WrittenNumber):
+        yield tag + " { "
+        for i, key in enumerate(sorted(value.keys() - {"_typeTag"})):
+            yield f"{', ' if i else ''}{key}: "
+            yield _value_parts(value[key], bare)
+        yield " }"
+    elif isinstance(value, dict):
+        yield "["
+        for i, key in enumerate(sorted(value)):
+            yield f"{', ' if i else ''}({_quoted(key)}: "
+            yield _value_parts(value[key], False)
+            yield ")"
+        yield "]"
+    elif isinstance(value, list):
+        yield "["
+        for i, item in enumerate(value):
+            yield ", " if i else ""
+            yield _value_parts(item, bare)
+        yield "]"
+    elif isinstance(value, str):
+        yield str.__str__(value) if bare or isinstance(value, WrittenNumber) else _quoted(value)
+    else:
+        yield json.dumps(value)
+
+
+def value_text(value, bare: bool = False) -> str:
     """Message text of a parsed JSON value at every depth; ``bare`` strings have no quotes."""
-    if isinstance(value, dict):
-        tag = value.get("_typeTag")
-        if isinstance(tag, str):
-            fields = ", ".join([f"{k}: {value_text(v, bare)}" for k, v in value.items() if k != "_typeTag"])
-            return f"{tag} {{ {fields} }}"
-        return "[" + ", ".join([f"({value_text(k, False)}: {value_text(v, False)})" for k, v in value.items()]) + "]"
-    if isinstance(value, list):
-        return "[" + ", ".join([value_text(v, bare) for v in value]) + "]"
-    if isinstance(value, str):
-        return value if bare or isinstance(value, WrittenNumber) else '"' + value.replace('"', '\\"') + '"'
-    return json.dumps(value)
+    return spell(_value_parts(value, bare))
 
 
 def _is_nested(value) -> bool:
@@ -203,11 +224,21 @@ def _is_nested(value) -> bool:
 
 
 def _nested_texts(text: str) -> dict[str, list[str]]:
+    return {k: [value_text(v), value_text(v, True)] for k, v in load_json(text).items() if _is_nested(v)}
+
+
+def _property_texts(text: str) -> dict[str, str]:
     try:
-        props = json.loads(text, parse_int=WrittenNumber, parse_float=WrittenNumber)
-        return {k: [value_text(v, False), value_text(v, True)] for k, v in props.items() if _is_nested(v)}
-    except RecursionError:
+        props = load_json(text)
+    except ValueError:
         return {}
+    return {spell(iter([k])): value_text(v) for k, v in props.items()} if isinstance(props, dict) else {}
+
+
+@pandas_udf(T.MapType(T.StringType(), T.StringType()))
+def property_texts(texts: pd.Series) -> pd.Series:
+    """Name to readable value for each JSON object, as in messages; no names where there is no object."""
+    return texts.map(_property_texts, na_action="ignore")
 
 
 @pandas_udf(T.MapType(T.StringType(), T.ArrayType(T.StringType())))
@@ -219,8 +250,7 @@ def nested_texts(props: Column) -> Column:
     """Texts of the properties that hold containers within containers: name to (quoted, bare).
 
     Only rows with at least three opening brackets can hold one; the Python
-    printer receives null for all others. Values nested hundreds of levels
-    deep are left out, so they print as JSON below their first level.
+    printer receives null for all others.
     """
     text = props_json(props)
     return _nested_texts_udf(F.when(text.rlike(r"[\[{][^\[{]*[\[{][^\[{]*[\[{]"), text))

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from trendlog.functions import json as J
 from trendlog.functions.levels import LEVELS, at_least, level_label, level_ordinal
+from trendlog.functions.templates import property_texts
 from trendlog.operators.joins import broadcast_if_small
 from trendlog.operators.ranking import row_numbers
 
@@ -116,6 +117,15 @@ def enrich_node_context(
     return joined.withColumn(props_col, F.coalesce(J.props_json(enriched), F.col(props_col))).drop("_node", "_hit", *[f"_{f}" for f in fields])
 
 
+def expand_properties(events: DataFrame, keep: list[str], props_col: str = "properties_json") -> DataFrame:
+    """One row per event and property: the columns ``keep``, ``name`` and a readable ``value``.
+
+    Values are written as in messages, at every depth, with numbers as they came
+    in. Of a repeated key the last value counts; text that is no JSON object gives no rows.
+    """
+    return events.select(*keep, F.explode(property_texts(F.col(props_col))).alias("name", "value"))
+
+
 def dedupe_events(events: DataFrame, key: str = "event_id") -> DataFrame:
     """One row per event id; rows sharing an id are copies, so any one is kept."""
     return events.dropDuplicates([key])

@@ -85,6 +85,11 @@ def property_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.property_catalog(_events(spark, data_dir).select("properties_json"))
 
 
+def expand_event_properties(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every property of every event as a name and a readable value."""
+    return ops.expand_properties(_events(spark, data_dir), ["event_id"])
+
+
 def limit_property_depth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events with property values nested deeper than 10 nulled."""
     events = _events(spark, data_dir).select("event_id", "properties_json")

@@ -53,20 +53,21 @@ def node_slowness_by_rack(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def retry_overhead(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tasks with a retry: both attempts' spans and nodes, and the time the retry added."""
+    """Tasks with retries: how many, the first and last nodes, and the time all retries added.
+
+    ``moved`` tells whether any attempt ran on another node than the first.
+    """
     spans = _spans(spark, data_dir, ["job_id", "task_id", "attempt", "node"])
+    retry = F.col("attempt") > 0
     per_task = spans.groupBy("job_id", "task_id").agg(
-        F.max(F.when(F.col("attempt") == 0, F.col("node"))).alias("first_node"),
-        F.max(F.when(F.col("attempt") == 0, F.col("duration_ms"))).alias("first_ms"),
-        F.max(F.when(F.col("attempt") == 1, F.col("node"))).alias("retry_node"),
-        F.max(F.when(F.col("attempt") == 1, F.col("duration_ms"))).alias("retry_ms"),
-    )
-    retried = per_task.where(F.col("retry_ms").isNotNull())
-    return retried.select(
-        "job_id", "task_id", "first_node", "retry_node", "first_ms", "retry_ms",
-        F.col("retry_ms").alias("extra_ms"),
-        (F.col("first_node") != F.col("retry_node")).alias("moved"),
+        F.countDistinct(F.when(retry, F.col("attempt"))).alias("n_retries"),
+        F.min_by("node", F.struct("attempt", "node")).alias("first_node"),
+        F.max_by("node", F.struct("attempt", "node")).alias("last_node"),
+        F.sum(F.when(~retry, F.col("duration_ms"))).alias("first_ms"),
+        F.sum(F.when(retry, F.col("duration_ms"))).alias("extra_ms"),
+        (F.min("node") != F.max("node")).alias("moved"),
     )
+    return per_task.where(F.col("n_retries") > 0)
 
 
 def hourly_error_rates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,13 +102,12 @@ RETRY_OVERHEAD_SQL = """WITH s AS (
   SELECT job_id, task_id, attempt, node,
     CAST(floor((epoch_us(max(ts)) - epoch_us(min(ts))) / 1000) AS BIGINT) AS duration_ms
   FROM reducer_keys WHERE ts IS NOT NULL GROUP BY job_id, task_id, attempt, node),
-t AS (SELECT job_id, task_id,
-    max(CASE WHEN attempt = 0 THEN node END) AS first_node, max(CASE WHEN attempt = 0 THEN duration_ms END) AS first_ms,
-    max(CASE WHEN attempt = 1 THEN node END) AS retry_node, max(CASE WHEN attempt = 1 THEN duration_ms END) AS retry_ms
+t AS (SELECT job_id, task_id, count(DISTINCT attempt) FILTER (WHERE attempt > 0) AS n_retries,
+    first(node ORDER BY attempt, node) AS first_node, last(node ORDER BY attempt, node) AS last_node,
+    CAST(sum(duration_ms) FILTER (WHERE attempt = 0) AS BIGINT) AS first_ms, CAST(sum(duration_ms) FILTER (WHERE attempt > 0) AS BIGINT) AS extra_ms,
+    min(node) <> max(node) AS moved
   FROM s GROUP BY job_id, task_id)
-SELECT job_id, task_id, first_node, retry_node, first_ms, retry_ms, retry_ms AS extra_ms,
-  first_node <> retry_node AS moved
-FROM t WHERE retry_ms IS NOT NULL"""
+SELECT * FROM t WHERE n_retries > 0"""
 HOURLY_ERROR_RATES_SQL = """WITH e AS (
   SELECT coalesce(CASE WHEN json_type(properties_json, '$."node"') = 'VARCHAR'
                        THEN properties_json ->> '$."node"' END, 'unknown') AS node,

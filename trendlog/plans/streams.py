@@ -23,7 +23,7 @@ from trendlog.sinks import http
 from trendlog.sinks.log_files import archive_listing
 from trendlog.sources.tables import read_table, require_columns, stream_table, table_path
 from trendlog.streaming import logs, trending, upsert, windows
-from trendlog.streaming.runner import batch_folder, observed, run_to_end, start
+from trendlog.streaming.runner import DROPPED, ProgressTotals, batch_folder, run_to_end, start
 from trendlog.plans import text
 
 ROUTES = [("archive", "Information"), ("server", "Warning"), ("alerts", "Error")]
@@ -31,7 +31,7 @@ ROUTES = [("archive", "Information"), ("server", "Warning"), ("alerts", "Error")
 
 def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
     require_columns(spark, table_path(data_dir, "feed_posts"), trending.POST_COLUMNS)
-    return stream_table(spark, data_dir, "feed_posts").select(*trending.POST_COLUMNS)
+    return trending.post_columns(stream_table(spark, data_dir, "feed_posts"))
 
 
 def _events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -139,13 +139,14 @@ def _final_watermark(query) -> datetime.datetime:
 
 def _windowed(spark: SparkSession, data_dir: str, slide: str | None) -> DataFrame:
     root = new_work_dir(spark, "windows")
-    query = run_to_end(windows.start_windowed(_feed(spark, data_dir), f"{root}/closed", f"{root}/checkpoint",
-                                              "1 hour", slide, "2 hours", 10, available_now=True))
-    dropped = sum(op["numRowsDroppedByWatermark"] for p in query.recentProgress for op in p["stateOperators"])
-    if dropped:
-        raise RuntimeError(f"{dropped} hashtag rows came behind the watermark: the feed's files are not in arrival order")
-    late = observed(query, windows.LATE_METRICS)
-    print(f"windowed trending: {int(late.get('late', 0))} late posts excluded of {int(late.get('seen', 0))}")
+    with ProgressTotals(spark) as progress:
+        query = run_to_end(windows.start_windowed(_feed(spark, data_dir), f"{root}/closed", f"{root}/checkpoint",
+                                                  "1 hour", slide, "2 hours", 10, available_now=True))
+        totals = progress.of(query)
+    if totals[DROPPED]:
+        raise RuntimeError(f"{totals[DROPPED]} hashtag rows came behind the watermark: the feed's files are not in arrival order")
+    late, seen = (totals[f"{windows.LATE_METRICS}.{name}"] for name in ("late", "seen"))
+    print(f"windowed trending: {late} late posts excluded of {seen}")
     # At the end of a finite input, the windows ending after the final
     # watermark are still open. They are closed here from the posts that can
     # fall in them (created at most one window length before the watermark),

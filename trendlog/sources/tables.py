@@ -6,7 +6,8 @@ the read instead of silently changing a type downstream.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 TEXT_LINES = T.StructType(
@@ -147,14 +148,20 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def require_columns(spark: SparkSession, path: str, columns: list[str]) -> None:
     """Raise ``ValueError`` when the Parquet data at ``path`` lacks one of ``columns``.
 
-    A declared schema alone reads a missing column as nulls. Spark looks at one file's footer, so
-    files of a later, different layout are not noticed.
+    A declared schema alone reads a missing column as nulls. Spark looks at one file's footer here;
+    ``required`` notices files of a later, different layout.
     """
     missing = sorted(set(columns) - set(spark.read.parquet(path).columns))
     if missing:
         raise ValueError(f"{path} has no column {', '.join(missing)}")
 
 
+def required(column: str) -> Column:
+    """``column``, failing the query at a row without a value, as in a file that lacks the column."""
+    missing = F.raise_error(F.concat(F.lit(f"no value of {column} in a row of "), F.col("_metadata.file_path")))
+    return F.coalesce(F.col(column), missing).alias(column)
+
+
 def is_directory(spark: SparkSession, path: str) -> bool:
     """True when ``path`` names a folder on its file system."""
     jvm = spark.sparkContext._jvm

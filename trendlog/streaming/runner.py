@@ -10,8 +10,14 @@ one or more micro-batches and stops.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from collections import Counter, defaultdict
+from threading import Event
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery, StreamingQueryListener
+
+# Rows that came behind the watermark and were left out.
+DROPPED = "dropped"
 
 DEFAULT_INTERVAL = "10 seconds"
 
@@ -35,17 +41,49 @@ def run_to_end(query: StreamingQuery) -> StreamingQuery:
     return query
 
 
-def observed(query: StreamingQuery, name: str) -> dict:
-    """Sum the observed metrics called ``name`` over the query's recent progress."""
-    totals: dict = {}
-    for progress in query.recentProgress:
-        metrics = (progress.get("observedMetrics") or {}).get(name) or {}
-        if hasattr(metrics, "asDict"):
-            metrics = metrics.asDict()
-        for key, value in metrics.items():
-            if isinstance(value, (int, float)):
-                totals[key] = totals.get(key, 0) + value
-    return totals
+class ProgressTotals(StreamingQueryListener):
+    """Adds up what streams report, over all of their micro-batches.
+
+    A query itself remembers its last 100 micro-batches only. Use as a context
+    around starting and running a query::
+
+        with ProgressTotals(spark) as totals:
+            query = run_to_end(start(...))
+            dropped = totals.of(query)[DROPPED]
+    """
+
+    def __init__(self, spark: SparkSession):
+        self._streams = spark.streams
+        self._totals: dict[str, Counter] = defaultdict(Counter)
+        self._ended: dict[str, Event] = defaultdict(Event)
+
+    def __enter__(self) -> ProgressTotals:
+        self._streams.addListener(self)
+        return self
+
+    def __exit__(self, *error) -> None:
+        self._streams.removeListener(self)
+
+    def onQueryStarted(self, event) -> None:
+        pass
+
+    def onQueryIdle(self, event) -> None:
+        pass
+
+    def onQueryProgress(self, event) -> None:
+        totals = self._totals[str(event.progress.runId)]
+        for name, metrics in event.progress.observedMetrics.items():
+            totals.update({f"{name}.{key}": value for key, value in metrics.asDict().items()})
+        totals[DROPPED] += sum(op.numRowsDroppedByWatermark for op in event.progress.stateOperators)
+
+    def onQueryTerminated(self, event) -> None:
+        self._ended[str(event.runId)].set()
+
+    def of(self, query: StreamingQuery, wait_seconds: float = 60) -> Counter:
+        """Totals of a finished query: ``metrics.column`` for each observed metric, and ``DROPPED`` rows."""
+        if not self._ended[str(query.runId)].wait(wait_seconds):
+            raise RuntimeError(f"no report that streaming query {query.id} ended within {wait_seconds} seconds")
+        return self._totals[str(query.runId)]
 
 
 def batch_folder(root: str, batch_id: int) -> str:

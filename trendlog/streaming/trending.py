@@ -27,13 +27,18 @@ from pyspark.sql import types as T
 from trendlog.functions.tokens import hashtags
 from trendlog.operators.text import leaderboard
 from trendlog.sinks import http
-from trendlog.sources.tables import FEED_POSTS
+from trendlog.sources.tables import FEED_POSTS, required
 from trendlog.streaming.runner import batch_folder, start
 
 POST_COLUMNS = ["post_id", "ts", "arrived_at", "lang", "text"]
 DASHBOARD_URL = "http://localhost:8080/update"
 
 
+def post_columns(posts: DataFrame) -> DataFrame:
+    """The columns the jobs use; a row without an id, time or text fails the query."""
+    return posts.select(*(F.col(c) if c == "lang" else required(c) for c in POST_COLUMNS))
+
+
 def read_post_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None,
                      fmt: str = "parquet") -> DataFrame:
     """The post feed as an unbounded stream with the declared feed schema.
@@ -47,7 +52,7 @@ def read_post_stream(spark: SparkSession, path: str, max_files_per_trigger: int
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if fmt == "json":
         reader = reader.option("mode", "FAILFAST")
-    return reader.load(path).select(*POST_COLUMNS)
+    return post_columns(reader.load(path))
 
 
 def hashtag_rows(posts: DataFrame, keep: list[str] | None = None) -> DataFrame:
