@@ -8,13 +8,15 @@ compared. Words are ranked by their count over all documents.
 
 The benchmark is taken in blocks of bounded size, each of which is broadcast, so it may be of any
 size. Null texts and texts without words hold nothing and match nothing. Repeated items count once
-by their id. Windows of an item without an id count as hits but are listed under no item.
+by their id. Windows of an item without an id count as hits but are listed under no item. Documents are
+judged row by row, so repeated and missing ids change nothing.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import reduce
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -124,7 +126,8 @@ def _places(words: Words, index: tuple[np.ndarray, ...]) -> tuple[np.ndarray, np
 
 
 def _find(docs: DataFrame, block: pa.Table, size: int) -> DataFrame:
-    """For each document: its words, the places of those hit by windows of the block, the items found."""
+    """For each row: its columns but the text, its words, the places of those hit by windows of the block, the items found."""
+    keep = [c for c in docs.columns if c != "text"]
     index = WindowIndex(block, size)
     arrays = index.arrange(_count_words(docs, index.vocabulary))
     shared = docs.sparkSession.sparkContext.broadcast((arrays, index.items_of_windows()))
@@ -145,16 +148,16 @@ def _find(docs: DataFrame, block: pa.Table, size: int) -> DataFrame:
                 names[doc].update(items[number])
             yield pa.RecordBatch.from_arrays(
                 [
-                    batch.column("doc_id"),
+                    *(batch.column(c) for c in keep),
                     pa.array(words.counts, pa.int64()),
                     pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(inside, pa.int64())),
                     pa.array([sorted(x) for x in names], pa.list_(pa.string())),
                 ],
-                ["doc_id", "n_words", "hit_words", "items"],
+                [*keep, "n_words", "hit_words", "items"],
             )
 
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.mapInArrow(find, f"doc_id {kind}, n_words long, hit_words array<long>, items array<string>")
+    kinds = "".join(f"{c} {docs.schema[c].dataType.simpleString()}, " for c in keep)
+    return docs.mapInArrow(find, f"{kinds}n_words long, hit_words array<long>, items array<string>")
 
 
 def find_items(docs: DataFrame, items: DataFrame, size: int = WINDOW_WORDS, block_bytes: int = BLOCK_BYTES) -> DataFrame:
@@ -163,15 +166,19 @@ def find_items(docs: DataFrame, items: DataFrame, size: int = WINDOW_WORDS, bloc
     ``hit_words`` are the places of the words inside any occurrence of a window, counted from zero;
     ``items`` are the ids of the items found, as text, sorted.
     """
-    docs = docs.select("doc_id", "text")
-    parts = [_find(docs, block, size) for block in _blocks(items.select("item_id", "text"), block_bytes)]
-    if len(parts) == 1:
-        return parts[0]
-    return reduce(DataFrame.unionAll, parts).groupBy("doc_id").agg(
+    docs, blocks = docs.select("doc_id", "text"), _blocks(items.select("item_id", "text"), block_bytes)
+    first, second = next(blocks), next(blocks, None)
+    if second is None:
+        return _find(docs, first, size)
+    # Each row is told apart by a number of its own while the results of several blocks are merged.
+    docs = stored(docs.withColumn("row_number", F.monotonically_increasing_id()), "numbered-documents")
+    parts = [_find(docs, block, size) for block in chain((first, second), blocks)]
+    return reduce(DataFrame.unionAll, parts).groupBy("row_number").agg(
+        F.first("doc_id").alias("doc_id"),
         F.max("n_words").alias("n_words"),
         F.array_sort(F.array_distinct(F.flatten(F.collect_list("hit_words")))).alias("hit_words"),
         F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"),
-    )
+    ).drop("row_number")
 
 
 def is_contaminated(hit: Column, words: Column) -> Column:
@@ -181,5 +188,9 @@ def is_contaminated(hit: Column, words: Column) -> Column:
 
 def drop_contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
     """The rows of ``docs``, with all their columns, that are not contaminated by ``items``."""
-    found = find_items(docs, items).where(is_contaminated(F.size("hit_words"), F.col("n_words")))
-    return docs.join(stored(found.select("doc_id"), "contaminated"), "doc_id", "left_anti").select(docs.columns)
+    number = "row_number"
+    while number in docs.columns:
+        number += "_"
+    docs = stored(docs.withColumn(number, F.monotonically_increasing_id()), "numbered-documents")
+    found = find_items(docs.select(F.col(number).alias("doc_id"), "text"), items).where(is_contaminated(F.size("hit_words"), F.col("n_words")))
+    return docs.join(stored(found.select(F.col("doc_id").alias(number)), "contaminated"), number, "left_anti").drop(number)

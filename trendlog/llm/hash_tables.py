@@ -149,5 +149,5 @@ def build_table(docs: DataFrame, rows: Callable[[Iterator[pa.RecordBatch]], Iter
             yield write(current, held)
 
     blocks = docs.mapInArrow(send, "number int, " + ", ".join(f"{c} binary" for c in kinds))
-    written = blocks.repartition(1 << bits, "number").sortWithinPartitions("number").mapInArrow(gather, "number int, n long")
+    written = blocks.repartitionById(1 << bits, "number").sortWithinPartitions("number").mapInArrow(gather, "number int, n long")
     return HashTable(folder, bits, kinds, {r["number"]: r["n"] for r in written.collect()})

@@ -7,7 +7,8 @@ affordable. The network is trained in numpy, by backpropagation through time, on
 labelled documents whose size is a parameter; the weights are a few thousand numbers.
 
 A null text, or one without a letter, is of language ``und`` with score 0. So are all texts when no
-labelled text with a letter is there to learn from. Rows without a language are never learned from.
+labelled text with a letter is there to learn from. Rows without a language are never learned from, and
+repeated texts are learned from once.
 """
 
 from __future__ import annotations
@@ -21,13 +22,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trendlog.llm.words import slices, text_bytes
+from trendlog.operators.ranking import top_k_per_group
 
 STRETCH = 64
 HIDDEN = 12
 
-# Labelled documents to learn from, for each language, and the bytes taken from each of them.
+# Labelled documents to learn from, for each language.
 SAMPLE_DOCS = 300
-SAMPLE_CHARS = 2000
 
 STEPS = 400
 BATCH = 256
@@ -120,8 +121,8 @@ def train(texts: list[bytes], labels: list[str], steps: int = STEPS, hidden: int
     net = Network(languages, Reader(rng, hidden), Reader(rng, hidden), rng.normal(0, 0.1, (2 * hidden + 1, len(languages))).astype(np.float32))
     weights = [net.ahead.inputs, net.ahead.inner, net.back.inputs, net.back.inner, net.out]
     first, second = ([np.zeros_like(w) for w in weights] for _ in range(2))
-    target = np.arange(BATCH) % len(languages)
     for step in range(1, steps + 1):
+        target = (np.arange(BATCH) + step * BATCH) % len(languages)
         starts = [rng.integers(0, len(joined[k]) - STRETCH) for k in target]
         codes = np.stack([joined[k][s : s + STRETCH] for k, s in zip(target, starts)], 1)
         traces: tuple[list, list] = ([], [])
@@ -148,19 +149,13 @@ def _has_letter(text: Column) -> Column:
 
 
 def learn(docs: DataFrame, sample_docs: int = SAMPLE_DOCS, steps: int = STEPS) -> Network | None:
-    """A network learned from ``text`` and ``lang`` of about ``sample_docs`` documents of each language.
+    """A network learned from ``text`` and ``lang`` of up to ``sample_docs`` different documents of each language.
 
-    From each, one excerpt is taken at a place given by a hash. None if there is nothing to learn.
+    Those with the lowest hashes are taken, whole. None if there is nothing to learn.
     """
-    known = docs.where(F.col("lang").isNotNull() & _has_letter(F.col("text"))).select("lang", "text")
-    counts = {r["lang"]: r["count"] for r in known.groupBy("lang").count().collect()}
-    if not counts:
-        return None
-    chance = F.create_map(*(F.lit(x) for lang, n in counts.items() for x in (lang, sample_docs / n)))[F.col("lang")]
-    mixed = F.xxhash64("text")
-    place = F.pmod(mixed, F.greatest(F.length("text") - SAMPLE_CHARS, F.lit(1))).cast("int") + 1
-    chosen = known.where(F.pmod(mixed, F.lit(1_000_000)) < chance * 1_000_000).distinct()
-    rows = chosen.select("lang", F.col("text").substr(place, F.lit(SAMPLE_CHARS)).alias("text")).orderBy("lang", "text").collect()
+    known = docs.where(F.col("lang").isNotNull() & _has_letter(F.col("text"))).select("lang", "text", F.xxhash64("text").alias("mixed"))
+    chosen = top_k_per_group(known.select("lang", "mixed").distinct(), ["lang"], [F.col("mixed")], sample_docs).select("lang", "mixed")
+    rows = known.join(F.broadcast(chosen), ["lang", "mixed"]).select("lang", "text").distinct().orderBy("lang", "text").collect()
     return train([r["text"].encode() for r in rows], [r["lang"] for r in rows], steps) if rows else None
 
 

@@ -99,9 +99,9 @@ def train(docs: DataFrame) -> Model:
     def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in slices(batches):
             tokens, before, _ = _tokens(batch.column("text"))
-            yield {"key": _pairs(before, tokens), "n": np.ones(len(tokens), np.int32)}
+            yield {"key": _pairs(before, tokens), "n": np.ones(len(tokens), np.int64)}
 
-    pair_table = build_table(docs, pairs, {"key": "u8", "n": "i4"}, bits, count_keys, name="word-pairs")
+    pair_table = build_table(docs, pairs, {"key": "u8", "n": "i8"}, bits, count_keys, name="word-pairs")
     parts = ("n", "preceding", "once", "twice", "more")
 
     def words(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:

@@ -62,10 +62,15 @@ def find_first_windows(docs: DataFrame, size: int = WINDOW_WORDS, phrase: int =
             chosen = phrases[_sliding(by_window, width, np.maximum) == phrases]
             yield {"key": chosen, "n": np.ones(len(chosen), np.int32)}
 
+    def count_to_two(columns: Columns) -> Columns:
+        """Counts beyond two tell nothing more, and cannot outgrow their type."""
+        columns = count_keys(columns)
+        return columns | {"n": np.minimum(columns["n"], 2)}
+
     def recurring(columns: Columns) -> Columns:
         return {c: x[columns["n"] > 1] for c, x in columns.items()}
 
-    table = build_table(docs, marks, {"key": "u8", "n": "i4"}, bits, count_keys, recurring, "recurring-phrases")
+    table = build_table(docs, marks, {"key": "u8", "n": "i4"}, bits, count_to_two, recurring, "recurring-phrases")
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in slices(batches):
@@ -82,7 +87,7 @@ def find_first_windows(docs: DataFrame, size: int = WINDOW_WORDS, phrase: int =
         columns = {c: x[order] for c, x in columns.items()}
         keys = columns["key"]
         new = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])) if len(keys) else np.zeros(0, np.int64)
-        return {c: x[new] for c, x in columns.items()} | {"n": np.add.reduceat(columns["n"], new) if len(new) else columns["n"]}
+        return {c: x[new] for c, x in columns.items()} | {"n": np.minimum(np.add.reduceat(columns["n"], new), 2) if len(new) else columns["n"]}
 
     kinds = {"key": "u8", "n": "i4", "doc": "i8", "place": "i4"}
     return table, build_table(docs, windows, kinds, bits, first, recurring, "first-windows")
