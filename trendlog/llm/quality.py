@@ -141,7 +141,7 @@ RULES: tuple[Rule, ...] = (*BASE_RULES, many_symbols, repeated_lines, shouting,
 
 def cascade_order(docs: DataFrame, rules: tuple[Rule, ...] = RULES, column: str = "text",
                   sample_rows: int = SAMPLE_ROWS) -> tuple[Rule, ...]:
-    """The rules by documents rejected per second, as measured on up to ``sample_rows`` rows."""
+    """The rules by documents rejected per second, as measured on about ``sample_rows`` rows where they are read."""
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
@@ -152,7 +152,9 @@ def cascade_order(docs: DataFrame, rules: tuple[Rule, ...] = RULES, column: str
                 rows.append((i, time.perf_counter() - began, rejected))
             yield pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*rows)], ["rule", "seconds", "rejected"])
 
-    sample = docs.select(docs[column].alias("text")).limit(sample_rows)
+    sample, rows = docs.select(docs[column].alias("text")), docs.count()
+    if rows > sample_rows:
+        sample = sample.sample(sample_rows / rows, seed=1)
     seen = sample.mapInArrow(measure, "rule long, seconds double, rejected long").groupBy("rule").sum("seconds", "rejected")
     gain = {r[0]: r[2] / max(r[1], 1e-9) for r in seen.collect()}
     return tuple(rules[i] for i in sorted(range(len(rules)), key=lambda i: (-gain.get(i, 0.0), i)))
