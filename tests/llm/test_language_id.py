@@ -41,3 +41,10 @@ def test_texts_without_letters_and_nothing_to_learn(odd_documents):
         assert (got[d]["lang_pred"] == "und") == empty and (got[d]["score"] == 0) == empty
     assert language_id.learn(odd_documents.withColumn("lang", F.lit(None).cast("string"))) is None
     assert {r["lang_pred"] for r in language_id.predict(odd_documents, None).collect()} == {"und"}
+
+
+def test_a_language_with_few_different_texts_is_learned(spark):
+    """Made-up rows: thousands of copies of two texts, and many different ones of another language."""
+    rows = [("aa", f"uno due {i % 2}") for i in range(3000)] + [("bb", f"xyz wvu {i}") for i in range(500)] + [(None, "none")]
+    net = language_id.learn(spark.createDataFrame(rows, "lang string, text string"), sample_docs=1, steps=2)
+    assert net.languages == ["aa", "bb"]

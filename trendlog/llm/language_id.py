@@ -22,7 +22,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trendlog.llm.words import slices, text_bytes
-from trendlog.operators.ranking import top_k_per_group
 
 STRETCH = 64
 HIDDEN = 12
@@ -149,14 +148,20 @@ def _has_letter(text: Column) -> Column:
 
 
 def learn(docs: DataFrame, sample_docs: int = SAMPLE_DOCS, steps: int = STEPS) -> Network | None:
-    """A network learned from ``text`` and ``lang`` of up to ``sample_docs`` different documents of each language.
+    """A network learned from ``text`` and ``lang`` of about ``sample_docs`` different documents of each language.
 
-    Those with the lowest hashes are taken, whole. None if there is nothing to learn.
+    A hash of the text decides which are taken, whole; that with the lowest hash always is, so no language
+    is left out. None if there is nothing to learn.
     """
     known = docs.where(F.col("lang").isNotNull() & _has_letter(F.col("text"))).select("lang", "text", F.xxhash64("text").alias("mixed"))
-    chosen = top_k_per_group(known.select("lang", "mixed").distinct(), ["lang"], [F.col("mixed")], sample_docs).select("lang", "mixed")
-    rows = known.join(F.broadcast(chosen), ["lang", "mixed"]).select("lang", "text").distinct().orderBy("lang", "text").collect()
-    return train([r["text"].encode() for r in rows], [r["lang"] for r in rows], steps) if rows else None
+    found = known.groupBy("lang").agg(F.countDistinct("mixed").alias("n"), F.min("mixed").alias("lowest")).collect()
+    if not found:
+        return None
+    share = F.create_map(*(F.lit(x) for r in found for x in (r["lang"], 1_000_000 * sample_docs / r["n"])))[F.col("lang")]
+    lowest = F.create_map(*(F.lit(x).cast(kind) for r in found for x, kind in ((r["lang"], "string"), (r["lowest"], "long"))))[F.col("lang")]
+    chosen = known.where((F.pmod("mixed", F.lit(1_000_000)) < share) | (F.col("mixed") == lowest))
+    rows = chosen.select("lang", "text").distinct().orderBy("lang", "text").collect()
+    return train([r["text"].encode() for r in rows], [r["lang"] for r in rows], steps)
 
 
 def predict(docs: DataFrame, net: Network | None) -> DataFrame:
