@@ -97,3 +97,26 @@ def test_stalled_keys_with_ties_and_one_large_attempt(spark):
     df = spark.createDataFrame(rows + large, "node string, task_id long, attempt int, key string, ts timestamp").repartition(6)
     got = {r.task_id: tuple(r)[3:] for r in telemetry.stalled_keys(df).collect()}
     assert got == {1: (12, 5, "c", 5 / 12), 3: (0, 0, "y", None), 9: (3699, 701, "k01235", 701 / 3699)}
+
+
+def test_numbers_of_templates(spark):
+    """Repeated keys and holes, nested values that repeat keys, and all that is no number."""
+    texts = ['{"a":1,"a":2.5,"b":7}', '{"a":"3"}', '{"a":1e400}', '{"a":4,"c":{"x":1,"x":2}}', '{"a":true}', '{"a":null}', '{"a":[1]}', '{"a":9} x', "[1]", None,
+             '{"a":-1e2}', '{"a":6,"a":"six"}', '{"A":8}', '{"a":4}']
+    rows = [(i, T0, "{a} {a} {@c}", t) for i, t in enumerate(texts)] + [(0, T0, "{a} {a} {@c}", texts[0]), (99, at(86_400_000), "{a} {a} {@c}", '{"a":0}')]
+    got = templates.log_metrics(spark.createDataFrame(rows, "event_id int, ts timestamp, message_template string, properties_json string")).orderBy("day").collect()
+    assert [tuple(r)[1:] for r in got] == [("a", T0.date(), 4, -100.0, 4.0, -22.375, 4.0), ("a", at(86_400_000).date(), 1, 0.0, 0.0, 0.0, 0.0)]
+
+
+def test_precursors_at_the_borders_of_ten_minutes(spark):
+    """Failures at the same time, just within and just beyond the limit, on a node with most events."""
+    rng, limit = random.Random(4), 600_000
+    rows = [(i, at(rng.choice([0, 1, limit, limit + 1]) + rng.randrange(9) * limit), rng.choice(["Error", "Fatal", "error"] + ["Debug"] * 30), f"m{i % 5}", rng.choice(["hot", "hot", "b"]))
+            for i in range(300)]
+    df = spark.createDataFrame([(i, t, level, m, f'{{"node":"x","node":"{n}"}}') for i, t, level, m, n in rows + rows[:50]] + [(999, T0, "Fatal", "m0", '{"node":5}')],
+                               "event_id int, ts timestamp, level string, message_template string, properties_json string")
+    followed = Counter(m for _, t, _, m, n in rows
+                       if any(o == n and level in ("Error", "Fatal") and t < f <= t + datetime.timedelta(minutes=10) for _, f, level, _, o in rows))
+    got = {r[0]: (r[1], r[2], round(r[4], 9)) for r in incidents.failure_precursors(df).collect()}
+    assert got == {f"m{k}": (60, followed[f"m{k}"], round(followed[f"m{k}"] / 60 / (followed.total() / 300), 9)) for k in range(5)}
+    assert {r[4] for r in incidents.failure_precursors(df.where("level = 'Debug'")).collect()} == {None}

@@ -66,6 +66,9 @@ CASES = [
     (hashtags.hashtag_bursts, hashtags.HASHTAG_BURSTS_SQL),
     (incidents.request_timelines, incidents.REQUEST_TIMELINES_SQL),
     (incidents.failure_groups, incidents.FAILURE_GROUPS_SQL),
+    (incidents.failure_precursors, incidents.FAILURE_PRECURSORS_SQL),
+    (text.distinctive_words, text.DISTINCTIVE_WORDS_SQL),
+    (streams.replay_leaderboard, streams.REPLAYED_LEADERBOARDS_SQL),
 ]
 
 
@@ -90,3 +93,11 @@ def test_late_post_report_matches_statement_but_for_the_estimate(spark, folder):
     data_dir = os.path.join(data_root(), folder)
     got = rows_of_spark(reports.late_post_report(spark, data_dir).drop("p50_late_s"))
     assert_same_rows(got, rows_of_duck(duck(data_dir), reports.LATE_POSTS_PER_HOUR_SQL))
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_log_metrics_match_statement_but_for_the_estimate(spark, folder):
+    data_dir = os.path.join(data_root(), folder)
+    got = {tuple(r)[:3]: tuple(r)[3:7] for r in templates.log_metrics(spark, data_dir).collect()}
+    want = {r[:3]: r[3:] for r in duck(data_dir).execute(templates.LOG_METRICS_SQL).fetchall()}
+    assert got.keys() == want.keys() and all(got[k] == pytest.approx(want[k], rel=1e-12) for k in want)

@@ -42,18 +42,23 @@ def parse_props(text: Column | str) -> Column:
     return F.try_variant_get(F.try_parse_json(_col(text)), "$", PROPS_TYPE)
 
 
-def is_json_object(text: Column | str) -> Column:
-    """True when ``text`` is one JSON object and nothing after it; repeated keys are allowed.
+def _is_one_object(t: Column) -> Column:
+    """True when the text is one object in braces and nothing after it; its values are not checked.
 
     Put in brackets, a single value makes an array of one, and of two with another value behind it;
     text that goes on after the object, or closes the bracket itself, fails one of the two.
     """
-    t = _col(text)
     alone = F.json_array_length(F.concat(F.lit("["), t, F.lit("]"))) == 1
     followed = F.json_array_length(F.concat(F.lit("["), t, F.lit(",0]"))) == 2
+    return F.coalesce(t.rlike(r"^\s*\{") & alone & followed, F.lit(False))
+
+
+def is_json_object(text: Column | str) -> Column:
+    """True when ``text`` is one JSON object and nothing after it; repeated keys are allowed."""
+    t = _col(text)
     keys = F.json_object_keys(t)
     strict = F.try_parse_json(t).isNotNull() | (F.size(F.array_distinct(keys)) < F.size(keys))
-    return F.coalesce(t.rlike(r"^\s*\{") & alone & followed & strict, F.lit(False))
+    return _is_one_object(t) & F.coalesce(strict, F.lit(False))
 
 
 def props_or_empty(text: Column | str) -> Column:
@@ -259,6 +264,25 @@ def limit_json_depth(max_depth: int = 10):
     return capped
 
 
+def top_level_values(text: Column | str) -> Column:
+    """The members of a JSON object as ``array<struct<key, value variant>>``, repeated keys kept in order.
+
+    Null for text that is no JSON object. Where a nested value repeats a key, which no variant can
+    hold, nested values are read as nulls; only such rows go through Python.
+    """
+    members = "map<string,variant>"
+    t = F.when(_is_one_object(_col(text)), _col(text))
+    parsed = F.from_json(t, members)
+    flat = limit_json_depth(1)(F.when(parsed.isNull(), t))
+    return F.map_entries(F.coalesce(parsed, F.from_json(flat, members)))
+
+
+def last_value(members: Column, key: Column | str) -> Column:
+    """The last value of ``key`` among ``top_level_values``; null if there is none."""
+    wanted = F.lit(key) if isinstance(key, str) else key
+    return F.try_element_at(F.filter(members, lambda m: m["key"] == wanted), F.lit(-1))["value"]
+
+
 # Property text whose variant form would print differently from the exact
 # export: numbers ending in a zero decimal, exponents, negative zero, very
 # long digit runs, \u escapes, and characters from U+E000 up (variant keys

@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trendlog.functions.json import json_kind
+from trendlog.functions.json import json_kind, last_value, top_level_values
 from trendlog.functions.levels import LEVELS, level_ordinal
+from trendlog.operators.events import dedupe_events
+from trendlog.session import cut_lineage
 
 
 def resolved_text(name: str, props_col: str = "properties_json", scopes_col: str = "scopes_json") -> Column:
@@ -84,3 +86,40 @@ def failure_groups(events: DataFrame) -> DataFrame:
         F.sum("_n").alias("n_events"), F.count("message_template").alias("n_templates"),
         F.min("_first").alias("first_ts"), F.max("_last").alias("last_ts"),
     )
+
+
+def failure_precursors(events: DataFrame, minutes: int = 10, min_events: int = 10) -> DataFrame:
+    """Per template with more than ``min_events`` events: how often a failure follows on the same node.
+
+    An event is followed if its node has an Error or Fatal event later than it, at most ``minutes``
+    later. Time is cut into spans of that length: such a failure lies in the event's own span,
+    after it, or early enough in the next one. So the latest failure of the own span and the
+    first of the next decide, and events meet one row per node and span instead of all failures.
+    ``lift`` compares the template's share of followed events with that of all events. Events without a text in
+    their own ``node`` property are left out; rows that share ``event_id`` count once.
+    """
+    length = minutes * 60 * 1_000_000
+    node = last_value(top_level_values("properties_json"), "node")
+    told = events.select(
+        "event_id", "message_template", F.unix_micros("ts").alias("at"), F.col("level").isin("Error", "Fatal").alias("failed"),
+        F.when(json_kind(node) == "string", F.try_variant_get(node, "$", "string")).alias("node"),
+    ).where(F.col("node").isNotNull())
+    placed = cut_lineage(dedupe_events(told).withColumn("span", F.floor(F.col("at") / F.lit(length))))
+
+    spans = placed.where("failed").groupBy("node", "span").agg(F.min("at").alias("first"), F.max("at").alias("last"))
+    unknown = F.lit(None).cast("long")
+    own = spans.select("node", "span", "last", unknown.alias("next"))
+    before = spans.select("node", (F.col("span") - 1).alias("span"), unknown.alias("last"), F.col("first").alias("next"))
+    failures = own.unionByName(before).groupBy("node", "span").agg(F.max("last").alias("last"), F.max("next").alias("next"))
+
+    follows = F.coalesce(F.col("last") > F.col("at"), F.lit(False)) | F.coalesce(F.col("next") - F.col("at") <= length, F.lit(False))
+    counted = placed.join(failures, ["node", "span"], "left").groupBy("message_template").agg(
+        F.count(F.lit(1)).alias("n_events"), F.count_if(follows).alias("n_followed")
+    )
+    counted = cut_lineage(counted)
+    total, followed = counted.agg(F.sum("n_events"), F.sum("n_followed")).first()
+    share = F.col("n_followed") / F.col("n_events")
+    usual = F.lit(followed / total if followed else None).cast("double")
+    return counted.where(F.col("n_events") > min_events).select(
+        "message_template", "n_events", "n_followed", share.alias("followed_share"), (share / usual).alias("lift")
+    )

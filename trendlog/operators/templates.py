@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trendlog.functions import templates as TM
-from trendlog.functions.json import props_json, props_or_empty
+from trendlog.functions.json import json_kind, last_value, props_json, props_or_empty, top_level_values
+from trendlog.operators.events import dedupe_events
 
 ARGS_TYPE = "array<variant>"
 
@@ -88,9 +89,6 @@ def render_messages(events: DataFrame, template_col: str = "message_template",
     return staged.withColumn(out, message).drop("_props", "_toks", "_nested")
 
 
-__all__ = ["template_catalog", "bind_events", "audit_templates", "render_messages"]
-
-
 # A word, between spaces, that holds a digit.
 VALUE_WORD = r"(?<![^ ])[^ 0-9]*+[0-9][^ ]*+"
 
@@ -110,3 +108,28 @@ def unstructured_messages(events: DataFrame) -> DataFrame:
         F.sum("n_events").alias("n_events"), F.count(F.lit(1)).alias("n_messages"), F.min("message_template").alias("example")
     )
     return grouped.where(F.col("n_messages") >= 2)
+
+
+def log_metrics(events: DataFrame) -> DataFrame:
+    """Daily volume, range, mean and 95th percentile of each number that a template's holes carry.
+
+    Only top-level JSON numbers within the range of a double count, once per event and name; of a
+    repeated key the last value counts. Rows sharing an id are copies. Events are cut to their
+    numbers before the shuffle, and one template in most events is reduced within tasks.
+    """
+    staged = events.withColumn("_members", top_level_values("properties_json")).withColumn(
+        "_names", F.array_distinct(TM.hole_names(TM.tokens(F.col("message_template"))))
+    )
+
+    def number(name):
+        value = last_value(F.col("_members"), name)
+        return F.struct(name.alias("name"), F.when(json_kind(value) == "number", F.try_variant_get(value, "$", "double")).alias("value"))
+
+    numbers = F.filter(F.transform("_names", number), lambda n: n["value"].isNotNull())
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("ts") / F.lit(86400)).cast("int"))
+    carried = staged.select("event_id", "message_template", day.alias("day"), numbers.alias("numbers")).where(F.size("numbers") > 0)
+    values = dedupe_events(carried).select("message_template", "day", F.inline("numbers"))
+    return values.groupBy("message_template", "name", "day").agg(
+        F.count(F.lit(1)).alias("n_values"), F.min("value").alias("min_value"), F.max("value").alias("max_value"),
+        F.avg("value").alias("mean_value"), F.percentile_approx("value", 0.95, 1000).alias("p95"),
+    )

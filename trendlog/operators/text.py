@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trendlog.functions.tokens import hashtags, tokenizer
-from trendlog.operators.ranking import global_rank, top_k
+from trendlog.operators.ranking import global_rank, top_k, top_k_per_group
 
 
 def tokenize(df: DataFrame, text_col: str = "text", how: str = "delimiters", keep: list[str] | None = None,
@@ -86,3 +86,19 @@ def distinct_estimate(tokens: DataFrame, token_col: str = "token", lg_k: int = 1
         F.count(F.lit(1)).alias("n_tokens"),
         F.hll_sketch_estimate(F.hll_sketch_agg(F.col(token_col), lg_k)).cast("long").alias("n_distinct_est"),
     )
+
+
+def distinctive_words(lines: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` words of each file that set it apart: frequent in it, and in few other files.
+
+    The score is the word's count times the logarithm of all files over those that hold it.
+    Words of every file, the most frequent ones, are left out before the counts meet the
+    number of files, so no word brings a row for every file to the join.
+    """
+    words = lines.select("file_name", F.explode(tokenizer("delimiters")(F.col("text"))).alias("word"))
+    counted = words.groupBy("file_name", "word").agg(F.count(F.lit(1)).alias("count"))
+    files = lines.select("file_name").distinct().count()
+    spread = counted.groupBy("word").agg(F.count(F.lit(1)).alias("n_files")).where(F.col("n_files") < files)
+    score = F.round(F.col("count") * F.ln(F.lit(float(files)) / F.col("n_files")), 6)
+    scored = counted.join(spread, "word").select("file_name", "word", "count", "n_files", score.alias("score"))
+    return top_k_per_group(scored, ["file_name"], [F.desc("score"), F.asc("word")], k)

@@ -22,7 +22,7 @@ from trendlog.session import new_work_dir
 from trendlog.sinks import http
 from trendlog.sinks.log_files import archive_listing
 from trendlog.sources.tables import read_table, require_columns, stream_table, table_path
-from trendlog.streaming import logs, trending, upsert, windows
+from trendlog.streaming import logs, replay, trending, upsert, windows
 from trendlog.streaming.runner import DROPPED, ProgressTotals, batch_folder, run_to_end, start
 from trendlog.plans import text
 
@@ -129,6 +129,23 @@ def approx_trending_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
     return top_k(estimates.where(F.col("count") > F.lit(10)), by_count("hashtag"), 10)
 
 
+def bounded_live_leaderboard(spark: SparkSession, data_dir: str, transport=http.accept_all) -> DataFrame:
+    """The live top 10 hashtags with state of a fixed size; counts are at most 0.1% of all tags too high."""
+    root = new_work_dir(spark, "bounded-leaderboard")
+    publisher = trending.LeaderboardPublisher(f"{root}/snapshots", transport, changes_only=False)
+    rows = trending.hashtag_rows(_feed(spark, data_dir))
+    run_to_end(trending.start_bounded_leaderboard(rows, "hashtag", f"{root}/checkpoint", publisher, available_now=True))
+    return trending.latest_snapshot(spark, f"{root}/snapshots").select("hashtag", "count", "rank")
+
+
+def replay_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The top 10 hashtags as they stood at the end of every hour, from the feed replayed in arrival order."""
+    root = new_work_dir(spark, "replay")
+    posts = read_table(spark, data_dir, "feed_posts").select("arrived_at", "text")
+    replay.run_replay(replay.start_replay(posts, root))
+    return replay.hourly_leaderboards(spark, root)
+
+
 def _final_watermark(query) -> datetime.datetime:
     progress = query.lastProgress or {}
     mark = (progress.get("eventTime") or {}).get("watermark")
@@ -243,6 +260,12 @@ _ON_TIME_TAGS_SQL = r"""SELECT ts, token AS hashtag FROM (
     ELSE string_split_regex(regexp_replace(text, '[ \t\n\x0B\f\r]+\z', ''), '[ \t\n\x0B\f\r]+') END) AS token
   FROM feed_posts WHERE arrived_at <= ts + INTERVAL 2 HOUR)
 WHERE starts_with(token, '#')"""
+# The leaderboard at the end of every hour in which posts arrived.
+REPLAYED_LEADERBOARDS_SQL = f"""WITH h AS (SELECT DISTINCT date_trunc('hour', arrived_at) AS hour_start FROM feed_posts),
+c AS (SELECT date_trunc('hour', arrived_at) AS hour, hashtag, count(*) AS n FROM ({text.HASHTAG_OCCURRENCES_SQL}) GROUP BY ALL),
+t AS (SELECT hour_start, hashtag, CAST(sum(n) AS BIGINT) AS count FROM h JOIN c ON hour <= hour_start GROUP BY ALL HAVING sum(n) > 10)
+SELECT hour_start, hashtag, count, CAST(row_number() OVER (PARTITION BY hour_start ORDER BY count DESC, hashtag) AS INTEGER) AS rank
+FROM t QUALIFY rank <= 10"""
 HOURLY_TOP_HASHTAGS_SQL = f"""SELECT window_start, hashtag, count, CAST(rank AS INTEGER) AS rank FROM (
   SELECT window_start, hashtag, count,
          row_number() OVER (PARTITION BY window_start ORDER BY count DESC, hashtag) AS rank

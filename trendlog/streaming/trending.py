@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from trendlog.functions.tokens import hashtags
+from trendlog.operators.heavy_hitters import frequent_items
 from trendlog.operators.text import leaderboard
 from trendlog.sinks import http
 from trendlog.sources.tables import FEED_POSTS, required
@@ -84,11 +85,15 @@ def payload_frame(top: DataFrame, key: str = "hashtag", key_field: str = "Hashta
 
 
 class LeaderboardPublisher:
-    """``foreachBatch`` handler: rank the totals, print, post and store the snapshot."""
+    """``foreachBatch`` handler: rank the totals, print, post and store the snapshot.
+
+    With ``changes_only``, a batch brings the totals that changed, and the last
+    leaderboard is ranked with them. Otherwise it brings every total that could rank.
+    """
 
     def __init__(self, snapshots: str, transport=http.accept_all, url: str = DASHBOARD_URL,
                  key: str = "hashtag", key_field: str = "Hashtag", threshold: int = 10, k: int = 10,
-                 show: bool = True):
+                 show: bool = True, changes_only: bool = True):
         self.snapshots = snapshots
         self.transport = transport
         self.url = url
@@ -97,6 +102,7 @@ class LeaderboardPublisher:
         self.threshold = threshold
         self.k = k
         self.show = show
+        self.changes_only = changes_only
 
     def _previous(self, spark: SparkSession, batch_id: int) -> DataFrame | None:
         earlier = [b for b in stored_batches(spark, self.snapshots) if b < batch_id]
@@ -107,7 +113,7 @@ class LeaderboardPublisher:
     def __call__(self, changed: DataFrame, batch_id: int) -> None:
         spark = changed.sparkSession
         candidates = changed.select(self.key, "count")
-        previous = self._previous(spark, batch_id)
+        previous = self._previous(spark, batch_id) if self.changes_only else None
         if previous is not None:
             candidates = candidates.unionByName(previous).groupBy(self.key).agg(F.max("count").alias("count"))
         top = leaderboard(candidates, self.key, self.threshold, self.k)
@@ -136,6 +142,18 @@ def start_leaderboard(rows: DataFrame, key: str, checkpoint: str, publisher: Lea
     return start(writer, checkpoint, interval, available_now)
 
 
+def start_bounded_leaderboard(rows: DataFrame, key: str, checkpoint: str, publisher: LeaderboardPublisher,
+                              interval: str = "10 seconds", available_now: bool = False):
+    """As ``start_leaderboard``, with state of a fixed size and counts that may be too high.
+
+    The stream's only state is one summary of frequent items, which Spark keeps in the
+    checkpoint like any running aggregate. A count is never too low and exceeds the true total by at
+    most 0.035% of all rows read. ``publisher`` must take whole lists (``changes_only=False``).
+    """
+    totals = frequent_items(rows, key).select(F.col("item").alias(key), F.col("estimate").alias("count"))
+    return start(totals.writeStream.outputMode("complete").foreachBatch(publisher), checkpoint, interval, available_now)
+
+
 def stored_batches(spark: SparkSession, root: str) -> list[int]:
     """Batch ids of the complete snapshot folders under ``root``, ascending."""
     jvm = spark.sparkContext._jvm

@@ -19,6 +19,12 @@ from trendlog.streaming.trending import hashtag_rows
 VERSION_PREFIX = "version="
 
 
+def completed(spark: SparkSession, path: str) -> bool:
+    """True if a Spark job has written ``path`` to the end."""
+    mark = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS")
+    return mark.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(mark)
+
+
 def _versions(spark: SparkSession, root: str) -> list[int]:
     jvm = spark.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path(root)
