@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 import re
 import zlib
 from collections import Counter, defaultdict
@@ -37,6 +38,19 @@ def test_equal_texts_stay_together(spark, few):
     assert all(len(groups[f"copied {i}"]) == 1 for i in range(300))
 
 
+def test_groups_vote_for_the_shard_of_most_neighbours_with_room(spark):
+    """Compared with a plain count over made-up labels; ties may go either way."""
+    rng, room = random.Random(3), [4, 9, 0, 30, 7]
+    held = {link: Counter(rng.choices(range(5), k=rng.randint(2, 12))) for link in range(300)}
+    groups = spark.createDataFrame([(link, c.total()) for link, c in held.items()], "link long, n long")
+    labels = spark.createDataFrame([(link, k, n) for link, c in held.items() for k, n in c.items()], "link long, shard int, held long")
+    got = {r["link"]: r["home"] for r in sharding.vote(groups, labels, room, 0).collect()}
+    assert got.keys() == held.keys()
+    for link, counts in held.items():
+        open_shards = {k: n for k, n in counts.items() if room[k] >= counts.total()}
+        assert open_shards.get(got[link], 0) == max(open_shards.values(), default=0) and room[got[link]]
+
+
 def test_groups_are_cut_only_where_no_shard_has_room():
     room = [10, 10, 10]
     parts, left = sharding.fit_groups([(1, 14, 0), (2, 6, 0), (3, 7, 1), (4, 3, 1)], room, 10)

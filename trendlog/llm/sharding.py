@@ -1,10 +1,12 @@
 """Deal documents into shards of equal row counts, keeping linked documents together.
 
-Documents with equal text are linked. Linked documents start in shards given by a hash and then move
-by balanced label propagation: a group gathers in the shard that holds most of it, as long as the
-shard has room for the whole group. A group that finds its shard full moves as a whole to another one
-with room, until every group that fits somewhere is in one shard. Large groups go first, and the last
-few are fitted in one by one. A group larger than a shard fills as few shards as can hold it.
+Documents with equal text are linked. Linked documents start in shards given by a hash, their label, and
+then move by balanced label propagation. In every round, a join brings each document the labels of its
+neighbours, and it moves to the shard of most of them, up to the quota of that shard. As all members of a
+group are linked to each other, they hear the same votes and move together; labels are therefore kept as
+counts per group and shard. Shards without room for the group get no vote. Rounds go on until every
+group that fits somewhere is in one shard. Large groups go first, and the last few are fitted in one by
+one. A group larger than a shard fills as few shards as can hold it.
 Only groups too large for the room left in any shard are cut, and into as few parts as possible.
 
 Documents without links cut nothing wherever they go, so they fill up what the others leave free.
@@ -79,16 +81,37 @@ def fit_groups(groups: list, room: list[int], largest: int, cut: bool = False) -
     return parts, left
 
 
-def propagate(groups: DataFrame, capacity: list[int], few: int = FEW_GROUPS) -> DataFrame:
-    """(link, homes, ends) of ``groups`` (link, n, home): the shards of each group, and the number of its rows up to each."""
+def vote(groups: DataFrame, labels: DataFrame, room: list[int], turn: int, heard: bool = True) -> DataFrame:
+    """``groups`` (link, n) with ``home``: the shard of most neighbours, among those with room for the group.
+
+    ``labels`` (link, shard, held) counts the members of each group by shard. Where none of a group's
+    shards has room, or neighbours are not ``heard``, the home is drawn by free room.
+    """
+    bounds = F.array(*(F.lit(b) for b in accumulate(room)))
+    place = F.floor(_chance("link", F.lit(-turn - 1)) * sum(room))
+    drawn = F.least(F.size(F.filter(bounds, lambda b: b <= place)), F.lit(len(room) - 1))
+    if not heard:
+        return groups.select("link", "n", drawn.alias("home"))
+    welcome = labels.join(groups, "link").where(_lookup(room, F.col("shard")) >= F.col("n"))
+    most = F.max(F.struct("held", F.xxhash64("link", "shard").alias("tie"), "shard"))["shard"]
+    votes = welcome.groupBy("link").agg(most.alias("vote"))
+    return groups.join(votes, "link", "left").select("link", "n", F.coalesce("vote", drawn).alias("home"))
+
+
+def propagate(groups: DataFrame, labels: DataFrame, capacity: list[int], few: int = FEW_GROUPS) -> DataFrame:
+    """(link, homes, ends) of ``groups`` (link, n): the shards of each group, and the number of its rows up to each.
+
+    Each round joins the groups still cut with the labels of their members, and lets them into the
+    shard of most neighbours up to its quota, the room it has left.
+    """
     shards, room, largest = len(capacity), list(capacity), max(capacity)
     light = F.col("n") <= largest // 10
-    parts, late = fit_groups([tuple(r) for r in groups.where(~light).select("link", "n", "home").collect()], room, largest)
-    shard, home, turn = F.lit(None).cast("int"), F.col("home"), 0
-    left = groups.where(light)
+    parts, late = fit_groups([tuple(r) for r in vote(groups.where(~light), labels, room, 0).collect()], room, largest)
+    settled, left, turn, heard = [], groups.where(light), 0, True
     while left.count() > max(few, 10 * shards):
+        voted = stored(vote(left, labels, room, turn, heard), "shard-votes")
         at = F.floor(_chance("link", F.lit(turn)) * RANGES)
-        wanted = left.groupBy(home.alias("home"), at.alias("at")).agg(F.sum("n").alias("n")).collect()
+        wanted = voted.groupBy("home", at.alias("at")).agg(F.sum("n").alias("n")).collect()
         ends, full, before = [RANGES] * shards, set(), list(room)
         for r in sorted(wanted, key=lambda r: r["at"]):
             k = r["home"]
@@ -97,22 +120,21 @@ def propagate(groups: DataFrame, capacity: list[int], few: int = FEW_GROUPS) ->
             elif k not in full:
                 full.add(k)
                 ends[k] = r["at"]
-        if room == before:
-            break
-        shard = F.coalesce(shard, F.when(at < _lookup(ends, home), home))
-        left, turn = groups.where(light & shard.isNull()), turn + 1
-        bounds = F.array(*(F.lit(b) for b in accumulate(room)))
-        drawn = F.floor(_chance("link", F.lit(-turn)) * sum(room))
-        home = F.least(F.size(F.filter(bounds, lambda b: b <= drawn)), F.lit(shards - 1))
-    late += [tuple(r) for r in left.select("link", "n", "home").collect()]
+        let_in = at < _lookup(ends, F.col("home"))
+        settled.append(voted.where(let_in))
+        left, turn = voted.where(~let_in).select("link", "n"), turn + 1
+        # Neighbours may all name shards that are nearly full; the next round then spreads the groups.
+        heard = room != before
+    late += [tuple(r) for r in vote(left, labels, room, turn).collect()]
     for cut in (False, True):
         more, late = fit_groups(late, room, largest, cut)
         parts |= more
     fitted = [{"link": link, "homes": [k for k, _ in p], "ends": list(accumulate(n for _, n in p))} for link, p in parts.items()]
     kind = "array<struct<link: bigint, homes: array<int>, ends: array<bigint>>>"
-    fitted = groups.sparkSession.range(1).select(F.inline(F.from_json(F.lit(json.dumps(fitted)), kind)))
-    whole = groups.where(light & shard.isNotNull()).select("link", F.array(shard).alias("homes"), F.array("n").alias("ends"))
-    return whole.unionByName(fitted)
+    homes = groups.sparkSession.range(1).select(F.inline(F.from_json(F.lit(json.dumps(fitted)), kind)))
+    for whole in settled:
+        homes = homes.unionByName(whole.select("link", F.array("home").alias("homes"), F.array("n").alias("ends")))
+    return homes
 
 
 def shard_documents(docs: DataFrame, shards: int, few: int = FEW_GROUPS) -> DataFrame:
@@ -128,10 +150,10 @@ def shard_documents(docs: DataFrame, shards: int, few: int = FEW_GROUPS) -> Data
     total = rows.count()
     capacity = [total // shards + (k < total % shards) for k in range(shards)]
     start = F.pmod(F.xxhash64("doc_id"), F.lit(shards)).cast("int")
-    held = rows.groupBy("link", start.alias("start")).agg(F.count("*").alias("n"))
-    most = F.max(F.struct("n", F.xxhash64("link", "start").alias("tie"), "start"))["start"]
-    groups = stored(held.groupBy("link").agg(F.sum("n").alias("n"), most.alias("home")).where("n > 1"), "document-groups")
-    homes = stored(propagate(groups, capacity, few), "group-homes")
+    groups = stored(rows.groupBy("link").agg(F.count("*").alias("n")).where("n > 1"), "document-groups")
+    linked = rows.select("link", start.alias("shard")).join(groups.select("link"), "link")
+    labels = stored(linked.groupBy("link", "shard").agg(F.count("*").alias("held")), "shard-labels")
+    homes = stored(propagate(groups, labels, capacity, few), "group-homes")
     rows = stored(rows.join(homes, "link", "left"), "document-homes")
 
     cut = numbered(rows.where(F.size("homes") > 1).withColumn("order", F.xxhash64("doc_id")), "link", "order", total)
