@@ -1,4 +1,4 @@
-"""Leaderboards of fixed size and of a replayed feed, over feeds that the tests make up."""
+"""Leaderboards of fixed size, a replayed feed and live visits, over streams that the tests make up."""
 
 from __future__ import annotations
 
@@ -7,9 +7,9 @@ import random
 import tempfile
 from collections import Counter
 
-from trendlog.streaming import replay, trending
-from trendlog.streaming.runner import run_to_end
-from trendlog.sources.tables import FEED_POSTS
+from trendlog.sources.tables import CLICK_EVENTS, FEED_POSTS
+from trendlog.streaming import replay, trending, visits
+from trendlog.streaming.runner import run_to_end, start
 
 T0 = datetime.datetime(2024, 3, 1)
 
@@ -69,3 +69,30 @@ def test_replay_of_no_posts(spark):
     root = tempfile.mkdtemp(prefix="replay-")
     replay.run_replay(replay.start_replay(spark.createDataFrame([], "arrived_at timestamp, text string"), root))
     assert replay.hourly_leaderboards(spark, root).collect() == []
+
+
+def visits_by_hand(events):
+    found = set()
+    for user in {u for _, t, u, _ in events if u is not None and t}:
+        own = sorted((t, e, kind or "") for e, t, u, kind in events if u == user and t)
+        group = own[:1]
+        for click in own[1:] + [(datetime.datetime.max, 0, "")]:
+            if click[0] - group[-1][0] > datetime.timedelta(minutes=30):
+                found.add((user, group[0][0], group[-1][0], len({e for _, e, _ in group}), any(k == "purchase" for *_, k in group)))
+                group = []
+            group.append(click)
+    return found
+
+
+def test_visits_are_right_after_every_batch_and_restart(spark):
+    """Late clicks that join visits, pauses of exactly 30 minutes, copies, and one user with half of all clicks."""
+    root, rng, seen = tempfile.mkdtemp(prefix="visits-"), random.Random(6), []
+    for run in range(3):
+        new = [(rng.randrange(400), T0 + datetime.timedelta(minutes=10 * rng.randrange(150), microseconds=rng.choice([0, 0, 1])),
+                rng.choice([1, 1, 1, 2, 3, 4 + run, None]), rng.choice(["purchase", "view", "Purchase", "click", None])) for _ in range(60)]
+        seen += new + seen[:9] + [(1, None, 1, "purchase")]
+        spark.createDataFrame(new + seen[:9], CLICK_EVENTS).coalesce(1).write.mode("append").parquet(f"{root}/in")
+        clicks = spark.readStream.schema(CLICK_EVENTS).parquet(f"{root}/in")
+        run_to_end(start(clicks.writeStream.foreachBatch(visits.VisitTable(root)), f"{root}/checkpoint", available_now=True))
+        got = [tuple(r) for r in visits.current_visits(spark, root).collect()]
+        assert set(got) == visits_by_hand(seen) and len(got) == len(set(got))

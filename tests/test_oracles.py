@@ -68,6 +68,7 @@ CASES = [
     (incidents.failure_groups, incidents.FAILURE_GROUPS_SQL),
     (incidents.failure_precursors, incidents.FAILURE_PRECURSORS_SQL),
     (text.distinctive_words, text.DISTINCTIVE_WORDS_SQL),
+    (streams.live_visits, streams.VISITS_SQL),
     (streams.replay_leaderboard, streams.REPLAYED_LEADERBOARDS_SQL),
 ]
 

@@ -1,10 +1,11 @@
-"""Jobs over the stored post feeds: related hashtags and sudden topics."""
+"""Jobs over the stored post feeds: related hashtags, sudden topics and influential people."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from trendlog.operators import hashtags as ops
+from trendlog.operators import influence
 from trendlog.sources.tables import read_table
 
 
@@ -17,6 +18,10 @@ def hashtag_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hours in which a hashtag is used more than ten times as often as usual."""
     return ops.hashtag_bursts(read_table(spark, data_dir, "surge_posts").select("ts", "text"))
 
+def influential_authors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Everyone in the feed with their influence: those count most whom influential people mention."""
+    return influence.influential_authors(read_table(spark, data_dir, "feed_posts").select("author", "text"))
+
 
 _TAGS = r"list_filter(regexp_split_to_array(text, '[ \t\n\x0B\f\r]+'), lambda t: starts_with(t, '#'))"
 RELATED_HASHTAGS_SQL = f"""WITH t AS (SELECT DISTINCT post_id, unnest({_TAGS}) AS tag FROM feed_posts),

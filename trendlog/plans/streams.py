@@ -22,7 +22,7 @@ from trendlog.session import new_work_dir
 from trendlog.sinks import http
 from trendlog.sinks.log_files import archive_listing
 from trendlog.sources.tables import read_table, require_columns, stream_table, table_path
-from trendlog.streaming import logs, replay, trending, upsert, windows
+from trendlog.streaming import logs, replay, trending, upsert, visits, windows
 from trendlog.streaming.runner import DROPPED, ProgressTotals, batch_folder, run_to_end, start
 from trendlog.plans import text
 
@@ -146,6 +146,14 @@ def replay_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     return replay.hourly_leaderboards(spark, root)
 
 
+def live_visits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Visits per user of a click stream: how long people stay and whether they buy."""
+    root = new_work_dir(spark, "visits")
+    clicks = stream_table(spark, data_dir, "events")
+    run_to_end(start(clicks.writeStream.foreachBatch(visits.VisitTable(root)), f"{root}/checkpoint", available_now=True))
+    return visits.current_visits(spark, root)
+
+
 def _final_watermark(query) -> datetime.datetime:
     progress = query.lastProgress or {}
     mark = (progress.get("eventTime") or {}).get("watermark")
@@ -266,6 +274,13 @@ c AS (SELECT date_trunc('hour', arrived_at) AS hour, hashtag, count(*) AS n FROM
 t AS (SELECT hour_start, hashtag, CAST(sum(n) AS BIGINT) AS count FROM h JOIN c ON hour <= hour_start GROUP BY ALL HAVING sum(n) > 10)
 SELECT hour_start, hashtag, count, CAST(row_number() OVER (PARTITION BY hour_start ORDER BY count DESC, hashtag) AS INTEGER) AS rank
 FROM t QUALIFY rank <= 10"""
+# Clicks of a user with no pause of more than 30 minutes between them.
+VISITS_SQL = """WITH e AS (SELECT *, ts - lag(ts) OVER (PARTITION BY user_id ORDER BY ts) > INTERVAL 30 MINUTE AS pause
+  FROM events WHERE user_id IS NOT NULL AND ts IS NOT NULL),
+v AS (SELECT *, count_if(coalesce(pause, false)) OVER (PARTITION BY user_id ORDER BY ts) AS visit FROM e)
+SELECT user_id, min(ts) AS started_at, max(ts) AS ended_at, count(DISTINCT event_id) AS n_events,
+  coalesce(bool_or(event_type = 'purchase'), false) AS purchased
+FROM v GROUP BY user_id, visit"""
 HOURLY_TOP_HASHTAGS_SQL = f"""SELECT window_start, hashtag, count, CAST(rank AS INTEGER) AS rank FROM (
   SELECT window_start, hashtag, count,
          row_number() OVER (PARTITION BY window_start ORDER BY count DESC, hashtag) AS rank

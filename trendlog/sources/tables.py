@@ -120,6 +120,15 @@ CLUSTER_NODES = T.StructType(
     ]
 )
 
+CLICK_EVENTS = T.StructType(
+    [
+        T.StructField("event_id", T.LongType()),
+        T.StructField("ts", T.TimestampType()),
+        T.StructField("user_id", T.LongType()),
+        T.StructField("event_type", T.StringType()),
+    ]
+)
+
 SCHEMAS = {
     "text_lines": TEXT_LINES,
     "feed_posts": FEED_POSTS,
@@ -132,6 +141,7 @@ SCHEMAS = {
     "archive_lines": ARCHIVE_LINES,
     "level_changes": LEVEL_CHANGES,
     "cluster_nodes": CLUSTER_NODES,
+    "events": CLICK_EVENTS,
 }
 
 
