@@ -99,10 +99,11 @@ def failure_precursors(events: DataFrame, minutes: int = 10, min_events: int = 1
     their own ``node`` property are left out; rows that share ``event_id`` count once.
     """
     length = minutes * 60 * 1_000_000
-    node = last_value(top_level_values("properties_json"), "node")
-    told = events.select(
+    # Exploding an array of one keeps Spark from parsing the text again wherever the node is used.
+    node = F.explode(F.array(last_value(top_level_values("properties_json"), "node")))
+    told = events.select("event_id", "message_template", "ts", "level", node.alias("_node")).select(
         "event_id", "message_template", F.unix_micros("ts").alias("at"), F.col("level").isin("Error", "Fatal").alias("failed"),
-        F.when(json_kind(node) == "string", F.try_variant_get(node, "$", "string")).alias("node"),
+        F.when(json_kind(F.col("_node")) == "string", F.try_variant_get("_node", "$", "string")).alias("node"),
     ).where(F.col("node").isNotNull())
     placed = cut_lineage(dedupe_events(told).withColumn("span", F.floor(F.col("at") / F.lit(length))))
 

@@ -117,7 +117,8 @@ def log_metrics(events: DataFrame) -> DataFrame:
     repeated key the last value counts. Rows sharing an id are copies. Events are cut to their
     numbers before the shuffle, and one template in most events is reduced within tasks.
     """
-    staged = events.withColumn("_members", top_level_values("properties_json")).withColumn(
+    # Exploding an array of one keeps Spark from parsing the text again wherever the members are used.
+    staged = events.select("*", F.explode(F.array(top_level_values("properties_json"))).alias("_members")).withColumn(
         "_names", F.array_distinct(TM.hole_names(TM.tokens(F.col("message_template"))))
     )
 
