@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from hashlib import sha256
 
 import pytest
@@ -49,3 +50,15 @@ def test_one_and_no_documents(spark):
     assert fingerprints.compare_edited(none, 4).collect() == []
     row = fingerprints.compare_edited(spark.createDataFrame([(1, "ab cd")], "doc_id long, text string"), 4).first()
     assert row["near_next"] == 1 and row["edited_sha256"] == sha256(b"ab ab").hexdigest()
+
+
+def test_words_are_counted_inside_their_row(spark):
+    """No step gathers the words of many documents; made-up lists, some empty."""
+    lists = [([3, 1, 3, -7], [3, 5]), ([], [2, 2]), ([9], []), ([], []), ([4] * 500 + [0], [0, 4, 4])]
+    texts = spark.createDataFrame([(i, -i, *both) for i, both in enumerate(lists)], "key1 long, key2 long, own array<long>, new array<long>")
+    counted = fingerprints.count_words(texts)
+    want = {(i, -i, w, Counter(own)[w], Counter(new)[w]) for i, (own, new) in enumerate(lists) for w in {*own, *new}}
+    got = [tuple(r) for r in counted.collect()]
+    assert len(got) == len(want) and set(got) == want
+    plan = counted._jdf.queryExecution().executedPlan().toString()
+    assert not any(step in plan for step in ("Aggregate", "Exchange", "Sort ", "Window"))

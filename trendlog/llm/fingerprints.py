Edited fingerprints: count words inside each document's row

Symptom: edited_fingerprints spilled 2,507 MB over 0.51 GB of documents.
Evidence: all of it came from two hash aggregations by document and word, which held every word of all documents of a task (114 million rows in 51 tasks).
Fix: sort and count each document's words inside its own row, so that a task holds the words of one document at a time; results are the same.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 1380 -> 1211 s, shuffle 1.89 -> 1.89 GB, spill 2.39 -> 0.00 GB, read 2.05 -> 2.05 GB, longest task 51 -> 37 s, peak JVM execution memory of a task 1598 -> 390 MB; at 6 GB of input CPU 10205 -> 9280 s, shuffle 18.90 -> 18.90 GB, spill 32.93 -> 0.00 GB, read 20.61 -> 20.61 GB, longest task 60 -> 54 s, peak JVM execution memory of a task 1884 -> 374 MB; with hot keys, at 0.6 GB of input CPU 776 -> 681 s, shuffle 0.74 -> 0.74 GB, spill 1.23 -> 0.00 GB, read 0.73 -> 0.73 GB, longest task 43 -> 36 s, peak JVM execution memory of a task 1400 -> 326 MB.

@@ -46,6 +46,31 @@ def _sample(word: Column, weight: Column, place: int) -> Column:
     return ln_c - r * (F.floor(F.log(weight) / r + b) + F.lit(1) - b)
 
 
+def _words(text: str) -> Column:
+    """The hashes of a text's words, in their order."""
+    return F.transform(F.array_remove(F.split(text, _BLANKS + "+"), ""), lambda word: F.xxhash64(word))
+
+
+def count_words(texts: DataFrame) -> DataFrame:
+    """One row per key and ``word``, with its count in each of the lists ``own`` and ``new``.
+
+    Words are counted inside their row, so that a task holds those of one document at a time. Each list is
+    sorted together with one more copy of every word; both then have one run of equal words for each of them.
+    """
+    sides = ("own", "new")
+
+    def borders(run: str) -> Column:
+        """Where the runs begin, and where the last one ends."""
+        return F.filter(F.sequence(F.lit(0), F.size(run)), lambda i: ~F.get(run, i - 1).eqNullSafe(F.get(run, i))).alias(run)
+
+    listed = texts.select(*_KEY, *sides, F.sort_array(F.array_union(*sides)).alias("word"))
+    runs = listed.select(*_KEY, "word", *(F.sort_array(F.concat(side, "word")).alias(side) for side in sides))
+    found = runs.select(*_KEY, "word", *map(borders, sides))
+    spans = {f"{side}_{end}": F.slice(side, at, F.size("word")) for side in sides for at, end in ((1, "from"), (2, "to"))}
+    rows = found.withColumns(spans).select(*_KEY, F.inline(F.arrays_zip("word", *spans)))
+    return rows.select(*_KEY, "word", *((F.col(f"{side}_to") - F.col(f"{side}_from") - 1).alias(side) for side in sides))
+
+
 def _signatures(words: DataFrame, weights: dict[str, str], samples: int) -> DataFrame:
     """A column of ``samples`` codes per key for each of the ``weights``, null where no word has one.
 
@@ -96,20 +121,11 @@ def compare_edited(docs: DataFrame, samples: int = SAMPLES) -> DataFrame:
     both = _with_neighbours(docs)
     n = F.length("text")
     kept = F.substring("text", F.lit(1), n - F.floor(n / F.lit(2)).cast("int"))
-    both = both.select(*_KEY, "before", n.cast("long").alias("n_chars"), kept.alias("kept"), F.substring("text", F.length(kept) + 1, n).alias("end"), "start")
-    # Words up to the last blank before the cut are in both texts.
-    shared = F.regexp_extract("kept", f"(?s)^.*{_BLANKS}", 0)
-    cut = F.substring("kept", F.length(shared) + 1, F.length("kept"))
-    parts = F.array(
-        F.struct(shared.alias("part"), F.lit(1).alias("own"), F.lit(1).alias("new")),
-        F.struct(F.concat(cut, F.col("end")).alias("part"), F.lit(1).alias("own"), F.lit(0).alias("new")),
-        F.struct(F.concat(cut, F.col("start")).alias("part"), F.lit(0).alias("own"), F.lit(1).alias("new")),
-    )
-    words = both.select(*_KEY, F.inline(parts)).select(*_KEY, "own", "new", F.explode(F.split("part", _BLANKS + "+")).alias("word"))
-    counted = words.where(F.col("word") != "").groupBy(*_KEY, F.xxhash64("word").alias("word")).agg(F.sum("own").alias("own"), F.sum("new").alias("new"))
+    both = both.select(*_KEY, "before", n.cast("long").alias("n_chars"), "text", F.concat(kept, "start").alias("edited"))
+    counted = count_words(both.select(*_KEY, _words("text").alias("own"), _words("edited").alias("new")))
     signed = _signatures(counted, {"own": "codes", "new": "edited_codes"}, samples)
     no_words = F.array_repeat(F.lit(0).cast("long"), samples)
-    edited = both.select(*_KEY, "before", "n_chars", F.sha2(F.concat("kept", "start"), 256).alias("edited_sha256"))
+    edited = both.select(*_KEY, "before", "n_chars", F.sha2("edited", 256).alias("edited_sha256"))
     results = stored(edited.join(signed, _KEY, "left").withColumns({c: F.coalesce(c, no_words) for c in ("codes", "edited_codes")}), "signatures")
     following = results.select(F.col("before.key1").alias("key1"), F.col("before.key2").alias("key2"), F.col("codes").alias("next_codes"))
     text = F.coalesce("text", F.lit(""))
