@@ -260,3 +260,21 @@ def test_refused_log_batch_is_sent_again_unchanged(spark):
         posts[int(name[:3])][headers[http.BATCH_KEY_HEADER]] = body
     assert sorted(len(json.loads(b)["Events"]) for b in posts[202].values()) == [500, 1000]
     assert posts[503] and posts[503].items() <= posts[202].items()
+
+
+def test_delivered_ids_are_read_from_the_posted_bodies(spark, tmp_path, monkeypatch):
+    """Events are put into batches once. Made-up events: one comes twice, one has no time and so no JSON, one is too large."""
+    t0, plans, write = datetime.datetime(2024, 3, 1), {}, logs.write_batch
+    times = [(1, t0), (2, t0), (2, t0), (3, None), (4, t0)]
+    events = [(i, ts, "Warning", "x" * 9000 if i == 4 else "made up", None, None, None) for i, ts in times]
+
+    def recording(df, root, batch_id):
+        plans[os.path.basename(root)] = df._jdf.queryExecution().optimizedPlan().toString()
+        write(df, root, batch_id)
+
+    monkeypatch.setattr(logs, "write_batch", recording)
+    logs.LogServerBatches(str(tmp_path), "u", http.accept_all)(spark.createDataFrame(events, LOG_EVENTS), 0)
+    delivered = spark.read.parquet(f"{tmp_path}/delivered")
+    assert sorted(r.event_id for r in delivered.collect()) == [1, 2, 2]
+    assert delivered.columns[:3] == ["event_id", "bucket_start", "batch_no"]
+    assert "Window" in plans["bodies"] and "Window" not in plans["delivered"]

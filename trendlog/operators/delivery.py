Log delivery stream: record delivered ids from the posted bodies

Symptom: stream_log_delivery read each micro-batch's events eight times and put them into batches twice, once for the bodies and once for the list of delivered ids.
Evidence: over 80,811 events, eight scans of the cached events read 646,488 rows in 30 stages; the second half repeated the first.
Fix: each stored body lists its event ids, and the delivered ids are read from there once all bodies are accepted.
Effect: at 1 GB of input CPU 1119 -> 1036 s, shuffle 3.53 -> 2.49 GB, spill 0.00 -> 0.00 GB, read 6.83 -> 4.24 GB, longest task 61 -> 57 s, peak JVM execution memory of a task 487 -> 487 MB; at 6 GB of input CPU 4784 -> 4347 s, shuffle 21.31 -> 15.09 GB, spill 0.44 -> 0.15 GB, read 40.79 -> 25.30 GB, longest task 116 -> 134 s, peak JVM execution memory of a task 671 -> 671 MB; with hot keys, at 1 GB of input CPU 1106 -> 990 s, shuffle 3.52 -> 2.49 GB, spill 0.00 -> 0.00 GB, read 6.80 -> 4.23 GB, longest task 44 -> 45 s, peak JVM execution memory of a task 487 -> 487 MB.

@@ -91,15 +91,21 @@ def batch_summaries(assigned: DataFrame) -> DataFrame:
     )
 
 
-def batch_bodies(assigned: DataFrame, json_col: str = "json") -> DataFrame:
-    """One row per batch with its body ``{"Events":[...]}`` in batch order."""
+def batch_bodies(assigned: DataFrame, json_col: str = "json", ids_col: str | None = None) -> DataFrame:
+    """One row per batch with its body ``{"Events":[...]}`` in batch order.
+
+    With ``ids_col`` the batch also lists its event ids, in the same order.
+    """
+    cols = ["row_no", json_col] + (["event_id"] if ids_col else [])
     grouped = assigned.groupBy("bucket_start", "batch_no").agg(
         F.count(F.lit(1)).cast("int").alias("n_events"),
         F.min_by("event_id", "row_no").alias("first_event_id"),
         F.max_by("event_id", "row_no").alias("last_event_id"),
-        F.array_sort(F.collect_list(F.struct(F.col("row_no"), F.col(json_col)))).alias("_rows"),
+        F.array_sort(F.collect_list(F.struct(*cols))).alias("_rows"),
     )
     body = F.concat(F.lit('{"Events":['), F.array_join(F.transform("_rows", lambda r: r[json_col]), ","), F.lit("]}"))
+    if ids_col:
+        grouped = grouped.withColumn(ids_col, F.col("_rows.event_id"))
     return grouped.withColumn("body", body).withColumn(
         "batch_key", F.concat(F.unix_micros("bucket_start").cast("string"), F.lit("-"), F.col("batch_no").cast("string"))
     ).drop("_rows")

@@ -76,7 +76,8 @@ class LogServerBatches:
 
     Oversize events go to a quarantine folder with their size; the rest are
     packed into bodies of at most 1,000 events by event time and posted with
-    a stable key. The ids of delivered events are recorded per batch.
+    a stable key. The ids of delivered events are recorded per batch, as listed
+    beside the bodies that were posted.
     """
 
     def __init__(self, root: str, url: str, transport=http.http_transport, api_key: str | None = None,
@@ -94,14 +95,15 @@ class LogServerBatches:
             write_batch(flagged.where(~F.col("kept")).select("event_id", "ts", "level", "json_bytes"),
                         f"{self.root}/rejected", batch_id)
             assigned = delivery_ops.assign_batches(flagged.where(F.col("kept")))
-            bodies = delivery_ops.batch_bodies(assigned).withColumn(
+            bodies = delivery_ops.batch_bodies(assigned, ids_col="event_ids").withColumn(
                 "batch_key", F.concat(F.lit(f"{batch_id}-"), F.col("batch_key"))
             )
             write_batch(bodies, f"{self.root}/bodies", batch_id)
             stored = batch.sparkSession.read.parquet(batch_folder(f"{self.root}/bodies", batch_id))
             receipts = http.deliver_batches(stored, self.url, self.transport, self.api_key)
             write_batch(receipts, f"{self.root}/receipts", batch_id)
-            write_batch(assigned.select("event_id", "bucket_start", "batch_no"), f"{self.root}/delivered", batch_id)
+            delivered = stored.select(F.explode("event_ids").alias("event_id"), "bucket_start", "batch_no")
+            write_batch(delivered, f"{self.root}/delivered", batch_id)
         finally:
             flagged.unpersist()
 
