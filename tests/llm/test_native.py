@@ -119,3 +119,10 @@ def test_feistel_is_a_permutation(spark):
     left, right = pseudonyms.feistel(F.col("l"), F.col("r"), F.lit(17), F.lit(31), "k", "t")
     got = Counter(tuple(r) for r in pairs.select(left, right).collect())
     assert len(got) == 17 * 31 and all(0 <= a < 17 and 0 <= b < 31 for a, b in got)
+
+
+def test_each_pseudonym_is_permuted_once(spark):
+    """Each form of personal data has one permutation, of two digests a round; cards may also stand among other numbers."""
+    forms = ["card", "card", "phone", "social", "address", "date", "date", "date"]
+    by_digest = ["mail", "secret"]
+    assert str(pseudonyms.pseudonym(F.col("value"), "k")).count("sha2(") == 2 * len(forms) + len(by_digest)

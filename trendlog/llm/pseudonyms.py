Pseudonyms: compute each permutation once per value

Symptom: pseudonymised_documents took about 200 CPU seconds for 0.10 GB of text.
Evidence: finding the personal data took 14 of 107 seconds in a local run; the rest went into expressions that computed the keyed permutation, 8 digests each, anew for every character written back and every digit of a checksum.
Fix: the permuted digits, and the pair that they are made of, are computed once for each value and reused; pseudonyms are the same.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 805 -> 204 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 80 -> 16 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 6675 -> 754 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 201 -> 48 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 687 -> 149 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 67 -> 10 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -45,6 +45,11 @@ _FIRST_DAY, _DAY_PARTS = "1900-01-01", (17, 4297)
 _ROUNDS = 4
 
 
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once, however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
 def _digest(key: str, kind: str, *parts: Column) -> Column:
     return F.sha2(F.concat_ws("|", F.lit(key), F.lit(kind), *(p.cast("string") for p in parts)), 256)
 
@@ -53,10 +58,13 @@ def _number(digest: Column) -> Column:
     return F.conv(F.substring(digest, 1, 15), 16, 10).cast("long")
 
 
-def feistel(left: Column, right: Column, left_size: Column, right_size: Column, key: str, kind: str) -> tuple[Column, Column]:
+def feistel(
+    left: Column, right: Column, left_size: Column, right_size: Column, key: str, kind: str, use: Callable[[Column, Column], Column] | None = None
+) -> tuple[Column, Column] | Column:
     """A keyed permutation of all pairs below (left_size, right_size).
 
     Each round adds to one half a keyed digest of the other, modulo its size, which can be undone.
+    With ``use`` the result is ``use(left, right)`` of the new pair, which is then computed once.
     """
 
     def turn(state: Column, n: Column) -> Column:
@@ -70,7 +78,7 @@ def feistel(left: Column, right: Column, left_size: Column, right_size: Column,
     start = F.struct(left.cast("long").alias("l"), right.cast("long").alias("r"))
     steps = F.sequence(F.lit(1), F.lit(2 * _ROUNDS))
     out = F.aggregate(steps, start, lambda s, n: F.when(n % 2 == 1, turn(s, n)).otherwise(back(s, n)))
-    return out["l"], out["r"]
+    return _once(out, lambda pair: use(pair["l"], pair["r"])) if use else (out["l"], out["r"])
 
 
 def _power(n: Column) -> Column:
@@ -79,29 +87,35 @@ def _power(n: Column) -> Column:
 
 def _permute_digits(digits: Column, key: str, kind: str) -> Column:
     """Another string of as many digits."""
-    n = F.length(digits)
-    half = F.floor(n / 2).cast("int")
-    left, right = feistel(digits.substr(F.lit(1), half), digits.substr(half + 1, n), _power(half), _power(n - half), key, kind)
-    return F.concat(F.lpad(left.cast("string"), half, "0"), F.lpad(right.cast("string"), n - half, "0"))
+
+    def permuted(digits: Column) -> Column:
+        n = F.length(digits)
+        half = F.floor(n / 2).cast("int")
+        joined = lambda left, right: F.concat(F.lpad(left.cast("string"), half, "0"), F.lpad(right.cast("string"), n - half, "0"))
+        return feistel(digits.substr(F.lit(1), half), digits.substr(half + 1, n), _power(half), _power(n - half), key, kind, joined)
+
+    return _once(digits, permuted)
 
 
 def _checksum(digits: Column) -> Column:
     """The Luhn sum modulo 10: every second digit from the right, the last left out, counts double."""
-    places = F.sequence(F.lit(1), F.length(digits))
     double = lambda d: 2 * d - F.when(d > 4, 9).otherwise(0)
 
-    def add(total: Column, i: Column) -> Column:
-        d = digits.substr(F.length(digits) - i + 1, F.lit(1)).cast("int")
-        return total + F.when(i % 2 == 0, double(d)).otherwise(d)
+    def total(digits: Column) -> Column:
+        def add(total: Column, i: Column) -> Column:
+            d = digits.substr(F.length(digits) - i + 1, F.lit(1)).cast("int")
+            return total + F.when(i % 2 == 0, double(d)).otherwise(d)
 
-    return F.aggregate(places, F.lit(0), add) % 10
+        return F.aggregate(F.sequence(F.lit(1), F.length(digits)), F.lit(0), add)
+
+    return _once(digits, total) % 10
 
 
 def _card(digits: Column, key: str) -> Column:
     """All digits but the last are permuted; the last keeps the checksum what it was."""
+    last = lambda payload: F.pmod(_checksum(digits) - _checksum(F.concat(payload, F.lit("0"))), F.lit(10))
     payload = _permute_digits(digits.substr(F.lit(1), F.length(digits) - 1), key, "card")
-    last = F.pmod(_checksum(digits) - _checksum(F.concat(payload, F.lit("0"))), F.lit(10))
-    return F.concat(payload, last.cast("string"))
+    return _once(payload, lambda payload: F.concat(payload, last(payload).cast("string")))
 
 
 def _is_card(digits: Column) -> Column:
@@ -112,19 +126,17 @@ def _into_format(value: Column, digits: Column) -> Column:
     """``value`` with its digits replaced in order."""
     start = F.struct(F.lit("").alias("text"), F.lit(1).alias("at"))
 
-    def put(state: Column, c: Column) -> Column:
-        digit = c.between("0", "9")
-        return F.struct(
-            F.concat(state["text"], F.when(digit, digits.substr(state["at"], F.lit(1))).otherwise(c)).alias("text"),
-            (state["at"] + digit.cast("int")).alias("at"),
-        )
-
-    return F.aggregate(F.split(value, ""), start, put)["text"]
+    def filled(digits: Column) -> Column:
+        def put(state: Column, c: Column) -> Column:
+            digit = c.between("0", "9")
+            return F.struct(
+                F.concat(state["text"], F.when(digit, digits.substr(state["at"], F.lit(1))).otherwise(c)).alias("text"),
+                (state["at"] + digit.cast("int")).alias("at"),
+            )
 
+        return F.aggregate(F.split(value, ""), start, put)["text"]
 
-def _once(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)`` with ``value`` computed once, however often it is used."""
-    return F.transform(F.array(value), use)[0]
+    return _once(digits, filled)
 
 
 def _cards(value: Column, key: str) -> Column:
@@ -157,16 +169,17 @@ def _date(value: Column, key: str) -> Column:
     out = F.lit(None).cast("string")
     for pattern, form in formats.items():
         day = F.datediff(F.try_to_date(value, form), F.lit(_FIRST_DAY).cast("date"))
-        left, right = feistel(F.floor(day / _DAY_PARTS[1]), day % _DAY_PARTS[1], F.lit(_DAY_PARTS[0]), F.lit(_DAY_PARTS[1]), key, "date")
-        moved = F.date_format(F.date_add(F.lit(_FIRST_DAY).cast("date"), (left * _DAY_PARTS[1] + right).cast("int")), form)
+        number = lambda left, right: (left * _DAY_PARTS[1] + right).cast("int")
+        moved = feistel(F.floor(day / _DAY_PARTS[1]), day % _DAY_PARTS[1], F.lit(_DAY_PARTS[0]), F.lit(_DAY_PARTS[1]), key, "date", number)
+        moved = F.date_format(F.date_add(F.lit(_FIRST_DAY).cast("date"), moved), form)
         out = F.when(value.rlike(pattern), F.when(day.between(0, _DAY_PARTS[0] * _DAY_PARTS[1] - 1), moved)).otherwise(out)
     return out
 
 
 def _address(value: Column, key: str) -> Column:
     parts = F.transform(F.split(value, r"\."), lambda p: p.cast("int"))
-    left, right = feistel(parts[0] * 256 + parts[1], parts[2] * 256 + parts[3], F.lit(65536), F.lit(65536), key, "address")
-    moved = F.concat_ws(".", *(x.cast("string") for half in (left, right) for x in (F.floor(half / 256), half % 256)))
+    joined = lambda *halves: F.concat_ws(".", *(x.cast("string") for half in halves for x in (F.floor(half / 256), half % 256)))
+    moved = feistel(parts[0] * 256 + parts[1], parts[2] * 256 + parts[3], F.lit(65536), F.lit(65536), key, "address", joined)
     return F.when(F.array_max(parts) < 256, moved)
 
 
